@@ -1,0 +1,29 @@
+"""Join helpers.
+
+``lookup_join`` attaches a parameter table (code lists, scales, labels).  It broadcasts the lookup only after
+checking that it holds at most ``max_rows`` rows; beyond that it falls back to a shuffle join, so a parameter table
+that grows unexpectedly never overloads the executors.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 200_000
+
+
+def is_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1`` rows)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_checked(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` if its size is within the bound, else ``df`` unchanged (shuffle join)."""
+    return F.broadcast(df) if is_small(df, max_rows) else df
+
+
+def lookup_join(df: DataFrame, lookup: DataFrame, on: Column | list | str, how: str = "left",
+                max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join a bounded parameter table, broadcasting it when its checked size allows."""
+    return df.join(broadcast_checked(lookup, max_rows), on, how)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditlens.functions.calendar import date_key
 from creditlens.functions.rules import yn
 from creditlens.operators.latest import asc, desc, top_ranked
 from creditlens.plans.watch import watch_rows
@@ -103,3 +104,33 @@ SELECT cod_raf, mnt_nbj_retard_paiement, mnt_nbj_impaye_tiers, cod_nature_impaye
        date_impaye_le_plus_ancien, mnt_impaye_le_plus_ancien, partition_key
 FROM k WHERE rk = 1
 """
+
+
+def arrears_reload_keys(arrears_stock: DataFrame, run_key: str = "202512310000", n: int = 2) -> DataFrame:
+    """The ``n`` largest distinct snapshot keys at or below ``run_key`` (text order): the reload window."""
+    keys = arrears_stock.where(F.col("partition_key") <= run_key).select("partition_key").distinct()
+    return keys.orderBy(F.col("partition_key").desc()).limit(n)
+
+
+def reload_keys(arrears_stock: DataFrame, run_key: str, n: int = 2) -> list[str]:
+    """The reload window as literal keys (at most ``n`` short strings), so each load can prune on its key."""
+    return sorted(r[0] for r in arrears_reload_keys(arrears_stock, run_key, n).collect())
+
+
+def arrears_snapshot_dates(arrears_stock: DataFrame) -> DataFrame:
+    """Daily keys (``yyyyMMdd0000``) of the distinct calendar days of the arrears start timestamps."""
+    return (arrears_stock.where(F.col("dtdebevt").isNotNull())
+            .select(date_key(F.to_date("dtdebevt")).alias("date_key")).distinct())
+
+
+# Rank accuracy of the approximate percentiles: the relative rank error is 1 / accuracy.
+QUANTILE_ACCURACY = 10_000
+
+
+def arrears_days_quantiles(arrears_stock: DataFrame) -> DataFrame:
+    """Per snapshot: count of known days overdue and approximate median and 90th percentile (mergeable
+    sketches, rank error 1 / QUANTILE_ACCURACY of the count)."""
+    q = F.percentile_approx("nbjourimp", [0.5, 0.9], QUANTILE_ACCURACY)
+    return (arrears_stock.groupBy("partition_key")
+            .agg(F.count("nbjourimp").alias("n"), q.alias("q"))
+            .select("partition_key", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
