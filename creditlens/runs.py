@@ -242,3 +242,62 @@ def audit_unfinished_runs(spark, root):
 
 def audit_load_summary(spark, root):
     return audit_reports.audit_load_summary(_t(spark, root, "audit_log"))
+
+
+# Whole jobs.  Their result tables live under ``warehouse`` (default: a folder inside the session's checkpoint
+# folder, one per input folder, so runs over different inputs never mix).
+
+def default_warehouse(spark: SparkSession, root: str) -> str:
+    import hashlib
+
+    from creditlens.operators.lineage import checkpoint_dir
+    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_dir(spark).rstrip('/')}/creditlens-tables-{tag}"
+
+
+def _table(root: str, name: str) -> str:
+    """Catalog name of a job's result table, distinct per input folder."""
+    import hashlib
+    return f"{name}_{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:8]}"
+
+
+def bref_triggers_job(spark, root):
+    """First run on 2025-12-29 (no earlier result), then the run of 2025-12-30 carrying activations forward."""
+    from creditlens.plans import jobs
+    fs = _t(spark, root, "fin_statement")
+    wh, table = default_warehouse(spark, root), _table(root, "bref_triggers")
+    jobs.bref_triggers_job(spark, fs, wh, "202512290000", table)
+    return jobs.bref_triggers_job(spark, fs, wh, "202512300000", table).distinct()
+
+
+def arrears_detail_job(spark, root):
+    from creditlens.plans import jobs
+    return jobs.arrears_detail_job(spark, _t(spark, root, "arrears_stock"), _t(spark, root, "watchlist"),
+                                   _t(spark, root, "cpty_ref"), default_warehouse(spark, root),
+                                   table=_table(root, "arrears_detail"))
+
+
+def dc_waiver_job(spark, root):
+    from creditlens.plans import jobs
+    return jobs.dc_waiver_job(spark, _t(spark, root, "waiver_case"), default_warehouse(spark, root),
+                              table=_table(root, "dc_waiver"))
+
+
+def bankruptcy_monthly_job(spark, root):
+    from creditlens.plans import jobs
+    return jobs.bankruptcy_monthly_job(spark, _t(spark, root, "cpty_ref"), _t(spark, root, "watchlist"),
+                                       _t(spark, root, "exposure"), default_warehouse(spark, root),
+                                       table=_table(root, "raf_bankruptcy"))
+
+
+def rating_downgrade_job(spark, root):
+    from creditlens.plans import jobs
+    return jobs.rating_downgrade_job(spark, _t(spark, root, "rating_note"), _t(spark, root, "ref_param"),
+                                     _t(spark, root, "cpty_ref"), default_warehouse(spark, root),
+                                     table=_table(root, "rating_downgrade"))
+
+
+def audit_export_job(spark, root):
+    from creditlens.plans import jobs
+    path = f"{default_warehouse(spark, root)}/exports/audit_recent"
+    return jobs.audit_export_job(spark, _t(spark, root, "audit_log"), path)
