@@ -134,3 +134,21 @@ def arrears_days_quantiles(arrears_stock: DataFrame) -> DataFrame:
     return (arrears_stock.groupBy("partition_key")
             .agg(F.count("nbjourimp").alias("n"), q.alias("q"))
             .select("partition_key", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
+
+
+ARREARS_WORST_SQL = ARREARS_FLAGS_SQL.replace(
+    """       CASE WHEN mnt_nbj_impaye_tiers > 90 THEN 'Y' ELSE 'N' END AS flg_is_defaut_paiement_sup_90j,
+       CASE WHEN mnt_nbj_impaye_tiers > 30 THEN 'Y' ELSE 'N' END AS flg_is_defaut_paiement_sup_30j,
+       CASE WHEN mnt_nbj_retard_paiement > 90 AND (cod_niv_wl IS NULL OR cod_niv_wl <> 3) THEN 'Y' ELSE 'N' END
+         AS flg_is_def_pmnt_90j_wl012,
+""", "")
+
+ARREARS_RELOAD_KEYS_SQL = """
+SELECT DISTINCT partition_key FROM arrears_stock WHERE partition_key <= '202512310000'
+ORDER BY partition_key DESC LIMIT 2
+"""
+
+ARREARS_SNAPSHOT_DATES_SQL = """
+SELECT DISTINCT strftime(CAST(dtdebevt AS DATE), '%Y%m%d') || '0000' AS date_key FROM arrears_stock
+WHERE dtdebevt IS NOT NULL
+"""

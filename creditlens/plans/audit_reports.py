@@ -78,7 +78,7 @@ def audit_unfinished_runs(audit_log: DataFrame) -> DataFrame:
 def whole_number(c) -> F.Column:
     """Text read as a whole number (optional sign, digits only); null otherwise."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.when(col.rlike(r"^[+-]?[0-9]+$"), col.try_cast("bigint"))
+    return F.when(col.rlike(r"^[+-]?[0-9]+\z"), col.try_cast("bigint"))
 
 
 def audit_load_summary(audit_log: DataFrame) -> DataFrame:
@@ -90,3 +90,28 @@ def audit_load_summary(audit_log: DataFrame) -> DataFrame:
                  F.sum(F.col("int_reject_line").cast("bigint")).alias("rejects"),
                  F.sum(F.col("int_sec").cast("bigint")).alias("seconds"),
                  F.max("dtt_chargement").alias("last_load")))
+
+
+# Independent statements in plain SQL (default run date), used by the tests as oracles.
+AUDIT_RECENT_SQL = f"SELECT {', '.join(AUDIT_COLUMNS)} FROM audit_log WHERE time_key >= '20251224'"
+
+AUDIT_NEXT_IDS_SQL = """
+WITH a AS (SELECT DISTINCT app FROM audit_log UNION SELECT 'NEWAPP')
+SELECT a.app, coalesce(max(l.cod_log) + 1, 0) AS next_cod_log
+FROM a LEFT JOIN audit_log l ON l.app = a.app GROUP BY a.app
+"""
+
+AUDIT_UNFINISHED_RUNS_SQL = """
+SELECT app, cod_job, key_partition, min(dtt_creation) FILTER (WHERE vls_message = 'start_job') AS started,
+       count(*) FILTER (WHERE flg_log = 'E') AS n_errors
+FROM audit_log GROUP BY app, cod_job, key_partition
+HAVING count(*) FILTER (WHERE vls_message = 'start_job') > 0
+   AND count(*) FILTER (WHERE vls_message = 'finish_job') = 0
+"""
+
+AUDIT_LOAD_SUMMARY_SQL = """
+SELECT app, cod_file, key_partition, count(*) AS n_loads,
+       sum(CASE WHEN regexp_full_match(int_lines, '[+-]?[0-9]+') THEN TRY_CAST(int_lines AS BIGINT) END) AS lines,
+       sum(int_reject_line) AS rejects, sum(int_sec) AS seconds, max(dtt_chargement) AS last_load
+FROM audit_log WHERE vls_message = 'insert_partition' GROUP BY app, cod_file, key_partition
+"""

@@ -95,3 +95,16 @@ def _loop_depths(looping: DataFrame, step: DataFrame) -> DataFrame:
             (F.col("stop") | F.col("s_nxt").isNull() | F.array_contains(F.col("seen"), F.col("s_nxt"))).alias("stop")))
     return state.select("cd_raf", F.lit(None).cast("string").alias("ultimate_head"),
                         F.col("depth").cast("int").alias("depth"))
+
+
+# Independent statement in plain SQL (default keys), used by the tests as an oracle.
+SLOT_UNIT_PICK_SQL = """
+WITH c AS (SELECT cd_raf, coufid, model_ctrres, cosgst[list_position(ctrres, 'PIV')] AS piv_unit
+           FROM cpty_ref WHERE key_partition = '202512310000'),
+l AS (SELECT cod_val, min(cod_val_2) AS unit_label FROM ref_param
+      WHERE key_partition = '202512300000' AND cod_param = 'UFO_LABEL' GROUP BY cod_val)
+SELECT c.cd_raf, c.piv_unit, l.unit_label,
+       CASE WHEN c.coufid IS NOT NULL AND list_contains(c.model_ctrres, c.coufid) THEN 'Y' ELSE 'N' END
+         AS unit_in_model
+FROM c LEFT JOIN l ON l.cod_val = c.piv_unit
+"""

@@ -55,7 +55,8 @@ def event_snapshot_changes(risk_event: DataFrame, before_key: str = "20251230000
               .when(~F.col("a.statut").eqNullSafe(F.col("b.statut")), "status"))
     return (g.withColumn("change", change).where(F.col("change").isNotNull())
             .select("id", "change", F.col("a.statut").alias("statut_before"), F.col("b.statut").alias("statut_after"),
-                    F.coalesce(F.col("b.date_event"), F.col("a.date_event")).alias("date_event")))
+                    F.when(F.col("b").isNotNull(), F.col("b.date_event")).otherwise(F.col("a.date_event"))
+                    .alias("date_event")))
 
 
 def event_flags(risk_event: DataFrame, key: str = "202512310000", own_banks: Sequence[int] = tuple(OWN_BANKS)
@@ -92,3 +93,54 @@ def event_counterparties_approx(risk_event: DataFrame, key: str = "202512310000"
     e = snapshot(risk_event, key)
     return (e.groupBy("cod_type_event")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("cod_tiers_r4", lg_k)).alias("n_cpty")))
+
+
+# Independent statements in plain SQL (default keys), used by the tests as oracles.
+EVENT_FIRST_ACTIVE_SQL = """
+WITH e AS (SELECT DISTINCT id, cod_tiers_r4, cod_type_event, date_event FROM risk_event
+           WHERE key_partition = '202512310000' AND cod_statut = 'ACT'
+             AND cod_type_event IN ('SA', 'S2', 'SG', 'RJ', 'PC1'))
+SELECT cod_tiers_r4, id AS first_id, cod_type_event AS first_code, date_event AS first_date FROM e
+QUALIFY row_number() OVER (PARTITION BY cod_tiers_r4 ORDER BY id) = 1
+"""
+
+EVENT_LAST_DATES_SQL = """
+WITH g AS (
+  SELECT cod_tiers_r4,
+         max(CASE WHEN cod_type_event = 'DM01' THEN date_event END) AS last_dm01,
+         max(CASE WHEN cod_type_event IN ('DT', 'DN') THEN date_event END) AS last_dtdn,
+         coalesce(bool_or(cod_type_event = 'LJ' AND cod_statut = 'ACT'), false) AS has_active_lj
+  FROM risk_event WHERE key_partition = '202512310000' GROUP BY cod_tiers_r4)
+SELECT *, coalesce(last_dm01 < last_dtdn, false) AS liq_by_dates FROM g
+"""
+
+EVENT_SNAPSHOT_CHANGES_SQL = """
+WITH a AS (SELECT DISTINCT id, cod_statut, date_event FROM risk_event WHERE key_partition = '202512300000'),
+b AS (SELECT DISTINCT id, cod_statut, date_event FROM risk_event WHERE key_partition = '202512310000')
+SELECT coalesce(a.id, b.id) AS id,
+       CASE WHEN a.id IS NULL THEN 'new' WHEN b.id IS NULL THEN 'gone' ELSE 'status' END AS change,
+       a.cod_statut AS statut_before, b.cod_statut AS statut_after,
+       CASE WHEN b.id IS NOT NULL THEN b.date_event ELSE a.date_event END AS date_event
+FROM a FULL OUTER JOIN b ON a.id = b.id
+WHERE a.id IS NULL OR b.id IS NULL OR a.cod_statut IS DISTINCT FROM b.cod_statut
+"""
+
+EVENT_FLAGS_SQL = """
+WITH e AS (SELECT *, TRY_CAST(source_bank AS DOUBLE) AS bank, cod_statut = 'ACT' AS act FROM risk_event
+           WHERE key_partition = '202512310000' AND cod_raf IS NOT NULL),
+g AS (
+  SELECT cod_raf,
+         bool_or(act AND starts_with(cod_type_event, 'AR')) AS a,
+         bool_or(act AND cod_type_event IN ('IMX', 'DAX') AND bank IN (30007, 11470, 18919)) AS b,
+         bool_or(act AND cod_type_event IN ('IMX', 'DAX') AND bank NOT IN (30007, 11470, 18919)) AS c,
+         bool_or(act AND cod_type_event = 'F' AND bank IN (30007, 11470, 18919)) AS d,
+         bool_or(act AND cod_type_event = 'F' AND bank NOT IN (30007, 11470, 18919)) AS e
+  FROM e GROUP BY cod_raf)
+SELECT cod_raf,
+       CASE WHEN a THEN 'Y' ELSE 'N' END AS significant_arrears_flag,
+       CASE WHEN b THEN 'Y' ELSE 'N' END AS ntx_sub_past_due_flag,
+       CASE WHEN c THEN 'Y' ELSE 'N' END AS other_sub_past_due_flag,
+       CASE WHEN d THEN 'Y' ELSE 'N' END AS ntx_sub_forbearance_flag,
+       CASE WHEN e THEN 'Y' ELSE 'N' END AS other_forbearance_flag
+FROM g
+"""

@@ -166,3 +166,67 @@ def group_representative(cpty_ref: DataFrame, watchlist: DataFrame, exposure: Da
     return (d.join(reps, d["id_group"] == reps["r_group"], "left")
             .select("cod_raf", "id_group", "cod_raf_default", "wl_level", F.col("r_date").alias("dt_default"),
                     "flg_ctp_douteux", key_to_date(F.lit(base_key)).alias("reporting_date")))
+
+
+# Independent statements in plain SQL (default keys and dates), used by the tests as oracles.
+_MEMBERS_SQL = """
+WITH w AS (SELECT DISTINCT * FROM watchlist WHERE key_partition = '202511280000'),
+cur AS (SELECT * FROM w WHERE date_end_wl IS NULL
+        QUALIFY row_number() OVER (PARTITION BY cod_tiers_r4 ORDER BY id DESC) = 1),
+mem AS (SELECT c.cd_raf AS cod_raf, c.cd_raf_tete AS id_group, cur.wl_level,
+               cur.mdc_default_entry_date AS dt_default, c.key_partition
+        FROM cpty_ref c LEFT JOIN cur ON c.cod_tiers_r4 = cur.cod_tiers_r4
+        WHERE c.key_partition = '202511280000'),
+g AS (SELECT id_group, count(*) AS n, count(*) FILTER (WHERE wl_level = 3) AS n3,
+             min(dt_default) FILTER (WHERE wl_level = 3) AS m, max(wl_level) AS mx
+      FROM mem WHERE id_group IS NOT NULL GROUP BY id_group),
+ex AS (SELECT DISTINCT attribute_value_2 AS cod_raf, partition_key, net_mnt AS mt_expo_global FROM exposure
+       WHERE flexible_key_name = 'CptyReport' AND attribute_value_1 = '000' AND attribute_value_3 = 'GLOBAL'
+         AND attribute_value_4 = '0D'),
+before AS (
+  SELECT m.id_group, m.cod_raf AS cod_raf_default, m.dt_default FROM mem m JOIN g ON m.id_group = g.id_group
+  LEFT JOIN (SELECT cod_raf, max(mt_expo_global) AS expo FROM ex WHERE partition_key = '202511300001'
+             GROUP BY cod_raf) e ON e.cod_raf = m.cod_raf
+  WHERE g.n > 1 AND g.n3 > 1 AND g.m < DATE '2020-12-31' AND m.wl_level = 3
+  QUALIFY row_number() OVER (PARTITION BY m.id_group
+                             ORDER BY coalesce(e.expo, 0) DESC, m.dt_default ASC NULLS FIRST, m.cod_raf DESC) = 1),
+after AS (
+  SELECT m.id_group, m.cod_raf AS cod_raf_default, m.dt_default FROM mem m JOIN g ON m.id_group = g.id_group
+  LEFT JOIN (SELECT cod_raf, substr(partition_key, 1, 8) AS day, max(mt_expo_global) AS expo FROM ex
+             GROUP BY cod_raf, day) e ON e.cod_raf = m.cod_raf AND e.day = strftime(g.m, '%Y%m%d')
+  WHERE g.n > 1 AND g.n3 > 1 AND (g.m IS NULL OR g.m >= DATE '2020-12-31') AND m.wl_level = 3
+  QUALIFY row_number() OVER (PARTITION BY m.id_group
+                             ORDER BY coalesce(e.expo, 0) DESC, m.dt_default ASC NULLS FIRST, m.cod_raf DESC) = 1),
+one AS (SELECT m.id_group, m.cod_raf AS cod_raf_default, m.dt_default FROM mem m JOIN g ON m.id_group = g.id_group
+        WHERE g.n3 = 1 AND m.wl_level = 3),
+reps AS (SELECT * FROM one UNION ALL SELECT * FROM before UNION ALL SELECT * FROM after)
+"""
+
+EXPOSURE_GLOBAL_SQL = """
+SELECT DISTINCT attribute_value_2 AS cod_raf, partition_key, net_mnt AS mt_expo_global FROM exposure
+WHERE flexible_key_name = 'CptyReport' AND attribute_value_1 = '000' AND attribute_value_3 = 'GLOBAL'
+  AND attribute_value_4 = '0D'
+"""
+
+GROUP_MEMBERS_SQL = _MEMBERS_SQL + "SELECT * FROM mem"
+
+GROUP_DOUBTFUL_SQL = _MEMBERS_SQL + """
+SELECT m.cod_raf, m.id_group, m.wl_level,
+       CASE WHEN m.id_group IS NULL THEN NULL WHEN g.mx = 3 THEN 1 ELSE 0 END AS flg_ctp_douteux
+FROM mem m LEFT JOIN g ON m.id_group = g.id_group
+"""
+
+GROUP_SIZES_SQL = _MEMBERS_SQL + """
+SELECT id_group, n AS n_members, n3 AS n_level3, CASE WHEN n = 1 THEN 'single' ELSE 'many' END AS size_class FROM g
+"""
+
+GROUP_REP_BEFORE_SQL = _MEMBERS_SQL + "SELECT * FROM before"
+
+GROUP_REP_AFTER_SQL = _MEMBERS_SQL + "SELECT * FROM after"
+
+GROUP_REPRESENTATIVE_SQL = _MEMBERS_SQL + """
+SELECT m.cod_raf, m.id_group, r.cod_raf_default, m.wl_level, r.dt_default,
+       CASE WHEN m.id_group IS NULL THEN NULL WHEN g.mx = 3 THEN 1 ELSE 0 END AS flg_ctp_douteux,
+       DATE '2025-11-28' AS reporting_date
+FROM mem m LEFT JOIN g ON m.id_group = g.id_group LEFT JOIN reps r ON m.id_group = r.id_group
+"""

@@ -130,3 +130,65 @@ def indicator_carry(indicator_alert: DataFrame, month: str = "202512", previous_
         "is_overage": F.when(fam, result).otherwise(now),
         "overage_start": F.when(fam & carried, F.col("p_start")).otherwise(F.col("overage_start")),
     }).select(*INDICATOR_COLUMNS, "nb_is_overage_start"))
+
+
+# Independent statements in plain SQL (default month, codes and keys), used by the tests as oracles.
+_INDICATOR_SQL = """
+WITH d AS (SELECT * FROM indicator_alert
+           WHERE starts_with(partition_key, '202512') AND ends_with(partition_key, '0')),
+s AS (SELECT cod_raf, code_indicator, max(is_overage) AS mo,
+             max(CASE WHEN is_overage = 1 THEN partition_key END) AS lb, sum(is_overage) AS nb
+      FROM d GROUP BY cod_raf, code_indicator),
+lk AS (SELECT max(partition_key) AS l FROM d),
+mon AS (
+  SELECT d.*, CASE WHEN d.code_indicator <> 'FamDegNotExt' THEN s.nb END AS nb_is_overage_start
+  FROM d JOIN s ON d.cod_raf = s.cod_raf AND d.code_indicator = s.code_indicator CROSS JOIN lk
+  WHERE (d.code_indicator IN ('FamDegNotExt', 'NumCdsDegBrut', 'NumCdsDegCont', 'famDegNoteInt', 'CovLevRatio')
+         AND ((s.mo = 1 AND d.is_overage = 1 AND d.partition_key = s.lb) OR (s.mo = 0 AND d.partition_key = lk.l)))
+     OR (d.code_indicator NOT IN ('FamDegNotExt', 'NumCdsDegBrut', 'NumCdsDegCont', 'famDegNoteInt', 'CovLevRatio')
+         AND d.partition_key = lk.l)),
+cm AS (SELECT cod_raf, min(indicator_value) AS indicator_value_min,
+              coalesce(TRY_CAST(min(indicator_value) AS DOUBLE) = 0, false) AS is_zero
+       FROM d WHERE code_parent = 'FamDegNotExt' AND upper(code_indicator) NOT LIKE '%M12%'
+         AND indicator_value IS NOT NULL AND indicator_value NOT IN ('True', 'False')
+       GROUP BY cod_raf)
+"""
+
+_COLS = ("alert_id, alert_state, alert_start, alert_end, is_currently_in_alert, cod_raf, code_parent, "
+         "code_indicator, is_overage, overage_start, overage_end, weight, is_visible, indicator_value, "
+         "date_last_financial_state, partition_key")
+
+MONTH_DAILY_KEYS_SQL = """
+WITH k AS (SELECT DISTINCT partition_key FROM indicator_alert
+           WHERE starts_with(partition_key, '202512') AND ends_with(partition_key, '0'))
+SELECT partition_key, partition_key = (SELECT max(partition_key) FROM k) AS is_last FROM k
+"""
+
+INDICATOR_LAST_BREACH_SQL = _INDICATOR_SQL + """
+SELECT cod_raf, code_indicator, mo AS max_overage, lb AS last_breach_key FROM s
+"""
+
+INDICATOR_MONTH_SQL = _INDICATOR_SQL + f"SELECT {_COLS} FROM mon"
+
+INDICATOR_DAYS_SQL = _INDICATOR_SQL + "SELECT cod_raf, code_indicator, partition_key, nb_is_overage_start FROM mon"
+
+INDICATOR_CHILD_MIN_SQL = _INDICATOR_SQL + "SELECT * FROM cm"
+
+INDICATOR_CARRY_SQL = _INDICATOR_SQL + """,
+p AS (SELECT cod_raf, code_indicator, is_overage AS po, overage_start AS ps FROM indicator_alert
+      WHERE partition_key = '202511280001' AND code_indicator = 'FamDegNotExt'),
+j AS (
+  SELECT mon.*, p.po, p.ps, coalesce(cm.is_zero, false) AS z
+  FROM mon LEFT JOIN p ON mon.code_indicator = 'FamDegNotExt' AND p.cod_raf = mon.cod_raf
+                        AND p.code_indicator = mon.code_indicator
+  LEFT JOIN cm ON mon.code_indicator = 'FamDegNotExt' AND cm.cod_raf = mon.cod_raf)
+SELECT alert_id, alert_state, alert_start, alert_end, is_currently_in_alert, cod_raf, code_parent, code_indicator,
+       CASE WHEN code_indicator <> 'FamDegNotExt' THEN is_overage
+            WHEN is_overage = 1 THEN 1.0 WHEN is_overage = 0 AND po = 1 AND z THEN 1.0
+            WHEN is_overage = 0 THEN 0.0 END AS is_overage,
+       CASE WHEN code_indicator = 'FamDegNotExt' AND is_overage = 0 AND po = 1 AND z THEN ps
+            ELSE overage_start END AS overage_start,
+       overage_end, weight, is_visible, indicator_value, date_last_financial_state, partition_key,
+       nb_is_overage_start
+FROM j
+"""

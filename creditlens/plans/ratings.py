@@ -140,3 +140,37 @@ def rating_change(rating_note: DataFrame, ref_param: DataFrame, cpty_ref: DataFr
                     F.col("j.dat").alias("dat_notation_j"), F.col("j1.dat").alias("dat_notation_j1"),
                     F.col("m12.dat").alias("dat_notation_m12"), F.lit(run_key).alias("key_partition"))
             .distinct())
+
+
+# Independent statements in plain SQL (default keys), used by the tests as oracles.
+RATING_LATEST_SQL = """
+SELECT cod_tiers_r4, cod_emetteur AS cod_agence, cod_typ_not_int AS cod_type_note, cod_val_noti AS cod_note,
+       dat_deb_nota AS dat_notation, num_notation, cod_outlook, dat_outlook, key_partition
+FROM rating_note
+WHERE key_partition = '202512310000'
+  AND ((cod_emetteur = 'SP' AND cod_typ_not_int IN ('DLT', 'CTP'))
+       OR (cod_emetteur = 'MO' AND cod_typ_not_int IN ('DLT', 'CTP'))
+       OR (cod_emetteur = 'FI' AND cod_typ_not_int IN ('LTR', 'LTS', 'IR')))
+QUALIFY rank() OVER (PARTITION BY cod_tiers_r4, cod_emetteur, cod_typ_not_int
+                     ORDER BY cod_val_noti DESC NULLS LAST, num_notation DESC) = 1
+"""
+
+RATING_SNAPSHOT_KEYS_SQL = """
+WITH x AS (SELECT CAST(DATE '2025-12-31' - INTERVAL 12 MONTH AS DATE) AS d)
+SELECT '202512310000' AS key_j,
+       (SELECT max(key_partition) FROM rating_note WHERE key_partition < '202512310000') AS key_prev,
+       strftime(d - CAST(CASE isodow(d) WHEN 6 THEN 1 WHEN 7 THEN 2 ELSE 0 END AS INTEGER), '%Y%m%d') || '0000'
+         AS key_m12
+FROM x
+"""
+
+RATING_RANK_STAGE_SQL = """
+WITH b AS (""" + RATING_LATEST_SQL + """),
+s AS (SELECT DISTINCT cod_val, cod_val_2,
+             CASE WHEN regexp_full_match(cod_val_3, '\\s*[+-]?[0-9]+\\s*') THEN TRY_CAST(trim(cod_val_3) AS INTEGER)
+             END AS rank
+      FROM ref_param WHERE key_partition = '202512300000' AND cod_param = 'NOTE_RANG_SQR')
+SELECT b.*, s.rank,
+       CASE WHEN s.rank IS NULL THEN NULL WHEN s.rank <= 7 THEN 1 WHEN s.rank <= 10 THEN 2 ELSE 3 END AS stage
+FROM b LEFT JOIN s ON s.cod_val = b.cod_agence AND s.cod_val_2 = b.cod_note
+"""

@@ -38,3 +38,22 @@ def waiver_latest_one(waiver_case: DataFrame, key: str = "202512310000") -> Data
     """One waived dossier per counterparty: decision date, then concession date (nulls last), then number."""
     w = _project(_waived(waiver_case, key))
     return top_one(w, ["tci_craf"], [desc("dt_val_dc"), desc("dat_val_conc"), desc("di_ndema")])
+
+
+# Independent statements in plain SQL (default key), used by the tests as oracles.
+WAIVER_LATEST_SQL = """
+SELECT di_ndema, di_ldoss, tci_craf, ag_dec_dcrea AS dt_val_dc, vdate AS dat_val_conc, dc_nconc AS lib_nouvelle_conc
+FROM waiver_case
+WHERE key_partition = '202512310000' AND di_statu IS NOT NULL AND upper(di_statu) <> 'ABA' AND c_id IS NOT NULL
+  AND upper(cty_id) = 'LT7' AND ag_dec_dcrea IS NOT NULL AND vdate IS NOT NULL
+QUALIFY rank() OVER (PARTITION BY tci_craf ORDER BY ag_dec_dcrea DESC, vdate DESC) = 1
+"""
+
+# The sort values of the one row kept per counterparty (the row itself may be any of equally ranked rows).
+WAIVER_LATEST_ONE_KEYS_SQL = """
+SELECT tci_craf, ag_dec_dcrea AS dt_val_dc, vdate AS dat_val_conc, di_ndema
+FROM waiver_case
+WHERE key_partition = '202512310000' AND upper(di_statu) <> 'ABA' AND c_id IS NOT NULL AND upper(cty_id) = 'LT7'
+QUALIFY row_number() OVER (PARTITION BY tci_craf
+                           ORDER BY ag_dec_dcrea DESC NULLS LAST, vdate DESC NULLS LAST, di_ndema DESC) = 1
+"""

@@ -12,12 +12,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.functions.calendar import to_date, within_days
 from creditlens.functions.rules import discrepancy, yn, yn_flag
-from creditlens.operators.latest import desc, top_ranked
 from creditlens.sources.tables import snapshot
 
 WATCH_ROW = ["id", "wl_level", "date_start_wl", "mdc_status", "mdc_status_update_date", "event_id",
@@ -73,13 +72,15 @@ STATUS_LATEST_COLUMNS = ["cod_tiers_r4", "id", "bank_code", "status", "status_up
 def status_latest(mdc_status: DataFrame, key: str = "202512310000") -> DataFrame:
     """Latest status rows per counterparty: max status date, then max update time, then max bank code.
 
-    Each maximum ignores nulls, so rows with a null in a compared field are never kept; rows tied on all three
-    stay."""
-    s = snapshot(mdc_status, key).where(
-        F.col("status_update_date").isNotNull() & F.col("last_update_date").isNotNull()
-        & F.col("bank_code").isNotNull())
-    top = top_ranked(s, ["cod_tiers_r4"], [desc("status_update_date"), desc("last_update_date"), desc("bank_code")])
-    return top.select(*STATUS_LATEST_COLUMNS)
+    Each maximum is taken over the rows kept by the previous step and ignores nulls, so rows with a null in a
+    compared field are never kept, and a counterparty whose kept rows are all null there drops out; rows tied on
+    all three stay.  The counterparty's rows share one window partition (one shuffle)."""
+    w = Window.partitionBy("cod_tiers_r4")
+    s = snapshot(mdc_status, key)
+    for c in ("status_update_date", "last_update_date", "bank_code"):
+        # Same partitioning after each filter: the three windows share one shuffle.
+        s = s.withColumn("__m", F.max(c).over(w)).where(F.col(c) == F.col("__m")).drop("__m")
+    return s.select(*STATUS_LATEST_COLUMNS)
 
 
 def status_only(mdc_status: DataFrame, watchlist: DataFrame, key: str = "202512310000") -> DataFrame:
@@ -109,3 +110,71 @@ def past_due(watchlist: DataFrame, risk_event: DataFrame, key: str = "2025123100
     w = snapshot(watchlist, key).where(F.col("mdc_status") == "ND").select("cod_tiers_r4", "event_id")
     ev = qualifying_past_due(risk_event, key, run_date, days)
     return w.join(ev, "event_id", "left_semi").select("cod_tiers_r4").distinct()
+
+
+# Independent statements in plain SQL (default keys and dates), used by the tests as oracles.
+_CURRENT_SQL = """
+WITH w AS (SELECT DISTINCT * FROM watchlist WHERE key_partition = '{key}'),
+cur AS (SELECT * FROM w WHERE date_end_wl IS NULL
+        QUALIFY row_number() OVER (PARTITION BY cod_tiers_r4 ORDER BY id DESC) = 1),
+prev AS (SELECT * FROM w WHERE date_end_wl IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY cod_tiers_r4 ORDER BY id DESC) = 1),
+cp AS (
+  SELECT c.cod_tiers_r4, c.id AS current_id, c.wl_level AS current_wl_level,
+         c.date_start_wl AS current_wl_level_date, p.wl_level AS previous_wl_level,
+         p.date_start_wl AS previous_wl_level_date, c.mdc_status AS default_status,
+         c.mdc_status_update_date AS default_status_date, c.event_id AS default_event_id,
+         c.mdc_default_entry_date AS defaut_event_start_date, c.mdc_top_pp
+  FROM cur c LEFT JOIN prev p ON c.cod_tiers_r4 = p.cod_tiers_r4)
+"""
+
+WATCH_CURRENT_PREVIOUS_SQL = _CURRENT_SQL.format(key="202512310000") + """
+SELECT cod_tiers_r4, current_id, current_wl_level, current_wl_level_date, previous_wl_level, previous_wl_level_date,
+       default_status, default_status_date, default_event_id, defaut_event_start_date FROM cp
+"""
+
+WATCH_STATUS_DISCREPANCY_SQL = _CURRENT_SQL.format(key="202512310000") + """
+SELECT cod_tiers_r4, current_wl_level, default_status,
+       CASE WHEN (current_wl_level = 3 AND default_status = 'ND')
+                 OR (current_wl_level IS NOT NULL AND current_wl_level <> 3 AND default_status = 'D')
+            THEN 'Y' ELSE 'N' END AS mdc_wl_discrepancy_flag
+FROM cp
+"""
+
+PP_FLAG_NORMALISE_SQL = _CURRENT_SQL.format(key="202512310000") + """
+SELECT cod_tiers_r4, mdc_top_pp,
+       CASE WHEN TRY_CAST(mdc_top_pp AS DOUBLE) = 1 OR lower(mdc_top_pp) = 'true' THEN 'Y'
+            WHEN TRY_CAST(mdc_top_pp AS DOUBLE) = 0 OR lower(mdc_top_pp) = 'false' THEN 'N' END AS flag_pp
+FROM cp
+"""
+
+STATUS_LATEST_SQL = """
+WITH s AS (SELECT * FROM mdc_status WHERE key_partition = '202512310000'),
+m1 AS (SELECT * FROM s WHERE status_update_date =
+         (SELECT max(status_update_date) FROM s x WHERE x.cod_tiers_r4 = s.cod_tiers_r4)),
+m2 AS (SELECT * FROM m1 WHERE last_update_date =
+         (SELECT max(last_update_date) FROM m1 x WHERE x.cod_tiers_r4 = m1.cod_tiers_r4)),
+m3 AS (SELECT * FROM m2 WHERE bank_code =
+         (SELECT max(bank_code) FROM m2 x WHERE x.cod_tiers_r4 = m2.cod_tiers_r4))
+SELECT cod_tiers_r4, id, bank_code, status, status_update_date, last_update_date, origin, top_pp,
+       default_entry_date, entity_total_arrears_amount, consolidated_total_arrears_amount FROM m3
+"""
+
+STATUS_ONLY_SQL = """
+WITH s AS (SELECT * FROM mdc_status WHERE key_partition = '202512310000'
+           QUALIFY row_number() OVER (PARTITION BY cod_tiers_r4 ORDER BY id DESC) = 1)
+SELECT cod_tiers_r4, id, bank_code, status, status_update_date, consolidated_total_commitment FROM s
+WHERE cod_tiers_r4 NOT IN (SELECT cod_tiers_r4 FROM watchlist
+                           WHERE key_partition = '202512310000' AND date_end_wl IS NULL)
+"""
+
+_PAST_DUE_SQL = """
+SELECT DISTINCT w.cod_tiers_r4 FROM watchlist w
+WHERE w.key_partition = '202512310000' AND w.mdc_status = 'ND'
+  AND w.event_id IN (SELECT id FROM risk_event
+                     WHERE key_partition = '202512310000' AND top_litigation = '0' AND top_technical = '0'
+                       AND cod_type_event IN ('IMX', 'DAX') AND cod_statut = 'ACT'
+                       AND date_event >= DATE '{since}')
+"""
+PAST_DUE_30_SQL = _PAST_DUE_SQL.format(since="2025-12-01")
+PAST_DUE_60_SQL = _PAST_DUE_SQL.format(since="2025-11-01")

@@ -1,16 +1,20 @@
 """Shared fixtures: one local Spark session and the test-data folders.
 
-The folder that holds sf0.001, sf0.01 and sf0.1 comes from the TEST_DATA_DIR environment variable.
+The folder that holds sf0.001, sf0.01 and sf0.1 comes from the TEST_DATA_DIR environment variable; the small copy
+with nulls and repeated rows is its sibling ``odd`` folder (or an ``odd`` folder inside it).
 """
 
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+sys.path.insert(0, os.path.dirname(__file__))
+
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -30,11 +34,17 @@ def spark():
          .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
          .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
          .getOrCreate())
+    s.sparkContext.setLogLevel("ERROR")
     s.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield s
     s.stop()
 
 
+@pytest.fixture(scope="session")
+def scratch_dir():
+    return tempfile.mkdtemp(prefix="creditlens-scratch-")
+
+
 @pytest.fixture(scope="session")
 def sf_small():
     return os.path.join(data_root(), "sf0.01")
@@ -47,5 +57,6 @@ def sf_tiny():
 
 @pytest.fixture(scope="session")
 def odd_dir():
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    root = data_root().rstrip("/")
+    inside = os.path.join(root, "odd")
+    return inside if os.path.isdir(inside) else os.path.join(os.path.dirname(root), "odd")
