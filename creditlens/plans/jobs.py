@@ -140,3 +140,17 @@ def audit_export_job(spark: SparkSession, audit_log: DataFrame, export_path: str
     recent = audit_reports.audit_recent(audit_log, to_date(run_date))
     export_csv(recent, export_path)
     return read_csv_export(spark, export_path, recent.schema)
+
+
+# Independent statements in plain SQL of what the jobs store with their default parameters (oracles for tests).
+BREF_TRIGGERS_JOB_SQL = filings.TRIGGER_ACTIVATION_SQL
+
+ARREARS_DETAIL_JOB_SQL = (f"SELECT * FROM ({arrears.ARREARS_FLAGS_SQL})\nUNION ALL\nSELECT * FROM ("
+                          + arrears.ARREARS_FLAGS_SQL.replace("'202512310000'", "'202512300000'") + ")")
+
+DC_WAIVER_JOB_SQL = f"SELECT *, '202512310000' AS key_partition FROM ({waivers.WAIVER_LATEST_SQL})"
+
+BANKRUPTCY_MONTHLY_JOB_SQL = groups.GROUP_REPRESENTATIVE_SQL.replace(
+    "DATE '2025-11-28' AS reporting_date", "DATE '2025-11-28' AS reporting_date, '202511280001' AS key_partition")
+
+AUDIT_EXPORT_JOB_SQL = audit_reports.AUDIT_RECENT_SQL
