@@ -301,3 +301,14 @@ def audit_export_job(spark, root):
     from creditlens.plans import jobs
     path = f"{default_warehouse(spark, root)}/exports/audit_recent"
     return jobs.audit_export_job(spark, _t(spark, root, "audit_log"), path)
+
+
+def event_state_stream(spark, root):
+    """The event table streamed in from its folder; latest state per event id (resumes from its checkpoint)."""
+    import hashlib
+
+    from creditlens.streaming.event_state import event_state
+    schema = _t(spark, root, "risk_event").schema
+    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    work = f"{default_warehouse(spark, root)}/event_state_{tag}"
+    return event_state(spark, root, schema, work, file_glob="risk_event.parquet")
