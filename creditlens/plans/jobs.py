@@ -154,3 +154,39 @@ BANKRUPTCY_MONTHLY_JOB_SQL = groups.GROUP_REPRESENTATIVE_SQL.replace(
     "DATE '2025-11-28' AS reporting_date", "DATE '2025-11-28' AS reporting_date, '202511280001' AS key_partition")
 
 AUDIT_EXPORT_JOB_SQL = audit_reports.AUDIT_RECENT_SQL
+
+
+GLOBAL_WATCH_EXTRA = ["phasys_type", "mgmt_entity", "phasys_type_date", "dsc_entity_structure_type",
+                      "dsc_entity_structure_code", "dsc_entity_structure_label"]
+
+
+def global_watch_job(spark: SparkSession, watchlist: DataFrame, mdc_status: DataFrame, risk_event: DataFrame,
+                     exposure: DataFrame, cpty_ref: DataFrame, ref_param: DataFrame, warehouse: str,
+                     run_key: str = "202512310000", label_key: str | None = None,
+                     table: str = "global_watch") -> DataFrame:
+    """The day's combined watch row per counterparty with its procedure type, managing structure and the date
+    since which the type holds (carried from the job's own latest earlier partition)."""
+    from creditlens.plans import procedures, watch
+
+    view = watch.watch_view(watchlist, mdc_status, risk_event, cpty_ref, run_key, to_date(run_key))
+    label_key = label_key or latest_key_below(ref_param, "key_partition", run_key) or run_key
+    ms = procedures.management_structure(risk_event, cpty_ref, ref_param, exposure, run_key, label_key).drop(
+        "cod_raf").withColumnRenamed("cod_tiers_r4", "m_id")
+    cur = view.join(ms, view["cod_tiers_r4"] == ms["m_id"], "left").drop("m_id")
+    prev = None
+    if spark.catalog.tableExists(table):
+        target = spark.table(table)
+        prev_key = latest_key_below(target, "key_partition", run_key)
+        if prev_key is not None:
+            prev = (target.where(F.col("key_partition") == prev_key)
+                    .select("cod_tiers_r4", "phasys_type", "phasys_type_date").dropDuplicates(["cod_tiers_r4"]))
+    if prev is None:
+        prev = spark.createDataFrame([], "cod_tiers_r4 bigint, phasys_type string, phasys_type_date date")
+    since = procedures.procedure_since(cur.select("cod_tiers_r4", "cod_raf", "phasys_type"), prev, run_key).select(
+        F.col("cod_tiers_r4").alias("s_id"), "phasys_type_date").dropDuplicates(["s_id"])
+    result = (cur.join(since, cur["cod_tiers_r4"] == since["s_id"], "left").drop("s_id")
+              .withColumn("mgmt_entity", F.lit(None).cast("string"))
+              .select(*watch.VIEW_COLUMNS, *GLOBAL_WATCH_EXTRA, F.lit(run_key).alias("key_partition"))
+              .distinct())
+    return load(spark, result, warehouse=warehouse, table=table, key_col="key_partition", job="global_watch",
+                keys=[run_key], staged=True)

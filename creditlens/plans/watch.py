@@ -75,12 +75,7 @@ def status_latest(mdc_status: DataFrame, key: str = "202512310000") -> DataFrame
     Each maximum is taken over the rows kept by the previous step and ignores nulls, so rows with a null in a
     compared field are never kept, and a counterparty whose kept rows are all null there drops out; rows tied on
     all three stay.  The counterparty's rows share one window partition (one shuffle)."""
-    w = Window.partitionBy("cod_tiers_r4")
-    s = snapshot(mdc_status, key)
-    for c in ("status_update_date", "last_update_date", "bank_code"):
-        # Same partitioning after each filter: the three windows share one shuffle.
-        s = s.withColumn("__m", F.max(c).over(w)).where(F.col(c) == F.col("__m")).drop("__m")
-    return s.select(*STATUS_LATEST_COLUMNS)
+    return _status_latest_rows(snapshot(mdc_status, key)).select(*STATUS_LATEST_COLUMNS)
 
 
 def status_only(mdc_status: DataFrame, watchlist: DataFrame, key: str = "202512310000") -> DataFrame:
@@ -178,3 +173,119 @@ WHERE w.key_partition = '202512310000' AND w.mdc_status = 'ND'
 """
 PAST_DUE_30_SQL = _PAST_DUE_SQL.format(since="2025-12-01")
 PAST_DUE_60_SQL = _PAST_DUE_SQL.format(since="2025-11-01")
+
+
+VIEW_COLUMNS = ["cod_tiers_r4", "cod_raf", "current_wl_level", "current_wl_level_date", "previous_wl_level",
+                "previous_wl_level_date", "default_status", "default_status_date", "default_status_origin_cd",
+                "forcing_comment", "flag_pp", "date_of_end_of_pp", "default_event_id", "default_code_event",
+                "defaut_event_start_date", "flag_forbearance", "consolidated_total_arrears_amount",
+                "consolidated_total_commitment", "imx_total_amount", "dax_total_amount", "commitment_date",
+                "mdc_wl_discrepancy_flag", "significant_arrears_flag", "significant_arrears_type",
+                "ntx_sub_past_due_flag", "other_sub_past_due_flag", "ntx_sub_forbearance_flag",
+                "other_forbearance_flag", "non_default_30D_past_due_flag", "non_default_60D_past_due_flag"]
+
+_STATUS_FIELDS = ["id", "bank_code", "status", "status_update_date", "last_update_date", "origin", "forcing_comment",
+                  "top_pp", "date_end_pp", "default_entry_date", "top_forb", "entity_total_arrears_amount",
+                  "consolidated_total_arrears_amount", "consolidated_total_commitment", "commitment_date",
+                  "top_significant_arrears", "significant_arrears_step"]
+
+
+def watch_view(watchlist: DataFrame, mdc_status: DataFrame, risk_event: DataFrame, cpty_ref: DataFrame,
+               key: str = "202512310000", run_date: str | _dt.date = "2025-12-31") -> DataFrame:
+    """One watch row per counterparty of the snapshot.
+
+    Counterparties with an open watch row: their current and previous watch rows; forbearance, consolidated
+    amounts and commitment date from their status record of the same bank code (largest id); own and other
+    arrears amounts and the significant-arrears fields from their latest status record by id; event flags of
+    their code; past-due flags (30 and 60 days, non-defaulted).  United with the counterparties that have a status
+    record but no open watch row, described by their latest status records (status date, update time, bank).
+    Distinct rows.
+    """
+    from creditlens.plans.events import event_flags
+
+    lower = F.lower
+    rows = watch_rows(watchlist, key)
+    s = snapshot(mdc_status, key)
+    rec = F.struct(*[F.col(c) for c in _STATUS_FIELDS])
+    by_bank = (s.groupBy("cod_tiers_r4", "bank_code").agg(F.max(rec).alias("sb"))
+               .select(F.col("cod_tiers_r4").alias("b_id"), F.col("bank_code").alias("b_bank"), "sb"))
+    by_id = s.groupBy(F.col("cod_tiers_r4").alias("i_id")).agg(F.max(rec).alias("si"))
+    codes = (snapshot(cpty_ref, key).select(F.col("cod_tiers_r4").alias("k_id"), F.col("cd_raf").alias("cod_raf"))
+             .dropDuplicates(["k_id"]))
+    flags = event_flags(risk_event, key).withColumnRenamed("cod_raf", "f_raf")
+    p30 = past_due(watchlist, risk_event, key, run_date, 30).select(F.col("cod_tiers_r4").alias("p30"))
+    p60 = past_due(watchlist, risk_event, key, run_date, 60).select(F.col("cod_tiers_r4").alias("p60"))
+
+    w = (rows.join(codes, rows["cod_tiers_r4"] == codes["k_id"], "left")
+         .join(by_bank, (F.col("cod_tiers_r4") == by_bank["b_id"]) & (F.col("cur.mdc_bank_code") == by_bank["b_bank"]),
+               "left")
+         .join(by_id, F.col("cod_tiers_r4") == by_id["i_id"], "left")
+         .join(flags, F.col("cod_raf") == flags["f_raf"], "left")
+         .join(p30, F.col("cod_tiers_r4") == p30["p30"], "left")
+         .join(p60, F.col("cod_tiers_r4") == p60["p60"], "left"))
+
+    def flag(c):
+        return F.coalesce(F.col(c), F.lit("N"))
+
+    watched = w.select(
+        "cod_tiers_r4", "cod_raf",
+        F.col("cur.wl_level").alias("current_wl_level"), F.col("cur.date_start_wl").alias("current_wl_level_date"),
+        F.col("prev.wl_level").alias("previous_wl_level"), F.col("prev.date_start_wl").alias("previous_wl_level_date"),
+        F.col("cur.mdc_status").alias("default_status"), F.col("cur.mdc_status_update_date").alias("default_status_date"),
+        F.col("cur.mdc_status_origin").alias("default_status_origin_cd"),
+        F.col("cur.mdc_forcing_comment").alias("forcing_comment"), yn_flag("cur.mdc_top_pp").alias("flag_pp"),
+        F.col("cur.mdc_date_end_pp").alias("date_of_end_of_pp"), F.col("cur.event_id").alias("default_event_id"),
+        F.col("cur.event_code").alias("default_code_event"),
+        F.col("cur.mdc_default_entry_date").alias("defaut_event_start_date"),
+        yn_flag("sb.top_forb").alias("flag_forbearance"),
+        F.col("sb.consolidated_total_arrears_amount").alias("consolidated_total_arrears_amount"),
+        F.col("sb.consolidated_total_commitment").alias("consolidated_total_commitment"),
+        F.col("si.entity_total_arrears_amount").alias("imx_total_amount"),
+        (F.col("si.consolidated_total_arrears_amount") - F.col("si.entity_total_arrears_amount"))
+        .alias("dax_total_amount"),
+        F.col("sb.commitment_date").alias("commitment_date"),
+        discrepancy("cur.wl_level", "cur.mdc_status").alias("mdc_wl_discrepancy_flag"),
+        yn(lower(F.col("si.top_significant_arrears")) == "true").alias("significant_arrears_flag"),
+        F.col("si.significant_arrears_step").alias("significant_arrears_type"),
+        flag("ntx_sub_past_due_flag").alias("ntx_sub_past_due_flag"),
+        flag("other_sub_past_due_flag").alias("other_sub_past_due_flag"),
+        flag("ntx_sub_forbearance_flag").alias("ntx_sub_forbearance_flag"),
+        flag("other_forbearance_flag").alias("other_forbearance_flag"),
+        yn(F.col("p30").isNotNull()).alias("non_default_30D_past_due_flag"),
+        yn(F.col("p60").isNotNull()).alias("non_default_60D_past_due_flag"))
+
+    only = status_only(mdc_status, watchlist, key).select("cod_tiers_r4")
+    latest = _status_latest_rows(s).join(only, "cod_tiers_r4", "left_semi")
+    lo = (latest.join(codes, latest["cod_tiers_r4"] == codes["k_id"], "left")
+          .join(flags, F.col("cod_raf") == flags["f_raf"], "left"))
+    null_int, null_date = F.lit(None).cast("int"), F.lit(None).cast("date")
+    status_rows = lo.select(
+        "cod_tiers_r4", "cod_raf", null_int.alias("current_wl_level"), null_date.alias("current_wl_level_date"),
+        null_int.alias("previous_wl_level"), null_date.alias("previous_wl_level_date"),
+        F.col("status").alias("default_status"), F.col("status_update_date").alias("default_status_date"),
+        F.col("origin").alias("default_status_origin_cd"), "forcing_comment", yn_flag("top_pp").alias("flag_pp"),
+        F.col("date_end_pp").alias("date_of_end_of_pp"), F.lit(None).cast("bigint").alias("default_event_id"),
+        F.lit(None).cast("string").alias("default_code_event"),
+        F.col("default_entry_date").alias("defaut_event_start_date"), yn_flag("top_forb").alias("flag_forbearance"),
+        "consolidated_total_arrears_amount", "consolidated_total_commitment",
+        F.col("entity_total_arrears_amount").alias("imx_total_amount"),
+        (F.col("consolidated_total_arrears_amount") - F.col("entity_total_arrears_amount")).alias("dax_total_amount"),
+        "commitment_date", F.lit("N").alias("mdc_wl_discrepancy_flag"),
+        yn(lower(F.col("top_significant_arrears")) == "true").alias("significant_arrears_flag"),
+        F.col("significant_arrears_step").alias("significant_arrears_type"),
+        flag("ntx_sub_past_due_flag").alias("ntx_sub_past_due_flag"),
+        flag("other_sub_past_due_flag").alias("other_sub_past_due_flag"),
+        flag("ntx_sub_forbearance_flag").alias("ntx_sub_forbearance_flag"),
+        flag("other_forbearance_flag").alias("other_forbearance_flag"),
+        F.lit("N").alias("non_default_30D_past_due_flag"), F.lit("N").alias("non_default_60D_past_due_flag"))
+    return watched.unionByName(status_rows).distinct()
+
+
+def _status_latest_rows(s: DataFrame) -> DataFrame:
+    """All fields of the latest status rows (nested maxima of status date, update time, bank code).
+
+    Same partitioning after each filter: the three windows share one shuffle."""
+    w = Window.partitionBy("cod_tiers_r4")
+    for c in ("status_update_date", "last_update_date", "bank_code"):
+        s = s.withColumn("__m", F.max(c).over(w)).where(F.col(c) == F.col("__m")).drop("__m")
+    return s

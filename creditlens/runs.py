@@ -312,3 +312,44 @@ def event_state_stream(spark, root):
     tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
     work = f"{default_warehouse(spark, root)}/event_state_{tag}"
     return event_state(spark, root, schema, work, file_glob="risk_event.parquet")
+
+
+# Procedures and the combined watch view.
+
+def procedure_type(spark, root):
+    from creditlens.plans import procedures
+    return procedures.procedure_type(_t(spark, root, "risk_event"), _t(spark, root, "exposure"),
+                                     _t(spark, root, "cpty_ref"))
+
+
+def management_structure(spark, root):
+    from creditlens.plans import procedures
+    return procedures.management_structure(_t(spark, root, "risk_event"), _t(spark, root, "cpty_ref"),
+                                           _t(spark, root, "ref_param"), _t(spark, root, "exposure"))
+
+
+def management_entity_v1(spark, root):
+    from creditlens.plans import procedures
+    return procedures.management_entity_v1(_t(spark, root, "risk_event"), _t(spark, root, "cpty_ref"),
+                                           _t(spark, root, "ref_param"), _t(spark, root, "exposure"))
+
+
+def procedure_since(spark, root):
+    from creditlens.plans import procedures
+    return procedures.procedure_since_runs(_t(spark, root, "risk_event"), _t(spark, root, "exposure"),
+                                           _t(spark, root, "cpty_ref"))
+
+
+def watch_view(spark, root):
+    return watch.watch_view(_t(spark, root, "watchlist"), _t(spark, root, "mdc_status"),
+                            _t(spark, root, "risk_event"), _t(spark, root, "cpty_ref"))
+
+
+def global_watch_job(spark, root):
+    """First run on 2025-12-30, then the run of 2025-12-31 dating procedure types against it."""
+    from creditlens.plans import jobs
+    args = [_t(spark, root, t) for t in ("watchlist", "mdc_status", "risk_event", "exposure", "cpty_ref",
+                                         "ref_param")]
+    wh, table = default_warehouse(spark, root), _table(root, "global_watch")
+    jobs.global_watch_job(spark, *args, wh, "202512300000", table=table)
+    return jobs.global_watch_job(spark, *args, wh, "202512310000", table=table)
