@@ -255,8 +255,14 @@ def watch_view(watchlist: DataFrame, mdc_status: DataFrame, risk_event: DataFram
         yn(F.col("p60").isNotNull()).alias("non_default_60D_past_due_flag"))
 
     only = status_only(mdc_status, watchlist, key).select("cod_tiers_r4")
-    latest = _status_latest_rows(s).join(only, "cod_tiers_r4", "left_semi")
-    lo = (latest.join(codes, latest["cod_tiers_r4"] == codes["k_id"], "left")
+    # Their latest status rows; a counterparty without one (nulls in the compared fields) keeps its record with
+    # the largest id.
+    latest = (_status_latest_rows(s).select(F.col("cod_tiers_r4").alias("l_id"), rec.alias("lt")))
+    base = (only.join(latest, only["cod_tiers_r4"] == latest["l_id"], "left").drop("l_id")
+            .join(by_id, F.col("cod_tiers_r4") == by_id["i_id"], "left").drop("i_id"))
+    picked = base.select("cod_tiers_r4", *[F.when(F.col("lt").isNotNull(), F.col(f"lt.{c}"))
+                                           .otherwise(F.col(f"si.{c}")).alias(c) for c in _STATUS_FIELDS])
+    lo = (picked.join(codes, picked["cod_tiers_r4"] == codes["k_id"], "left")
           .join(flags, F.col("cod_raf") == flags["f_raf"], "left"))
     null_int, null_date = F.lit(None).cast("int"), F.lit(None).cast("date")
     status_rows = lo.select(
