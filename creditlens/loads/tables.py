@@ -140,3 +140,12 @@ def export_csv(df: DataFrame, path: str) -> str:
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an export written by ``export_csv`` back with its schema."""
     return spark.read.schema(schema).option("header", True).option("sep", ";").csv(path)
+
+
+def add_missing_columns(spark: SparkSession, table: str, src_schema: StructType) -> list[str]:
+    """Add to ``table`` the source columns it lacks (``ALTER TABLE ADD COLUMNS``); returns their names."""
+    have = set(spark.table(table).columns)
+    new = [f for f in src_schema.fields if f.name not in have]
+    if new:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({_ddl(StructType(new))})")
+    return [f.name for f in new]

@@ -353,3 +353,27 @@ def global_watch_job(spark, root):
     wh, table = default_warehouse(spark, root), _table(root, "global_watch")
     jobs.global_watch_job(spark, *args, wh, "202512300000", table=table)
     return jobs.global_watch_job(spark, *args, wh, "202512310000", table=table)
+
+
+def trigger_flags_v1(spark, root):
+    return filings.trigger_flags_v1(_t(spark, root, "fin_statement"))
+
+
+def load_reconcile(spark, root):
+    """Trigger flags of 2025-12-30 loaded into a result table, then the computed and stored counts compared."""
+    from creditlens.loads.audit import AuditTrail
+    from creditlens.loads.drift import reconcile_load
+    from creditlens.loads.tables import ensure_table, overwrite_partitions
+    from creditlens.plans.jobs import AUDIT_TABLE
+    wh, table = default_warehouse(spark, root), _table(root, "bref_reconcile")
+    flags = filings.trigger_flags(_t(spark, root, "fin_statement"), "202512300000")
+    ensure_table(spark, table, flags.schema, ["key_partition"], f"{wh}/{table}")
+    n = overwrite_partitions(flags, table)
+    audit = AuditTrail(spark, AUDIT_TABLE, f"{wh}/{AUDIT_TABLE}", "load_reconcile")
+    return reconcile_load(spark, table, "key_partition", {"202512300000": n}, audit)
+
+
+def default_status_model(spark, root):
+    from creditlens.plans import default_model
+    return default_model.default_status_model(_t(spark, root, "mdc_status"), _t(spark, root, "arrears_stock"),
+                                              _t(spark, root, "risk_event"), _t(spark, root, "watchlist"))
