@@ -109,3 +109,33 @@ def test_rating_change_lines_up_the_three_snapshots(spark, sf_small):
                    & (F.col("mnt_var_note_j1") != (F.col("cod_rang_j") - F.col("cod_rang_j1")).cast("string")))
     assert bad.count() == 0
     assert all(not isinstance(r[0], float) or not math.isnan(r[0]) for r in df.select("cod_rang_j").collect())
+
+
+def test_default_status_model_beats_chance_on_held_out_counterparties(spark, sf_small):
+    scored = runs.default_status_model(spark, sf_small)
+    held = [(r[0], r[1]) for r in scored.where(~F.col("in_training")).select("label", "p_default").collect()]
+    pos = [p for y, p in held if y == 1.0]
+    neg = [p for y, p in held if y == 0.0]
+    assert pos and neg
+    # Area under the ROC curve by pair counting.
+    wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
+    auc = wins / (len(pos) * len(neg))
+    assert auc > 0.6, auc
+    assert scored.count() == scored.select("cod_tiers_r4").distinct().count()
+
+
+def test_trigger_flags_v1_properties(spark, sf_small):
+    v1 = runs.trigger_flags_v1(spark, sf_small)
+    assert v1.count() == v1.distinct().count()
+    assert v1.where(F.col("flg_ca_raf").isNull()).count() == 0
+    assert v1.where((F.col("flg_ca_raf") == "O") != F.col("dat_trigger_activation").isNotNull()).count() == 0
+    # Rows come only from counterparties of the latest filings (ranks can leave a counterparty without a row).
+    latest = runs.filing_latest(spark, sf_small).select("cod_raf").distinct()
+    assert v1.join(latest, "cod_raf", "left_anti").count() == 0
+
+
+def test_load_reconcile_records_ok(spark, sf_small):
+    rows = runs.load_reconcile(spark, sf_small).collect()
+    assert len(rows) == 1
+    assert rows[0]["event"] == "Consistency Control OK"
+    assert rows[0]["computed_rows"] == rows[0]["loaded_rows"] == runs.trigger_flags(spark, sf_small).count()
