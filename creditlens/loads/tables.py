@@ -75,6 +75,11 @@ def overwrite_partitions(df: DataFrame, table: str) -> int:
     return int(obs.get["rows"])
 
 
+def overwrite_partition(df: DataFrame, table: str, key_col: str, key: str) -> int:
+    """Replace exactly the partition ``key`` of ``table`` with ``df`` (its key column is set to ``key``)."""
+    return overwrite_partitions(df.withColumn(key_col, F.lit(key)), table)
+
+
 def _delete(spark: SparkSession, path: str) -> None:
     """Remove a folder this module created (staging)."""
     jvm = spark.sparkContext._jvm

@@ -1,0 +1,117 @@
+"""Generic aggregation, union and projection operators used by the pipelines.
+
+All are built-in DataFrame expressions.  Group-level values that every member needs (group maximum, counts) are
+computed with a ``groupBy`` (map-side partial aggregation) and joined back on the group key, so a group holding a
+large share of the rows is never gathered into one task; adaptive execution splits a skewed join partition.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from creditlens.operators.joins import broadcast_checked
+
+
+def row_count(df: DataFrame) -> int:
+    """Number of rows (one aggregate)."""
+    return int(df.agg(F.count(F.lit(1))).first()[0])
+
+
+def count_where(df: DataFrame, keys: Sequence[str], conditions: Mapping[str, Column]) -> DataFrame:
+    """Per key, the number of rows meeting each named condition (conditional counts in one pass)."""
+    return df.groupBy(*keys).agg(*[F.count_if(c).alias(n) for n, c in conditions.items()])
+
+
+def completeness(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
+    """Per key: all rows, rows with ``col`` present, and the sum of ``col``."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_all"), F.count(col).alias("n_present"),
+                                 F.sum(col).alias("total"))
+
+
+def groups_with_count(df: DataFrame, key: str, op: str, n: int) -> DataFrame:
+    """Keys whose row count compares to ``n`` (``op`` one of '=', '>', '>=', '<', '<=', '!=')."""
+    c = F.col("n_rows")
+    cond = {"=": c == n, ">": c > n, ">=": c >= n, "<": c < n, "<=": c <= n, "!=": c != n}[op]
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows")).where(cond)
+
+
+def group_max(df: DataFrame, group: str, col: str, out: str) -> DataFrame:
+    """Every row with the maximum of ``col`` over its group (null group: null)."""
+    g = df.where(F.col(group).isNotNull()).groupBy(F.col(group).alias("__g")).agg(F.max(col).alias(out))
+    return df.join(g, df[group] == g["__g"], "left").drop("__g")
+
+
+def days_in_state(df: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """Per key, the sum of a 0/1 daily flag (days in the state)."""
+    return df.groupBy(*keys).agg(F.sum(flag).alias("days"))
+
+
+def text_min(df: DataFrame, keys: Sequence[str], col: str, exclude: Sequence[str] = ("True", "False")
+             ) -> DataFrame:
+    """Per key, the smallest text value of ``col`` (text order) among non-null values not in ``exclude``."""
+    return (df.where(F.col(col).isNotNull() & ~F.col(col).isin(*exclude))
+            .groupBy(*keys).agg(F.min(col).alias(f"{col}_min")))
+
+
+def last_breach(df: DataFrame, keys: Sequence[str], flag: str, key_col: str) -> DataFrame:
+    """Per key: the maximum of the flag and the last snapshot key on which it was 1."""
+    return df.groupBy(*keys).agg(F.max(flag).alias(f"max_{flag}"),
+                                 F.max(F.when(F.col(flag) == 1, F.col(key_col))).alias("last_key"))
+
+
+def rank_when(cond: Column, rank_over: Column) -> Column:
+    """A rank computed over all rows of its window, shown only where ``cond`` holds."""
+    return F.when(cond, rank_over)
+
+
+def union_all(*dfs: DataFrame) -> DataFrame:
+    """Union by column name, duplicates kept."""
+    return reduce(lambda a, b: a.unionByName(b), dfs)
+
+
+def union_distinct(*dfs: DataFrame) -> DataFrame:
+    """Union by column name without duplicates."""
+    return union_all(*dfs).distinct()
+
+
+def replace_columns(df: DataFrame, replacements: Mapping[str, Column]) -> DataFrame:
+    """Replace some columns by expressions while keeping the original column order."""
+    return df.withColumns(dict(replacements)).select(*df.columns)
+
+
+def matched(col: str | Column) -> Column:
+    """The outer-joined row is present (its join key is not null)."""
+    return (F.col(col) if isinstance(col, str) else col).isNotNull()
+
+
+def param_map(params: DataFrame, key: str, value: str, max_rows: int = 200_000) -> DataFrame:
+    """A bounded two-column parameter table as a one-row frame holding one map column ``param_map``.
+
+    Join it with ``crossJoin(broadcast(...))`` and look values up with ``element_at``; the table is checked to
+    hold at most ``max_rows`` rows first, since the map travels with every task.  A key listed twice keeps its
+    largest value.
+    """
+    if params.limit(max_rows + 1).count() > max_rows:
+        raise ValueError("parameter table too large for a map; join it instead")
+    pairs = params.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("k")).agg(F.max(value).alias("v"))
+    return pairs.agg(F.map_from_entries(F.collect_list(F.struct("k", "v"))).alias("param_map"))
+
+
+def enrich(base: DataFrame, lookups: Sequence[tuple[DataFrame, Sequence[str]]], small_rows: int = 200_000
+           ) -> DataFrame:
+    """Chain of left joins on shared key columns; a side with a checked size bound is broadcast."""
+    out = base
+    for df, on in lookups:
+        out = out.join(broadcast_checked(df, small_rows), list(on), "left")
+    return out
+
+
+def map_ids(df: DataFrame, xref: DataFrame, id_col: str, xref_id: str, xref_code: str, out: str,
+            how: str = "left") -> DataFrame:
+    """Attach an external code to an internal id through a cross-reference (one code per id)."""
+    x = xref.select(F.col(xref_id).alias("__id"), F.col(xref_code).alias(out)).dropDuplicates(["__id"])
+    return df.join(x, df[id_col] == x["__id"], how).drop("__id")
