@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from creditlens.functions.calendar import key_to_date, month_end_keys
 from creditlens.operators.latest import asc, desc, top_one
+from creditlens.operators.lineage import cut_lineage
 from creditlens.plans.watch import watch_rows
 from creditlens.sources.tables import snapshot
 
@@ -73,19 +74,18 @@ def group_stats(members: DataFrame) -> DataFrame:
                  F.max(F.when(lv3, F.struct("cod_raf", "dt_default"))).alias("one3")))
 
 
+def with_group_stats(members: DataFrame, stats: DataFrame) -> DataFrame:
+    """Members with their group's statistics and doubtful flag (one join on the group key)."""
+    s = stats.withColumnRenamed("id_group", "g_id")
+    return (members.join(s, members["id_group"] == s["g_id"], "left").drop("g_id")
+            .withColumn("flg_ctp_douteux",
+                        F.when(F.col("id_group").isNotNull(), F.when(F.col("max_level") == 3, 1).otherwise(0))))
+
+
 def group_doubtful(cpty_ref: DataFrame, watchlist: DataFrame, base_key: str = "202511280000") -> DataFrame:
     """Every member flagged 1 when its group's highest watch level is 3, else 0; null without a group."""
     m = group_members(cpty_ref, watchlist, base_key)
-    return _with_doubtful(m, group_stats(m)).select("cod_raf", "id_group", "wl_level", "flg_ctp_douteux")
-
-
-def _with_doubtful(members: DataFrame, stats: DataFrame) -> DataFrame:
-    s = stats.select(F.col("id_group").alias("g_id"), "max_level")
-    return (members.join(s, members["id_group"] == s["g_id"], "left")
-            .withColumn("flg_ctp_douteux",
-                        F.when(F.col("id_group").isNotNull(),
-                               F.when(F.col("max_level") == 3, 1).otherwise(0)))
-            .drop("g_id", "max_level"))
+    return with_group_stats(m, group_stats(m)).select("cod_raf", "id_group", "wl_level", "flg_ctp_douteux")
 
 
 def group_sizes(cpty_ref: DataFrame, watchlist: DataFrame, base_key: str = "202511280000") -> DataFrame:
@@ -95,15 +95,11 @@ def group_sizes(cpty_ref: DataFrame, watchlist: DataFrame, base_key: str = "2025
                     F.when(F.col("n_members") == 1, "single").otherwise("many").alias("size_class"))
 
 
-def _candidates(members: DataFrame, stats: DataFrame, cut: _dt.date, before: bool) -> DataFrame:
+def _candidates(d: DataFrame, cut: _dt.date, before: bool) -> DataFrame:
     """Level-3 members of groups with several level-3 members, on the requested side of the cut date."""
     side = (F.col("min_default") < F.lit(cut)) if before else (
         F.col("min_default").isNull() | (F.col("min_default") >= F.lit(cut)))
-    groups = stats.where((F.col("n_members") > 1) & (F.col("n_level3") > 1) & side).select(
-        F.col("id_group").alias("g_id"), "min_default")
-    return (members.where(F.col("wl_level") == 3)
-            .join(groups, members["id_group"] == groups["g_id"])
-            .drop("g_id"))
+    return d.where((F.col("n_members") > 1) & (F.col("n_level3") > 1) & side & (F.col("wl_level") == 3))
 
 
 def _pick(candidates: DataFrame) -> DataFrame:
@@ -113,16 +109,15 @@ def _pick(candidates: DataFrame) -> DataFrame:
     return best.select("id_group", F.col("cod_raf").alias("cod_raf_default"), "dt_default")
 
 
-def _rep_before(members: DataFrame, stats: DataFrame, expo: DataFrame, expo_key: str, cut: _dt.date) -> DataFrame:
-    cand = _candidates(members, stats, cut, before=True)
+def _rep_before(d: DataFrame, expo: DataFrame, expo_key: str, cut: _dt.date) -> DataFrame:
+    cand = _candidates(d, cut, before=True)
     e = (expo.where(F.col("partition_key") == expo_key).groupBy("cod_raf")
          .agg(F.max("mt_expo_global").alias("expo")).withColumnRenamed("cod_raf", "e_raf"))
     return _pick(cand.join(e, cand["cod_raf"] == e["e_raf"], "left"))
 
 
-def _rep_after(members: DataFrame, stats: DataFrame, expo: DataFrame, cut: _dt.date) -> DataFrame:
-    cand = _candidates(members, stats, cut, before=False).withColumn(
-        "day", F.date_format("min_default", "yyyyMMdd"))
+def _rep_after(d: DataFrame, expo: DataFrame, cut: _dt.date) -> DataFrame:
+    cand = _candidates(d, cut, before=False).withColumn("day", F.date_format("min_default", "yyyyMMdd"))
     # Only the month-end snapshots of the groups' earliest default days are read.
     days = cand.select("day").where(F.col("day").isNotNull()).distinct()
     e = (expo.withColumn("e_day", F.substring("partition_key", 1, 8))
@@ -133,36 +128,43 @@ def _rep_after(members: DataFrame, stats: DataFrame, expo: DataFrame, cut: _dt.d
     return _pick(j)
 
 
+def _members_and_stats(cpty_ref: DataFrame, watchlist: DataFrame, base_key: str) -> DataFrame:
+    m = group_members(cpty_ref, watchlist, base_key)
+    return with_group_stats(m, group_stats(m))
+
+
 def group_rep_before(cpty_ref: DataFrame, watchlist: DataFrame, exposure: DataFrame,
                      base_key: str = "202511280000", expo_key: str = "202511300001",
                      cut: _dt.date = DEFAULT_CUT) -> DataFrame:
     """Representative of groups with several level-3 members whose earliest default is before ``cut``."""
-    m = group_members(cpty_ref, watchlist, base_key)
-    return _rep_before(m, group_stats(m), exposure_global(exposure), expo_key, cut)
+    return _rep_before(_members_and_stats(cpty_ref, watchlist, base_key), exposure_global(exposure), expo_key, cut)
 
 
 def group_rep_after(cpty_ref: DataFrame, watchlist: DataFrame, exposure: DataFrame,
                     base_key: str = "202511280000", cut: _dt.date = DEFAULT_CUT) -> DataFrame:
     """Representative of groups with several level-3 members whose earliest default is on/after ``cut`` or
     unknown; exposure read on the month-end snapshot of that earliest default day."""
-    m = group_members(cpty_ref, watchlist, base_key)
-    return _rep_after(m, group_stats(m), exposure_global(exposure), cut)
+    return _rep_after(_members_and_stats(cpty_ref, watchlist, base_key), exposure_global(exposure), cut)
 
 
 def group_representative(cpty_ref: DataFrame, watchlist: DataFrame, exposure: DataFrame,
                          run_date: str | _dt.date = "2025-12-31", cut: _dt.date = DEFAULT_CUT) -> DataFrame:
     """Per counterparty of the month's base snapshot: group, own watch level, the group's representative and its
-    default date, and the doubtful flag."""
+    default date, and the doubtful flag.
+
+    The members are joined with their group statistics once; the single-level-3 representative comes out of the
+    statistics aggregation itself, and only the level-3 members of groups with several of them are ranked.
+    """
     base_key, expo_key = month_end_keys(run_date)
     m = group_members(cpty_ref, watchlist, base_key)
-    stats = group_stats(m)
+    # Members with their group statistics feed four branches: materialise them once (one row per counterparty)
+    # instead of re-reading the snapshots for each branch.
+    d = cut_lineage(with_group_stats(m, group_stats(m)))
     expo = exposure_global(exposure)
-    one = stats.where(F.col("n_level3") == 1).select(
-        "id_group", F.col("one3.cod_raf").alias("cod_raf_default"), F.col("one3.dt_default").alias("dt_default"))
-    reps = (one.unionByName(_rep_before(m, stats, expo, expo_key, cut))
-            .unionByName(_rep_after(m, stats, expo, cut))
+    one = d.where((F.col("n_level3") == 1) & (F.col("wl_level") == 3)).select(
+        "id_group", F.col("cod_raf").alias("cod_raf_default"), "dt_default")
+    reps = (one.unionByName(_rep_before(d, expo, expo_key, cut)).unionByName(_rep_after(d, expo, cut))
             .select(F.col("id_group").alias("r_group"), "cod_raf_default", F.col("dt_default").alias("r_date")))
-    d = _with_doubtful(m, stats)
     return (d.join(reps, d["id_group"] == reps["r_group"], "left")
             .select("cod_raf", "id_group", "cod_raf_default", "wl_level", F.col("r_date").alias("dt_default"),
                     "flg_ctp_douteux", key_to_date(F.lit(base_key)).alias("reporting_date")))

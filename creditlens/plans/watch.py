@@ -175,6 +175,22 @@ PAST_DUE_30_SQL = _PAST_DUE_SQL.format(since="2025-12-01")
 PAST_DUE_60_SQL = _PAST_DUE_SQL.format(since="2025-11-01")
 
 
+def past_due_flags(watchlist: DataFrame, risk_event: DataFrame, key: str, run_date: str | _dt.date,
+                   windows: tuple[int, ...] = (30, 60)) -> DataFrame:
+    """Per non-defaulted counterparty pointing to a qualifying past-due event: one boolean per window
+    (``within_<n>``), all from one scan of each table (events filtered to the widest window)."""
+    d = to_date(run_date)
+    e = snapshot(risk_event, key)
+    ev = (e.where((F.col("top_litigation") == "0") & (F.col("top_technical") == "0")
+                  & F.col("cod_type_event").isin("IMX", "DAX") & (F.col("cod_statut") == "ACT")
+                  & within_days("date_event", d, max(windows)))
+          .groupBy(F.col("id").alias("event_id")).agg(F.max("date_event").alias("ev_date")))
+    w = snapshot(watchlist, key).where(F.col("mdc_status") == "ND").select("cod_tiers_r4", "event_id")
+    j = w.join(ev, "event_id")
+    return j.groupBy("cod_tiers_r4").agg(
+        *[F.bool_or(within_days("ev_date", d, n)).alias(f"within_{n}") for n in windows])
+
+
 VIEW_COLUMNS = ["cod_tiers_r4", "cod_raf", "current_wl_level", "current_wl_level_date", "previous_wl_level",
                 "previous_wl_level_date", "default_status", "default_status_date", "default_status_origin_cd",
                 "forcing_comment", "flag_pp", "date_of_end_of_pp", "default_event_id", "default_code_event",
@@ -209,20 +225,20 @@ def watch_view(watchlist: DataFrame, mdc_status: DataFrame, risk_event: DataFram
     rec = F.struct(*[F.col(c) for c in _STATUS_FIELDS])
     by_bank = (s.groupBy("cod_tiers_r4", "bank_code").agg(F.max(rec).alias("sb"))
                .select(F.col("cod_tiers_r4").alias("b_id"), F.col("bank_code").alias("b_bank"), "sb"))
-    by_id = s.groupBy(F.col("cod_tiers_r4").alias("i_id")).agg(F.max(rec).alias("si"))
+    # The record with the largest id of each counterparty is the largest of its per-bank records.
+    by_id = by_bank.groupBy(F.col("b_id").alias("i_id")).agg(F.max("sb").alias("si"))
     codes = (snapshot(cpty_ref, key).select(F.col("cod_tiers_r4").alias("k_id"), F.col("cd_raf").alias("cod_raf"))
              .dropDuplicates(["k_id"]))
     flags = event_flags(risk_event, key).withColumnRenamed("cod_raf", "f_raf")
-    p30 = past_due(watchlist, risk_event, key, run_date, 30).select(F.col("cod_tiers_r4").alias("p30"))
-    p60 = past_due(watchlist, risk_event, key, run_date, 60).select(F.col("cod_tiers_r4").alias("p60"))
+    pd = past_due_flags(watchlist, risk_event, key, run_date).select(
+        F.col("cod_tiers_r4").alias("pd_id"), F.col("within_30").alias("p30"), F.col("within_60").alias("p60"))
 
     w = (rows.join(codes, rows["cod_tiers_r4"] == codes["k_id"], "left")
          .join(by_bank, (F.col("cod_tiers_r4") == by_bank["b_id"]) & (F.col("cur.mdc_bank_code") == by_bank["b_bank"]),
                "left")
          .join(by_id, F.col("cod_tiers_r4") == by_id["i_id"], "left")
          .join(flags, F.col("cod_raf") == flags["f_raf"], "left")
-         .join(p30, F.col("cod_tiers_r4") == p30["p30"], "left")
-         .join(p60, F.col("cod_tiers_r4") == p60["p60"], "left"))
+         .join(pd, F.col("cod_tiers_r4") == pd["pd_id"], "left"))
 
     def flag(c):
         return F.coalesce(F.col(c), F.lit("N"))
@@ -251,10 +267,12 @@ def watch_view(watchlist: DataFrame, mdc_status: DataFrame, risk_event: DataFram
         flag("other_sub_past_due_flag").alias("other_sub_past_due_flag"),
         flag("ntx_sub_forbearance_flag").alias("ntx_sub_forbearance_flag"),
         flag("other_forbearance_flag").alias("other_forbearance_flag"),
-        yn(F.col("p30").isNotNull()).alias("non_default_30D_past_due_flag"),
-        yn(F.col("p60").isNotNull()).alias("non_default_60D_past_due_flag"))
+        yn(F.col("p30")).alias("non_default_30D_past_due_flag"),
+        yn(F.col("p60")).alias("non_default_60D_past_due_flag"))
 
-    only = status_only(mdc_status, watchlist, key).select("cod_tiers_r4")
+    # Counterparties with a status record and no open watch row (watch_rows holds exactly those with one).
+    only = by_id.select(F.col("i_id").alias("cod_tiers_r4")).join(
+        rows.select("cod_tiers_r4"), "cod_tiers_r4", "left_anti")
     # Their latest status rows; a counterparty without one (nulls in the compared fields) keeps its record with
     # the largest id.
     latest = (_status_latest_rows(s).select(F.col("cod_tiers_r4").alias("l_id"), rec.alias("lt")))
