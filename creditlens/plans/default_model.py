@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,6 +93,21 @@ def default_status_model(mdc_status: DataFrame, arrears_stock: DataFrame, risk_e
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
     model = pipeline.fit(data.where(F.col("in_training")))
-    scored = model.transform(data)
-    return scored.select("cod_tiers_r4", "label", vector_to_array("probability")[1].alias("p_default"),
-                         "in_training")
+    return data.select("cod_tiers_r4", "label", score_column(model).alias("p_default"), "in_training")
+
+
+def score_column(model) -> F.Column:
+    """The fitted pipeline's probability of default as a plain Column expression.
+
+    The logistic function of the standardised features is written out from the fitted means, deviations,
+    coefficients and intercept (a handful of numbers), so scoring stays inside generated code and carries no
+    model object into the tasks.
+    """
+    scaler, lr = model.stages[1], model.stages[2]
+    mean, std = scaler.mean.toArray(), scaler.std.toArray()
+    coef = lr.coefficients.toArray()
+    z = F.lit(float(lr.intercept))
+    for name, m, sd, c in zip(FEATURES, mean, std, coef):
+        if sd > 0 and c != 0:
+            z = z + F.lit(float(c)) * ((F.col(name) - F.lit(float(m))) / F.lit(float(sd)))
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
