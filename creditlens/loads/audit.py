@@ -96,6 +96,7 @@ class AuditTrail:
         self.spark, self.table, self.job = spark, table, job
         ensure_table(spark, table, AUDIT_SCHEMA, ["time_key"], location)
         self.started = _dt.datetime.now()
+        self._next: int | None = None
 
     def next_id(self) -> int:
         """Largest stored id + 1, or 0 for an empty table.  Not safe for two jobs writing at the same time."""
@@ -116,7 +117,11 @@ class AuditTrail:
         return out
 
     def append(self, *events: AuditEvent) -> None:
-        rows = self.rows(events, self.next_id())
+        """Append the events; the table's largest id is read once per trail, later ids follow on from it."""
+        if self._next is None:
+            self._next = self.next_id()
+        rows = self.rows(events, self._next)
+        self._next += len(rows)
         df = self.spark.createDataFrame(rows, AUDIT_SCHEMA)
         df.select(*self.spark.table(self.table).columns).write.insertInto(self.table)
 

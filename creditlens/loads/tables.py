@@ -131,11 +131,17 @@ def export_csv(df: DataFrame, path: str) -> str:
     output file requires.  Returns the path of the written file.
     """
     spark = df.sparkSession
-    (df.repartition(1).write.mode("overwrite").option("header", True).option("sep", ";")
-     .option("compression", "none").csv(path))
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p):
+        # Only an earlier export is replaced: refuse a folder holding anything an export does not write.
+        names = [s.getPath().getName() for s in fs.listStatus(p)]
+        foreign = [n for n in names if not (n.startswith("part-") or n.startswith("_") or n.startswith("."))]
+        if foreign:
+            raise FileExistsError(f"{path} holds files that are not a CSV export: {foreign[:5]}")
+    (df.repartition(1).write.mode("overwrite").option("header", True).option("sep", ";")
+     .option("compression", "none").csv(path))
     parts = [s.getPath().toString() for s in fs.listStatus(p) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one CSV part file in {path}, found {len(parts)}")

@@ -25,7 +25,7 @@ from creditlens.functions.calendar import MONTH_END, composite_key, month_end_ke
 from creditlens.loads.audit import AuditEvent, AuditTrail, reconcile_event
 from creditlens.loads.tables import (ensure_table, export_csv, latest_key_below, loaded_counts, overwrite_partitions,
                                      read_csv_export, staged_overwrite)
-from creditlens.plans import arrears, audit_reports, filings, groups, indicators, ratings, waivers
+from creditlens.plans import arrears, audit_reports, filings, groups, indicators, procedures, ratings, waivers, watch
 
 AUDIT_TABLE = "audit_trail"
 
@@ -166,8 +166,6 @@ def global_watch_job(spark: SparkSession, watchlist: DataFrame, mdc_status: Data
                      table: str = "global_watch") -> DataFrame:
     """The day's combined watch row per counterparty with its procedure type, managing structure and the date
     since which the type holds (carried from the job's own latest earlier partition)."""
-    from creditlens.plans import procedures, watch
-
     view = watch.watch_view(watchlist, mdc_status, risk_event, cpty_ref, run_key, to_date(run_key))
     label_key = label_key or latest_key_below(ref_param, "key_partition", run_key) or run_key
     ms = procedures.management_structure(risk_event, cpty_ref, ref_param, exposure, run_key, label_key).drop(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from creditlens.functions.calendar import to_date, within_days
 from creditlens.functions.rules import discrepancy, yn, yn_flag
+from creditlens.plans.events import event_flags
 from creditlens.sources.tables import snapshot
 
 WATCH_ROW = ["id", "wl_level", "date_start_wl", "mdc_status", "mdc_status_update_date", "event_id",
@@ -217,9 +218,6 @@ def watch_view(watchlist: DataFrame, mdc_status: DataFrame, risk_event: DataFram
     record but no open watch row, described by their latest status records (status date, update time, bank).
     Distinct rows.
     """
-    from creditlens.plans.events import event_flags
-
-    lower = F.lower
     rows = watch_rows(watchlist, key)
     s = snapshot(mdc_status, key)
     rec = F.struct(*[F.col(c) for c in _STATUS_FIELDS])
@@ -261,7 +259,7 @@ def watch_view(watchlist: DataFrame, mdc_status: DataFrame, risk_event: DataFram
         .alias("dax_total_amount"),
         F.col("sb.commitment_date").alias("commitment_date"),
         discrepancy("cur.wl_level", "cur.mdc_status").alias("mdc_wl_discrepancy_flag"),
-        yn(lower(F.col("si.top_significant_arrears")) == "true").alias("significant_arrears_flag"),
+        yn(F.lower(F.col("si.top_significant_arrears")) == "true").alias("significant_arrears_flag"),
         F.col("si.significant_arrears_step").alias("significant_arrears_type"),
         flag("ntx_sub_past_due_flag").alias("ntx_sub_past_due_flag"),
         flag("other_sub_past_due_flag").alias("other_sub_past_due_flag"),
@@ -295,7 +293,7 @@ def watch_view(watchlist: DataFrame, mdc_status: DataFrame, risk_event: DataFram
         F.col("entity_total_arrears_amount").alias("imx_total_amount"),
         (F.col("consolidated_total_arrears_amount") - F.col("entity_total_arrears_amount")).alias("dax_total_amount"),
         "commitment_date", F.lit("N").alias("mdc_wl_discrepancy_flag"),
-        yn(lower(F.col("top_significant_arrears")) == "true").alias("significant_arrears_flag"),
+        yn(F.lower(F.col("top_significant_arrears")) == "true").alias("significant_arrears_flag"),
         F.col("significant_arrears_step").alias("significant_arrears_type"),
         flag("ntx_sub_past_due_flag").alias("ntx_sub_past_due_flag"),
         flag("other_sub_past_due_flag").alias("other_sub_past_due_flag"),

@@ -7,11 +7,19 @@ DataFrame; nothing is collected.  Use the plan functions in ``creditlens.plans``
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from creditlens.plans import (arrears, audit_reports, counterparties, events, filings, groups, indicators, ratings,
-                              waivers, watch)
+from creditlens.loads.audit import AuditTrail
+from creditlens.loads.drift import reconcile_load
+from creditlens.loads.tables import ensure_table, overwrite_partitions
+from creditlens.operators.lineage import checkpoint_dir
+from creditlens.plans import (arrears, audit_reports, counterparties, default_model, events, filings, groups,
+                              indicators, jobs, procedures, ratings, waivers, watch)
+from creditlens.plans.jobs import AUDIT_TABLE
 from creditlens.sources.tables import read_table
+from creditlens.streaming.event_state import event_state
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -248,22 +256,17 @@ def audit_load_summary(spark, root):
 # folder, one per input folder, so runs over different inputs never mix).
 
 def default_warehouse(spark: SparkSession, root: str) -> str:
-    import hashlib
-
-    from creditlens.operators.lineage import checkpoint_dir
     tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
     return f"{checkpoint_dir(spark).rstrip('/')}/creditlens-tables-{tag}"
 
 
 def _table(root: str, name: str) -> str:
     """Catalog name of a job's result table, distinct per input folder."""
-    import hashlib
     return f"{name}_{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:8]}"
 
 
 def bref_triggers_job(spark, root):
     """First run on 2025-12-29 (no earlier result), then the run of 2025-12-30 carrying activations forward."""
-    from creditlens.plans import jobs
     fs = _t(spark, root, "fin_statement")
     wh, table = default_warehouse(spark, root), _table(root, "bref_triggers")
     jobs.bref_triggers_job(spark, fs, wh, "202512290000", table)
@@ -271,71 +274,58 @@ def bref_triggers_job(spark, root):
 
 
 def arrears_detail_job(spark, root):
-    from creditlens.plans import jobs
     return jobs.arrears_detail_job(spark, _t(spark, root, "arrears_stock"), _t(spark, root, "watchlist"),
                                    _t(spark, root, "cpty_ref"), default_warehouse(spark, root),
                                    table=_table(root, "arrears_detail"))
 
 
 def dc_waiver_job(spark, root):
-    from creditlens.plans import jobs
     return jobs.dc_waiver_job(spark, _t(spark, root, "waiver_case"), default_warehouse(spark, root),
                               table=_table(root, "dc_waiver"))
 
 
 def bankruptcy_monthly_job(spark, root):
-    from creditlens.plans import jobs
     return jobs.bankruptcy_monthly_job(spark, _t(spark, root, "cpty_ref"), _t(spark, root, "watchlist"),
                                        _t(spark, root, "exposure"), default_warehouse(spark, root),
                                        table=_table(root, "raf_bankruptcy"))
 
 
 def rating_downgrade_job(spark, root):
-    from creditlens.plans import jobs
     return jobs.rating_downgrade_job(spark, _t(spark, root, "rating_note"), _t(spark, root, "ref_param"),
                                      _t(spark, root, "cpty_ref"), default_warehouse(spark, root),
                                      table=_table(root, "rating_downgrade"))
 
 
 def audit_export_job(spark, root):
-    from creditlens.plans import jobs
     path = f"{default_warehouse(spark, root)}/exports/audit_recent"
     return jobs.audit_export_job(spark, _t(spark, root, "audit_log"), path)
 
 
 def event_state_stream(spark, root):
     """The event table streamed in from its folder; latest state per event id (resumes from its checkpoint)."""
-    import hashlib
-
-    from creditlens.streaming.event_state import event_state
     schema = _t(spark, root, "risk_event").schema
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    work = f"{default_warehouse(spark, root)}/event_state_{tag}"
+    work = f"{default_warehouse(spark, root)}/event_state"
     return event_state(spark, root, schema, work, file_glob="risk_event.parquet")
 
 
 # Procedures and the combined watch view.
 
 def procedure_type(spark, root):
-    from creditlens.plans import procedures
     return procedures.procedure_type(_t(spark, root, "risk_event"), _t(spark, root, "exposure"),
                                      _t(spark, root, "cpty_ref"))
 
 
 def management_structure(spark, root):
-    from creditlens.plans import procedures
     return procedures.management_structure(_t(spark, root, "risk_event"), _t(spark, root, "cpty_ref"),
                                            _t(spark, root, "ref_param"), _t(spark, root, "exposure"))
 
 
 def management_entity_v1(spark, root):
-    from creditlens.plans import procedures
     return procedures.management_entity_v1(_t(spark, root, "risk_event"), _t(spark, root, "cpty_ref"),
                                            _t(spark, root, "ref_param"), _t(spark, root, "exposure"))
 
 
 def procedure_since(spark, root):
-    from creditlens.plans import procedures
     return procedures.procedure_since_runs(_t(spark, root, "risk_event"), _t(spark, root, "exposure"),
                                            _t(spark, root, "cpty_ref"))
 
@@ -347,7 +337,6 @@ def watch_view(spark, root):
 
 def global_watch_job(spark, root):
     """First run on 2025-12-30, then the run of 2025-12-31 dating procedure types against it."""
-    from creditlens.plans import jobs
     args = [_t(spark, root, t) for t in ("watchlist", "mdc_status", "risk_event", "exposure", "cpty_ref",
                                          "ref_param")]
     wh, table = default_warehouse(spark, root), _table(root, "global_watch")
@@ -361,10 +350,6 @@ def trigger_flags_v1(spark, root):
 
 def load_reconcile(spark, root):
     """Trigger flags of 2025-12-30 loaded into a result table, then the computed and stored counts compared."""
-    from creditlens.loads.audit import AuditTrail
-    from creditlens.loads.drift import reconcile_load
-    from creditlens.loads.tables import ensure_table, overwrite_partitions
-    from creditlens.plans.jobs import AUDIT_TABLE
     wh, table = default_warehouse(spark, root), _table(root, "bref_reconcile")
     flags = filings.trigger_flags(_t(spark, root, "fin_statement"), "202512300000")
     ensure_table(spark, table, flags.schema, ["key_partition"], f"{wh}/{table}")
@@ -374,6 +359,5 @@ def load_reconcile(spark, root):
 
 
 def default_status_model(spark, root):
-    from creditlens.plans import default_model
     return default_model.default_status_model(_t(spark, root, "mdc_status"), _t(spark, root, "arrears_stock"),
                                               _t(spark, root, "risk_event"), _t(spark, root, "watchlist"))
