@@ -10,15 +10,15 @@ left out) the composite keeps, per counterparty and indicator:
 ``indicator_days`` adds the number of breach days; ``indicator_carry`` carries the family code's breach over from
 the previous composite while the family's child indicators still show zero.
 
-The per-(counterparty, indicator) month statistics come from one window over the month's rows (one shuffle, no
-self join); the last daily key is resolved once as a literal so later scans can prune on it.
+The per-(counterparty, indicator) month statistics come from one aggregation joined back on the pair; the last
+daily key is resolved once as a literal so later scans can prune on it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Indicator codes whose composite row comes from their last breach day (exact case).
@@ -51,13 +51,18 @@ def last_daily_key(indicator_alert: DataFrame, month: str) -> str | None:
 
 
 def _with_month_stats(indicator_alert: DataFrame, month: str) -> DataFrame:
-    """Daily rows with the month statistics of their (counterparty, indicator)."""
-    w = Window.partitionBy("cod_raf", "code_indicator")
-    return daily_rows(indicator_alert, month).withColumns({
-        "max_overage": F.max("is_overage").over(w),
-        "last_breach_key": F.max(F.when(F.col("is_overage") == 1, F.col("partition_key"))).over(w),
-        "nb_is_overage_start": F.sum("is_overage").over(w),
-    })
+    """Daily rows with the month statistics of their (counterparty, indicator).
+
+    The statistics are one aggregation (partial on the map side) joined back on the pair, so a pair holding a
+    large share of the rows is never gathered into one task; adaptive execution splits a skewed join partition.
+    """
+    d = daily_rows(indicator_alert, month)
+    stats = (d.groupBy(F.col("cod_raf").alias("s_raf"), F.col("code_indicator").alias("s_code"))
+             .agg(F.max("is_overage").alias("max_overage"),
+                  F.max(F.when(F.col("is_overage") == 1, F.col("partition_key"))).alias("last_breach_key"),
+                  F.sum("is_overage").alias("nb_is_overage_start")))
+    return (d.join(stats, (d["cod_raf"] == stats["s_raf"]) & (d["code_indicator"] == stats["s_code"]))
+            .drop("s_raf", "s_code"))
 
 
 def indicator_last_breach(indicator_alert: DataFrame, month: str = "202512") -> DataFrame:

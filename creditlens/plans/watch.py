@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.functions.calendar import to_date, within_days
 from creditlens.functions.rules import discrepancy, yn, yn_flag
+from creditlens.operators.latest import desc, top_ranked
 from creditlens.plans.events import event_flags
 from creditlens.sources.tables import snapshot
 
@@ -304,10 +305,13 @@ def watch_view(watchlist: DataFrame, mdc_status: DataFrame, risk_event: DataFram
 
 
 def _status_latest_rows(s: DataFrame) -> DataFrame:
-    """All fields of the latest status rows (nested maxima of status date, update time, bank code).
+    """All fields of the latest status rows: nested maxima of status date, update time and bank code.
 
-    Same partitioning after each filter: the three windows share one shuffle."""
-    w = Window.partitionBy("cod_tiers_r4")
-    for c in ("status_update_date", "last_update_date", "bank_code"):
-        s = s.withColumn("__m", F.max(c).over(w)).where(F.col(c) == F.col("__m")).drop("__m")
-    return s
+    Nested maxima equal the lexicographic maximum with nulls lowest, kept only when none of its three fields is
+    null (a null at a level means no row passes that level).  The maximum comes from an aggregation and a semi
+    join on the best values, so a counterparty with many records is never gathered into one task.
+    """
+    order = [desc("status_update_date"), desc("last_update_date"), desc("bank_code")]
+    return top_ranked(s, ["cod_tiers_r4"], order).where(
+        F.col("status_update_date").isNotNull() & F.col("last_update_date").isNotNull()
+        & F.col("bank_code").isNotNull())
