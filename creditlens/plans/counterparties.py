@@ -4,11 +4,14 @@
   unit-label parameter list, and whether its managing unit appears in its relation model.
 * ``group_ultimate_head`` -- the top of each group-head chain, found by pointer doubling: every round joins the
   current pointers with themselves, so a chain of length ``d`` needs ``log2(d)`` rounds (joins), not ``d``.
-  Lineage is cut after every round with a reliable checkpoint.
+  Chains that run into a loop are resolved by doubling as well.  Lineage is cut after every round with a
+  reliable checkpoint.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,24 +80,60 @@ def group_ultimate_head(cpty_ref: DataFrame, key: str = "202512310000") -> DataF
 
 
 def _loop_depths(looping: DataFrame, step: DataFrame) -> DataFrame:
-    """Walks that never reach a top: follow single links, carrying the visited codes, until one repeats.
+    """Walks that never reach a top run into a loop; their depth is the tail length plus the loop length.
 
-    Only the codes whose chain runs into a loop take part; the rounds needed equal the longest such walk.
+    All three parts use pointer doubling over the looping codes only, so the rounds grow with the logarithm of
+    their number: (1) after enough doublings every pointer sits on a loop, so the pointers' targets are the loop
+    codes; (2) the smallest code seen while doubling along a loop labels the loop, and the loop length is the
+    count of codes with that label; (3) the tail length of the other codes is found like the chain depth, with
+    loop codes as the stopping points.
     """
-    s = step.select(F.col("cd_raf").alias("s_raf"), F.col("nxt").alias("s_nxt"))
-    state = looping.select("cd_raf", F.col("cd_raf").alias("pos"), F.array("cd_raf").alias("seen"),
-                           F.lit(0).alias("depth"), F.lit(False).alias("stop"))
-    while state.where(~F.col("stop")).limit(1).count() > 0:
-        moved = state.join(s, state["pos"] == s["s_raf"], "left")
-        go = ~F.col("stop")
-        state = cut_lineage(moved.select(
-            "cd_raf",
-            F.when(go, F.col("s_nxt")).otherwise(F.col("pos")).alias("pos"),
-            F.when(go, F.concat(F.col("seen"), F.array("s_nxt"))).otherwise(F.col("seen")).alias("seen"),
-            F.when(go, F.col("depth") + 1).otherwise(F.col("depth")).alias("depth"),
-            (F.col("stop") | F.col("s_nxt").isNull() | F.array_contains(F.col("seen"), F.col("s_nxt"))).alias("stop")))
-    return state.select("cd_raf", F.lit(None).cast("string").alias("ultimate_head"),
-                        F.col("depth").cast("int").alias("depth"))
+    n = looping.count()
+    if n == 0:
+        return looping.select("cd_raf", F.lit(None).cast("string").alias("ultimate_head"),
+                              F.lit(None).cast("int").alias("depth"))
+    rounds = max(1, math.ceil(math.log2(n)) + 1)
+    nxt = (step.join(looping, "cd_raf", "left_semi")
+           .select("cd_raf", F.col("nxt").alias("pos")))
+    nxt = cut_lineage(nxt)
+
+    def double(frame: DataFrame, carry: list[str], combine) -> DataFrame:
+        other = frame.select(F.col("cd_raf").alias("o_raf"), F.col("pos").alias("o_pos"),
+                             *[F.col(c).alias(f"o_{c}") for c in carry])
+        j = frame.join(other, frame["pos"] == other["o_raf"])
+        return cut_lineage(j.select("cd_raf", F.col("o_pos").alias("pos"), *combine()))
+
+    # (1) loop codes: the targets of pointers that have moved at least n links.
+    far = nxt
+    for _ in range(rounds):
+        far = double(far, [], lambda: [])
+    on_loop = far.select(F.col("pos").alias("cd_raf")).distinct()
+    on_loop = cut_lineage(on_loop)
+    # (2) loop label (smallest code on the loop) and loop length.
+    lab = (nxt.join(on_loop, "cd_raf", "left_semi")
+           .select("cd_raf", "pos", F.least("cd_raf", "pos").alias("lab")))
+    for _ in range(rounds):
+        lab = double(lab, ["lab"], lambda: [F.least(F.col("lab"), F.col("o_lab")).alias("lab")])
+    length = lab.groupBy("lab").agg(F.count(F.lit(1)).alias("loop_len"))
+    loop_len = (lab.join(length, "lab").select(F.col("cd_raf").alias("l_raf"), "loop_len"))
+    loop_len = cut_lineage(loop_len)
+    # (3) tail: links until the first loop code.
+    is_loop = on_loop.select(F.col("cd_raf").alias("p"), F.lit(True).alias("p_loop"))
+    tail = (nxt.join(is_loop, nxt["cd_raf"] == is_loop["p"], "left")
+            .select("cd_raf", F.when(F.col("p_loop"), F.col("cd_raf")).otherwise(F.col("pos")).alias("pos"),
+                    F.when(F.col("p_loop"), 0).otherwise(1).alias("t")))
+    tail = tail.join(is_loop, tail["pos"] == is_loop["p"], "left").select(
+        "cd_raf", "pos", "t", F.coalesce("p_loop", F.lit(False)).alias("done"))
+    tail = cut_lineage(tail)
+    for _ in range(rounds):
+        if tail.where(~F.col("done")).limit(1).count() == 0:
+            break
+        tail = double(tail, ["t", "done"], lambda: [
+            F.when(F.col("done"), F.col("t")).otherwise(F.col("t") + F.col("o_t")).alias("t"),
+            (F.col("done") | F.col("o_done")).alias("done")])
+    return (tail.join(loop_len, tail["pos"] == loop_len["l_raf"])
+            .select("cd_raf", F.lit(None).cast("string").alias("ultimate_head"),
+                    (F.col("t") + F.col("loop_len")).cast("int").alias("depth")))
 
 
 # Independent statement in plain SQL (default keys), used by the tests as an oracle.

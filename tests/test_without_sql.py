@@ -43,12 +43,15 @@ def test_group_ultimate_head_matches_the_walk(spark, sf_small):
 def test_group_ultimate_head_chains_loops_and_missing_heads(spark):
     # Made-up links: a chain of three, a two-code loop with a tail, a self head, a null head, a missing head.
     rows = [("A", "B"), ("B", "C"), ("C", "C"), ("X", "Y"), ("Y", "X"), ("T", "X"), ("N", None), ("M", "ZZ"),
-            ("L1", "L2"), ("L2", "L3"), ("L3", "L4"), ("L4", "L5"), ("L5", "L6"), ("L6", None)]
+            ("L1", "L2"), ("L2", "L3"), ("L3", "L4"), ("L4", "L5"), ("L5", "L6"), ("L6", None),
+            ("C1", "C2"), ("C2", "C3"), ("C3", "C4"), ("C4", "C5"), ("C5", "C1"),
+            ("U1", "U2"), ("U2", "U3"), ("U3", "C3")]
     df = spark.createDataFrame([(a, b, "k") for a, b in rows], "cd_raf string, cd_raf_tete string, key_partition string")
     out = spark_rows(counterparties.group_ultimate_head(df, "k"))
     _check_heads(spark, out, rows)
     got = {r[0]: (r[1], r[2]) for r in out}
     assert got["A"] == ("C", 2) and got["X"] == (None, 2) and got["T"] == (None, 3) and got["L1"] == ("L6", 5)
+    assert got["C1"] == (None, 5) and got["U1"] == (None, 8)
 
 
 def test_waiver_latest_one_keeps_one_best_row(spark, sf_small, odd_dir):
