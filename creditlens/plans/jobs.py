@@ -184,7 +184,6 @@ def global_watch_job(spark: SparkSession, watchlist: DataFrame, mdc_status: Data
         F.col("cod_tiers_r4").alias("s_id"), "phasys_type_date").dropDuplicates(["s_id"])
     result = (cur.join(since, cur["cod_tiers_r4"] == since["s_id"], "left").drop("s_id")
               .withColumn("mgmt_entity", F.lit(None).cast("string"))
-              .select(*watch.VIEW_COLUMNS, *GLOBAL_WATCH_EXTRA, F.lit(run_key).alias("key_partition"))
-              .distinct())
+              .select(*watch.VIEW_COLUMNS, *GLOBAL_WATCH_EXTRA, F.lit(run_key).alias("key_partition")))
     return load(spark, result, warehouse=warehouse, table=table, key_col="key_partition", job="global_watch",
                 keys=[run_key], staged=True)
