@@ -180,9 +180,8 @@ def global_watch_job(spark: SparkSession, watchlist: DataFrame, mdc_status: Data
                     .select("cod_tiers_r4", "phasys_type", "phasys_type_date").dropDuplicates(["cod_tiers_r4"]))
     if prev is None:
         prev = spark.createDataFrame([], "cod_tiers_r4 bigint, phasys_type string, phasys_type_date date")
-    since = procedures.procedure_since(cur.select("cod_tiers_r4", "cod_raf", "phasys_type"), prev, run_key).select(
-        F.col("cod_tiers_r4").alias("s_id"), "phasys_type_date").dropDuplicates(["s_id"])
-    result = (cur.join(since, cur["cod_tiers_r4"] == since["s_id"], "left").drop("s_id")
+    # The earlier partition holds one row per counterparty, so dating each current row is a single left join.
+    result = (procedures.procedure_since(cur, prev, run_key)
               .withColumn("mgmt_entity", F.lit(None).cast("string"))
               .select(*watch.VIEW_COLUMNS, *GLOBAL_WATCH_EXTRA, F.lit(run_key).alias("key_partition")))
     return load(spark, result, warehouse=warehouse, table=table, key_col="key_partition", job="global_watch",

@@ -170,15 +170,15 @@ def management_entity_v1(risk_event: DataFrame, cpty_ref: DataFrame, ref_param:
 
 
 def procedure_since(current: DataFrame, previous: DataFrame, run_key: str) -> DataFrame:
-    """``current`` (cod_tiers_r4, cod_raf, phasys_type) with ``phasys_type_date``: the previous row's date when
-    its type is unchanged (null-safe), else the run date.  ``previous`` holds cod_tiers_r4, phasys_type and
-    phasys_type_date of the earlier run."""
+    """``current`` (any columns, including cod_tiers_r4 and phasys_type) with ``phasys_type_date``: the previous
+    row's date when its type is unchanged (null-safe), else the run date.  ``previous`` holds cod_tiers_r4,
+    phasys_type and phasys_type_date of the earlier run, at most one row per counterparty."""
     p = previous.select(F.col("cod_tiers_r4").alias("p_id"), F.col("phasys_type").alias("p_type"),
                         F.col("phasys_type_date").alias("p_date"))
     j = current.join(p, current["cod_tiers_r4"] == p["p_id"], "left")
     since = F.when(F.col("phasys_type").eqNullSafe(F.col("p_type")), F.col("p_date")).otherwise(
         key_to_date(F.lit(run_key)))
-    return j.select("cod_tiers_r4", "cod_raf", "phasys_type", since.alias("phasys_type_date"))
+    return j.select(*[current[c] for c in current.columns], since.alias("phasys_type_date"))
 
 
 def first_run_state(types: DataFrame, key: str) -> DataFrame:
@@ -190,7 +190,8 @@ def procedure_since_runs(risk_event: DataFrame, exposure: DataFrame, cpty_ref: D
                          previous_key: str = "202512300000", run_key: str = "202512310000") -> DataFrame:
     """Procedure types of ``run_key`` dated against the types of ``previous_key`` (taken as a first run)."""
     prev = first_run_state(procedure_type(risk_event, exposure, cpty_ref, previous_key), previous_key)
-    return procedure_since(procedure_type(risk_event, exposure, cpty_ref, run_key), prev, run_key)
+    cur = procedure_type(risk_event, exposure, cpty_ref, run_key).select("cod_tiers_r4", "cod_raf", "phasys_type")
+    return procedure_since(cur, prev, run_key)
 
 
 # Independent statement in plain SQL (default keys), used by the tests as an oracle.
