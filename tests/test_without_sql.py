@@ -5,10 +5,13 @@ from __future__ import annotations
 
 import math
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from creditlens import runs
-from creditlens.plans import counterparties, waivers
+from creditlens.functions.calendar import key_to_date
+from creditlens.plans import counterparties, filings, waivers
+from creditlens.sources.tables import read_table
 from oracle import duck_rows, spark_rows
 
 
@@ -137,6 +140,52 @@ def test_trigger_flags_v1_properties(spark, sf_small):
     assert v1.join(latest, "cod_raf", "left_anti").count() == 0
 
 
+def _trigger_flags_v1_by_windows(fin_statement, key):
+    """Brute-force form of the earlier trigger variant: the ranks taken directly with window functions."""
+    base = filings._latest(fin_statement, key)
+    matching = F.filter(
+        "lines",
+        lambda ln: ln["cod_compte"].isin(*filings.TURNOVER_ACCOUNTS) & (ln["flg_etat"] == F.col("flg_etat"))
+        & (ln["dat_arrete"] == F.col("dat_periode")))
+    t = (base.withColumn("line", F.explode_outer(matching))
+         .select("cod_raf", "cod_vision", "num_fiche", "dat_maj", F.col("line.dat_arrete").alias("dat_arrete"),
+                 F.col("line.mnt_compte").alias("mnt_compte"),
+                 F.add_months(key_to_date(F.lit(key)), -18).alias("horizon")))
+    w = Window.partitionBy("cod_raf")
+    latest = w.orderBy(F.col("dat_arrete").desc_nulls_last(), F.col("dat_maj").desc_nulls_last(),
+                       F.coalesce("cod_vision", F.lit("A")).desc())
+    by_amount = w.orderBy(F.col("mnt_compte").desc_nulls_last())
+    t = t.withColumns({"n_all": F.count(F.lit(1)).over(w), "n_amt": F.count("mnt_compte").over(w),
+                       "recent": F.coalesce(F.col("dat_arrete") > F.col("horizon"), F.lit(False))})
+    amount_rule = (F.col("n_amt") > 0) & F.col("recent")
+    t = t.withColumns({
+        "rule1": F.when(~amount_rule, F.rank().over(latest)),
+        "rule2": F.when(amount_rule & (F.col("n_all") != F.col("n_amt")), F.rank().over(by_amount)),
+        "rule3": F.when(amount_rule & (F.col("n_all") == F.col("n_amt")), F.rank().over(latest)),
+    })
+    first = (F.col("rule1") == 1) | (F.col("rule2") == 1) | (F.col("rule3") == 1)
+    t = t.withColumn("has_first", F.max(F.coalesce(first, F.lit(False)).cast("int")).over(w) == 1)
+    kept = t.where(first | ((F.col("rule1") == 2) & ~F.col("has_first")))
+    flag = (F.when(F.col("rule1").isin(1, 2), F.lit("O"))
+            .when((F.col("rule2") == 1) | (F.col("rule3") == 1), F.lit("N")))
+    return (kept.select("cod_raf", "num_fiche", "cod_vision", flag.alias("flg_ca_raf"),
+                        F.col("dat_arrete").alias("dat_last_ca"))
+            .distinct()
+            .withColumns({"dat_trigger_activation": F.when(F.col("flg_ca_raf") == "O", key_to_date(F.lit(key))),
+                          "key_partition": F.lit(key)})
+            .select(*filings.FLAG_COLUMNS))
+
+
+def test_trigger_flags_v1_matches_window_ranks(spark, sf_small, odd_dir):
+    for root in (sf_small, odd_dir):
+        fs = read_table(spark, root, "fin_statement")
+        got = filings.trigger_flags_v1(fs)
+        want = _trigger_flags_v1_by_windows(fs, "202512300000")
+        assert got.count() > 0
+        assert got.exceptAll(want).count() == 0
+        assert want.exceptAll(got).count() == 0
+
+
 def test_load_reconcile_records_ok(spark, sf_small):
     rows = runs.load_reconcile(spark, sf_small).collect()
     assert len(rows) == 1
