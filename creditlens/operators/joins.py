@@ -1,8 +1,9 @@
 """Join helpers.
 
 ``lookup_join`` attaches a parameter table (code lists, scales, labels).  It broadcasts the lookup only after
-checking that it holds at most ``max_rows`` rows; beyond that it falls back to a shuffle join, so a parameter table
-that grows unexpectedly never overloads the executors.
+checking that it holds at most ``max_rows`` rows and at most ``max_bytes`` bytes; beyond either bound it falls back
+to a shuffle join, so a parameter table that grows unexpectedly (more rows or wider ones) never overloads the
+executors.
 """
 
 from __future__ import annotations
@@ -11,19 +12,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_BROADCAST_ROWS = 200_000
+DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def is_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1`` rows)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def is_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+             max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and its rows take at most ``max_bytes`` bytes, measured as
+    their JSON text (larger than the in-memory form, so the bound is conservative).  Reads at most
+    ``max_rows + 1`` rows."""
+    size = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))), F.lit(0))
+    row = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), size.alias("b")).first()
+    return row["n"] <= max_rows and row["b"] <= max_bytes
 
 
-def broadcast_checked(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` if its size is within the bound, else ``df`` unchanged (shuffle join)."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
+def broadcast_checked(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                      max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` if its size is within both bounds, else ``df`` unchanged (shuffle join)."""
+    return F.broadcast(df) if is_small(df, max_rows, max_bytes) else df
 
 
 def lookup_join(df: DataFrame, lookup: DataFrame, on: Column | list | str, how: str = "left",
-                max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
     """Join a bounded parameter table, broadcasting it when its checked size allows."""
-    return df.join(broadcast_checked(lookup, max_rows), on, how)
+    return df.join(broadcast_checked(lookup, max_rows, max_bytes), on, how)

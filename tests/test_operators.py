@@ -11,6 +11,7 @@ from creditlens.functions import calendar as cal
 from creditlens.functions import rules
 from creditlens.operators import aggregates as agg
 from creditlens.operators import snapshots as snap
+from creditlens.operators.joins import broadcast_checked, is_small
 from creditlens.operators.latest import asc, desc, keep_max, latest_by_id, top_one, top_ranked
 
 D = dt.date
@@ -119,3 +120,16 @@ def test_generic_aggregates(spark):
     look = spark.createDataFrame([("a",), ("c",)], "k string").crossJoin(F.broadcast(pm))
     assert sorted((r[0], r[1]) for r in look.select("k", F.element_at("param_map", F.col("k"))).collect()) == [
         ("a", "3"), ("c", None)]
+
+
+def test_broadcast_guard_bounds_rows_and_bytes(spark):
+    small = spark.createDataFrame([(i, "x" * 10) for i in range(50)], "k int, v string")
+    assert is_small(small, max_rows=50, max_bytes=10_000)
+    # One row too many, or rows wider than the byte bound, keep the shuffle join.
+    assert not is_small(small, max_rows=49, max_bytes=10_000)
+    assert not is_small(small, max_rows=50, max_bytes=500)
+    assert broadcast_checked(small, max_rows=49) is small
+    assert broadcast_checked(small, max_rows=50, max_bytes=500) is small
+    assert broadcast_checked(small, max_rows=50) is not small
+    empty = spark.createDataFrame([], "k int, v string")
+    assert is_small(empty, max_rows=1, max_bytes=1)
