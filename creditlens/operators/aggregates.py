@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.operators.joins import broadcast_checked
+from creditlens.operators.joins import broadcast_checked, lookup_join
 
 
 def row_count(df: DataFrame) -> int:
@@ -88,17 +88,13 @@ def matched(col: str | Column) -> Column:
     return (F.col(col) if isinstance(col, str) else col).isNotNull()
 
 
-def param_map(params: DataFrame, key: str, value: str, max_rows: int = 200_000) -> DataFrame:
-    """A bounded two-column parameter table as a one-row frame holding one map column ``param_map``.
-
-    Join it with ``crossJoin(broadcast(...))`` and look values up with ``element_at``; the table is checked to
-    hold at most ``max_rows`` rows first, since the map travels with every task.  A key listed twice keeps its
-    largest value.
-    """
-    if params.limit(max_rows + 1).count() > max_rows:
-        raise ValueError("parameter table too large for a map; join it instead")
-    pairs = params.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("k")).agg(F.max(value).alias("v"))
-    return pairs.agg(F.map_from_entries(F.collect_list(F.struct("k", "v"))).alias("param_map"))
+def param_lookup(df: DataFrame, params: DataFrame, on_col: str, key: str, value: str, out: str,
+                 max_rows: int = 200_000) -> DataFrame:
+    """``df`` with column ``out``: the value a two-column parameter table gives to the row's ``on_col`` (null when
+    the key is absent).  A key listed twice keeps its largest value; the deduplicated table is joined with the
+    size-checked broadcast of ``lookup_join``, or a shuffle join when it is too large."""
+    pairs = params.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("__pk")).agg(F.max(value).alias(out))
+    return lookup_join(df, pairs, df[on_col] == pairs["__pk"], "left", max_rows).drop("__pk")
 
 
 def enrich(base: DataFrame, lookups: Sequence[tuple[DataFrame, Sequence[str]]], small_rows: int = 200_000

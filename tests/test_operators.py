@@ -116,10 +116,10 @@ def test_generic_aggregates(spark):
     r = agg.replace_columns(df, {"lvl": F.col("lvl") * 2})
     assert r.columns == df.columns
     params = spark.createDataFrame([("a", "1"), ("b", "2"), ("a", "3")], "k string, v string")
-    pm = agg.param_map(params, "k", "v")
-    look = spark.createDataFrame([("a",), ("c",)], "k string").crossJoin(F.broadcast(pm))
-    assert sorted((r[0], r[1]) for r in look.select("k", F.element_at("param_map", F.col("k"))).collect()) == [
-        ("a", "3"), ("c", None)]
+    rows = spark.createDataFrame([("a",), ("c",), (None,), ("a",)], "code string")
+    look = agg.param_lookup(rows, params, "code", "k", "v", "val")
+    assert look.columns == ["code", "val"]
+    assert sorted(look.collect(), key=lambda r: (r[0] is None, r[0] or "")) == [("a", "3"), ("a", "3"), ("c", None), (None, None)]
 
 
 def test_broadcast_guard_bounds_rows_and_bytes(spark):
