@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from creditlens.operators import aggregates as agg
 from creditlens.operators import snapshots as snap
 from creditlens.operators.joins import broadcast_checked, is_small
 from creditlens.operators.latest import asc, desc, keep_max, latest_by_id, top_one, top_ranked
+from creditlens.sources import tables as source_tables
 
 D = dt.date
 
@@ -133,3 +136,15 @@ def test_broadcast_guard_bounds_rows_and_bytes(spark):
     assert broadcast_checked(small, max_rows=50) is not small
     empty = spark.createDataFrame([], "k int, v string")
     assert is_small(empty, max_rows=1, max_bytes=1)
+
+
+def test_snapshot_read_pushes_the_key_filter_and_prunes_columns(spark, sf_small):
+    df = source_tables.snapshot(source_tables.read_table(spark, sf_small, "fin_statement"), "202512300000").select(
+        "cod_raf", "num_fiche")
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    plan = buf.getvalue()
+    assert "EqualTo(key_partition,202512300000)" in plan
+    read_schema = plan.split("ReadSchema: ", 1)[1].split("\n", 1)[0]
+    assert read_schema == "struct<cod_raf:string,num_fiche:bigint,key_partition:string>"
