@@ -8,8 +8,8 @@ confirmed on their full sets.
 
 No step lists all pairs of a large group.  Equal sets are one class from the start.  In each bucket of candidates every
 class is compared with one central class first, which joins the bulk of a group by a number of comparisons in
-proportion to its size.  What is left are classes on a group's fringe.  Most of them own so many shingles that no other
-class has that they can't reach the similarity with any; the few others are compared with the rest of their buckets.
+proportion to its size.  What is left are classes on a group's fringe; they meet only those that share one of their
+rarest shingles, which a similar set must do.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.llm import words as w
@@ -140,9 +140,26 @@ def _links(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int)
             .select("a", "b"))
 
 
-def _enough_shared(n: Column, least_other: Column, shared: Column, percent: int) -> Column:
-    """Whether a set of ``n`` shingles, of which others hold ``shared``, can be similar to one of ``least_other`` or more."""
-    return (100 + percent) * shared >= percent * (n + F.greatest(least_other, F.ceil(n * percent / 100)))
+def _pairs_by_rare_shingles(classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a fringe class and one of another component that may be similar enough.
+
+    To be similar to a set of m shingles, a set of n must share at least percent * (n + m) / (100 + percent) of them.  So
+    among its rarest shingles, one more than it may miss, there is one that the other set has as well.  Shingles that no
+    other class holds come first and lead to no pair, and those of a group's bulk come last and are hardly ever reached.
+    """
+    shingles = classes.select("node", "n", "component", "fringe", F.explode("shingles").alias("shingle"))
+    holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = cut_lineage(shingles.join(holders, "shingle"))
+    order = Window.partitionBy("node").orderBy("holders", "shingle")
+    own = F.col("n") - F.count("*").over(Window.partitionBy("node"))  # shingles that no other class holds
+    rare = (shared.where("fringe = 1").withColumn("rank", own + F.row_number().over(order))
+            .where(F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
+            .select("shingle", "rank", F.col("node").alias("x"), F.col("n").alias("nx"), F.col("component").alias("cx")))
+    others = shared.select("shingle", F.col("node").alias("y"), F.col("n").alias("ny"), F.col("component").alias("cy"))
+    needed = F.ceil((F.col("nx") + F.col("ny")) * percent / (100 + percent))
+    return (rare.join(others, "shingle").where((F.col("cx") != F.col("cy")) & (F.col("rank") <= F.col("nx") - needed + 1)
+                                               & (F.col("ny") >= needed))
+            .select(F.col("x").alias("a"), F.col("y").alias("b"), F.col("nx").alias("na"), F.col("ny").alias("nb")).distinct())
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
@@ -178,28 +195,15 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, shingle_words
                        .select("node", "text").mapInArrow(_sets(shingle_words), "node bigint, shingles array<bigint>"))
     links = cut_lineage(_links(pairs, classes, sets, percent))
 
-    # Buckets that still mix groups hold pairs that were not compared yet.
+    # Buckets that still mix groups hold pairs that were not compared yet, each with a class outside its largest group.
     groups = components(links)
     members = members.where("size > 2").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_members = cut_lineage(members.join(mixed.select("bucket"), "bucket"))
-    for _ in range(2):  # the second round no longer counts shingles shared only with sets that went in the first
-        nodes = open_members.groupBy("node").agg(F.max("n").alias("n"), F.min("least").alias("least"))
-        shingles = sets.join(nodes, "node").select("node", "n", "least", F.explode("shingles").alias("shingle"))
-        common = shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-        able = (shingles.join(common, "shingle").groupBy("node", "n", "least").agg(F.count("*").alias("shared"))
-                .where(_enough_shared(F.col("n"), F.col("least"), F.col("shared"), percent)))
-        open_members = cut_lineage(open_members.join(able.select("node"), "node", "left_semi"))
-    # In each bucket, classes outside its largest group meet all classes of other groups.
-    sizes = open_members.groupBy("bucket", "component").agg(F.count("*").alias("same"))
-    main = sizes.groupBy("bucket").agg(F.max(F.struct("same", "component")).alias("m")).select("bucket", F.col("m.component").alias("main"))
-    fringe = (open_members.join(main, "bucket").where("component <> main")
-              .select("bucket", F.col("node").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca")))
-    others = open_members.select("bucket", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
-    rest = (fringe.join(others, "bucket").where((F.col("ca") != F.col("cb")) & (100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
-                    F.when(F.col("a") < F.col("b"), F.col("na")).otherwise(F.col("nb")).alias("na"),
-                    F.when(F.col("a") < F.col("b"), F.col("nb")).otherwise(F.col("na")).alias("nb")).distinct())
+    sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("same"))
+    mixed = (sizes.groupBy("bucket").agg(F.max(F.struct("same", "component")).alias("main"), F.count("*").alias("groups"))
+             .where("groups > 1").select("bucket", F.col("main.component").alias("main")))
+    uncompared = cut_lineage(members.join(mixed, "bucket").groupBy("node", "n", "component")
+                             .agg(F.max((F.col("component") != F.col("main")).cast("int")).alias("fringe")))
+    rest = _pairs_by_rare_shingles(cut_lineage(uncompared.join(sets, "node")), percent)
     groups = components(links.unionByName(_links(rest, classes, sets, percent)))
 
     first = copies.withColumnRenamed("digest", "same_set")
