@@ -63,19 +63,27 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def split(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Words:
-    """Words of ``texts`` with A-Z lower-cased.  Null texts must have been replaced before."""
+def split(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE, lower: bool = True,
+          ends: tuple[np.ndarray, np.ndarray] | None = None) -> Words:
+    """Words of ``texts``, by default with A-Z lower-cased.  Null texts must have been replaced before.
+
+    With ``ends``, a word also ends between a byte of the first set and one of the second.
+    """
     at = offsets(texts)
     size = int(at[-1] - at[0])
     data = np.zeros(size + 8, np.uint8)  # eight zero bytes more, so that a word's end can be read as a whole block
     if size:
-        np.take(_LOWER, np.frombuffer(texts.buffers()[2], np.uint8)[at[0]:at[-1]], out=data[:size])
+        data[:size] = np.frombuffer(texts.buffers()[2], np.uint8)[at[0]:at[-1]]
+        if lower:
+            data[:size] = _LOWER[data[:size]]
     at = at - at[0]
     inside = word_bytes[data[:size]]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
     edges = at[(at > 0) & (at < size)]  # words end where their text ends
+    if ends:
+        edges = np.concatenate([edges, np.flatnonzero(ends[0][data[:size - 1]] & ends[1][data[1:size]]) + 1])
     opens[edges] = inside[edges]
     closes[edges - 1] = inside[edges - 1]
     begin, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
