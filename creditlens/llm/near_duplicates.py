@@ -143,23 +143,22 @@ def _links(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int)
 def _pairs_by_rare_shingles(classes: DataFrame, percent: int) -> DataFrame:
     """Pairs of a fringe class and one of another component that may be similar enough.
 
-    To be similar to a set of m shingles, a set of n must share at least percent * (n + m) / (100 + percent) of them.  So
-    among its rarest shingles, one more than it may miss, there is one that the other set has as well.  Shingles that no
-    other class holds come first and lead to no pair, and those of a group's bulk come last and are hardly ever reached.
+    To be similar, sets of n and m shingles must share at least percent * (n + m) / (100 + percent) of them.  So if each
+    set gives its rarest shingles, one more than it may miss, the two have one of these in common.  Shingles that no other
+    class holds come first and lead to no pair, and those of a group's bulk come last and are hardly ever reached.
     """
     shingles = classes.select("node", "n", "component", "fringe", F.explode("shingles").alias("shingle"))
     holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = cut_lineage(shingles.join(holders, "shingle"))
     order = Window.partitionBy("node").orderBy("holders", "shingle")
     own = F.col("n") - F.count("*").over(Window.partitionBy("node"))  # shingles that no other class holds
-    rare = (shared.where("fringe = 1").withColumn("rank", own + F.row_number().over(order))
-            .where(F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
-            .select("shingle", "rank", F.col("node").alias("x"), F.col("n").alias("nx"), F.col("component").alias("cx")))
-    others = shared.select("shingle", F.col("node").alias("y"), F.col("n").alias("ny"), F.col("component").alias("cy"))
-    needed = F.ceil((F.col("nx") + F.col("ny")) * percent / (100 + percent))
-    return (rare.join(others, "shingle").where((F.col("cx") != F.col("cy")) & (F.col("rank") <= F.col("nx") - needed + 1)
-                                               & (F.col("ny") >= needed))
-            .select(F.col("x").alias("a"), F.col("y").alias("b"), F.col("nx").alias("na"), F.col("ny").alias("nb")).distinct())
+    rare = cut_lineage(shingles.join(holders, "shingle").withColumn("rank", own + F.row_number().over(order))
+                       .where(F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1))
+    side = lambda x: [F.col(c).alias(f"{c}_{x}") for c in ("node", "n", "component", "rank")]
+    needed = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent))
+    return (rare.where("fringe = 1").select("shingle", *side("a")).join(rare.select("shingle", *side("b")), "shingle")
+            .where((F.col("component_a") != F.col("component_b")) & (F.col("rank_a") <= F.col("n_a") - needed + 1)
+                   & (F.col("rank_b") <= F.col("n_b") - needed + 1))
+            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), F.col("n_a").alias("na"), F.col("n_b").alias("nb")).distinct())
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
