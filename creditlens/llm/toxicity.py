@@ -113,7 +113,7 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return beta
 
 
-def fit_field(sequences: np.ndarray, tags: np.ndarray, rounds: int = 60, rate: float = 0.5) -> ToxicityModel:
+def fit_field(sequences: np.ndarray, tags: np.ndarray, rounds: int = 120, rate: float = 2.0) -> ToxicityModel:
     """Fit the field to sequences of hashed words in columns (0: none) and their tags (0 or 1)."""
     size = 1 << FEATURE_BITS
     around = np.zeros((3, *sequences.shape), np.int32)
@@ -137,21 +137,26 @@ def fit_field(sequences: np.ndarray, tags: np.ndarray, rounds: int = 60, rate: f
             gradient = np.bincount(around[i].ravel(), error.ravel(), size) - 0.02 * weights[i]
             seen[i] += gradient**2
             weights[i] += rate * gradient / np.sqrt(seen[i])
-        base += rate * error.sum() / there.sum()
+        base += rate * error.sum() / max(there.sum(), 1)
         pairs += rate * (counted - expected - 0.02 * pairs) / max(there.sum(), 1) * 10
     weights[:, 0] = 0
     return ToxicityModel(weights.astype(np.float32), base, np.exp(pairs), (0.0, 1.0, 0.0))
 
 
-def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct hashed words of each text."""
+def _places_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct hashed words of each text with their neighbours."""
     for batch in batches:
         for start, part in w.slices(pc.fill_null(batch.column("text"), "")):
             words = w.split(part, w.ALPHANUMERIC)
-            own = _features(words)
+            own = _features(words).astype(np.int64)
+            around = np.zeros(len(own), np.int64)  # the word before and after, in the low bits
+            around[1:] += own[:-1] * 31
+            around[:-1] += own[1:]
+            places = own << 32 | around & 0xFFFFFFFF
             yield pa.RecordBatch.from_arrays(
-                [batch.column("label").slice(start, len(part)),
-                 pa.array([np.unique(own[a:b]) for a, b in zip(words.first[:-1], words.first[1:])], pa.list_(pa.int32()))], ["label", "words"])
+                [batch.column("doc_id").slice(start, len(part)), batch.column("label").slice(start, len(part)),
+                 pa.array([np.unique(places[a:b]) for a, b in zip(words.first[:-1], words.first[1:])], pa.list_(pa.int64()))],
+                ["doc_id", "label", "places"])
 
 
 def _sequences(toxic_words: np.ndarray):
@@ -194,16 +199,19 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 12_000
     """
     rows = labelled_sample(documents, labels, max_rows)
     to_calibrate = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(5)) == 0  # their words are new to the field
-    sample, others = (rows.where(c).select("label", "text") for c in (~to_calibrate, to_calibrate))
+    sample, others = rows.where(~to_calibrate), rows.where(to_calibrate).select("label", "text")
     totals = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}  # two rows
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     share = (toxic + 1) / (toxic + clean + 2)
+    # Copies share their words' neighbours.  A word with the same neighbours in several documents counts for one of them.
+    places = (sample.mapInArrow(_places_of, "doc_id bigint, label int, places array<bigint>")
+              .select("doc_id", "label", F.explode("places").alias("place")).groupBy("place").agg(F.min(F.struct("doc_id", "label")).alias("first")))
     # Words found in toxic documents so often that it can't be chance: 4.8 standard deviations over their share.
-    counts = (sample.mapInArrow(_words_of, "label int, words array<int>").select("label", F.explode("words").alias("word"))
-              .groupBy("word").agg(F.count("*").alias("n"), F.sum("label").alias("toxic")))
+    counts = (places.select(F.shiftright("place", 32).cast("int").alias("word"), "first").distinct()
+              .groupBy("word").agg(F.count("*").alias("n"), F.sum("first.label").alias("toxic")))
     telling = (counts.where((F.col("n") >= 3) & (F.col("toxic") > 0.5 * F.col("n")))
                .where(F.col("toxic") - share * F.col("n") > 4.8 * F.sqrt(share * (1 - share) * F.col("n"))).select("word").toArrow())
-    cut = sample.mapInArrow(_sequences(telling.column("word").to_numpy()), "words array<int>, tags array<int>").limit(max_sequences).toArrow()
+    cut = sample.select("label", "text").mapInArrow(_sequences(telling.column("word").to_numpy()), "words array<int>, tags array<int>").limit(max_sequences).toArrow()
     sequences, tags = np.zeros((SEQUENCE, len(cut)), np.int32), np.zeros((SEQUENCE, len(cut)), np.int32)
     for i, (words, own) in enumerate(zip(cut.column("words").to_pylist(), cut.column("tags").to_pylist())):
         sequences[:len(words), i], tags[:len(own), i] = words, own
