@@ -136,7 +136,7 @@ def _links(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int)
               .mapInArrow(_likely(percent / 100), "a bigint, b bigint, na bigint, nb bigint"))
     full = lambda x: sets.select(F.col("node").alias(x), F.col("shingles").alias(f"s{x}"))
     common = F.size(F.array_intersect("sa", "sb"))
-    return (likely.join(full("a"), "a").join(full("b"), "b").where(100 * common >= percent * (F.col("na") + F.col("nb") - common))
+    return (likely.join(full("a"), "a").join(full("b"), "b").where(100 * common >= percent * (F.size("sa") + F.size("sb") - common))
             .select("a", "b"))
 
 
