@@ -24,13 +24,17 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Documents that the quality model accepts; it learns from all labels."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     model = quality.fit_quality(docs, labels)
-    return quality.score_quality(docs, model).where(F.col("score") >= LEAST_QUALITY).select(docs.columns)
+    scored = quality.score_quality(docs.select("text", F.struct("*").alias("document")), model)
+    return scored.where(F.col("score") >= LEAST_QUALITY).select("document.*")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that at least three of them share; ``n_chars`` follows the text."""
-    kept = repeated_lines.drop_repeated_lines(docs).select(docs.columns)
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else kept
+    others = {c: f"document_{c}" for c in docs.columns if c not in ("doc_id", "text")}
+    kept = repeated_lines.drop_repeated_lines(docs.withColumnsRenamed(others))
+    if "n_chars" in others:
+        kept = kept.withColumn(others["n_chars"], F.length("text").cast(docs.schema["n_chars"].dataType))
+    return kept.select([F.col(others.get(c, c)).alias(c) for c in docs.columns])
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
