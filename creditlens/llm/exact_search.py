@@ -18,6 +18,8 @@ from creditlens.operators.lineage import cut_lineage
 
 # Bytes of a block's vectors, and queries whose scores are held at once.
 BLOCK_BYTES, QUERIES_AT_ONCE = 4 << 20, 64
+# Bytes of the queries that one task compares with its candidates.
+TASK_BYTES = 64 << 20
 
 _BLOCK = "ids binary, vectors binary, width int"
 
@@ -90,7 +92,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     """
     vectors = vectors.dropDuplicates(["vec_id", "vector"])
     candidates = cut_lineage(vectors.mapInArrow(_blocks, _BLOCK))
-    queries = cut_lineage(vectors.where(is_query).mapInArrow(_blocks, _BLOCK)
+    # Each part of the queries meets each part of the candidates in a task of its own, so few queries go to few parts.
+    queries = cut_lineage(vectors.where(is_query))
+    numbers = queries.agg(F.coalesce(F.sum(F.size("vector")), F.lit(0))).first()[0]
+    queries = cut_lineage(queries.coalesce(numbers * 8 // TASK_BYTES + 1).mapInArrow(_blocks, _BLOCK)
                           .toDF("query_ids", "query_vectors", "query_width"))
     found = candidates.crossJoin(queries).mapInArrow(_search(k), "query_id bigint, vec_id bigint, score bigint")
     best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
