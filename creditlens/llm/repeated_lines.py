@@ -14,6 +14,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditlens.operators.lineage import cut_lineage
+
 _SPACE = b" \t\n\v\f\r"
 
 
@@ -70,8 +72,9 @@ def drop_repeated_lines(documents: DataFrame, min_length: int = 20, min_document
     keys = (documents.select("doc_id", "text").mapInArrow(_keys_of(min_length), f"doc_id {id_type}, keys array<binary>")
             .select("doc_id", F.explode("keys").alias("key")))
     # Null ids count too, so pairs are made distinct first and then counted as rows.
-    repeated = (keys.groupBy("key", "doc_id").agg(F.lit(1).alias("one")).groupBy("key")
-                .agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper")).where(F.col("n") >= min_documents))
+    # They are written before the join, so that Spark can split the join of a line that very many documents hold.
+    repeated = cut_lineage(keys.groupBy("key", "doc_id").agg(F.lit(1).alias("one")).groupBy("key")
+                           .agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper")).where(F.col("n") >= min_documents))
     goes = (keys.join(repeated, "key").where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
             .groupBy(F.col("doc_id").alias("line_doc_id")).agg(F.collect_set("key").alias("repeated_keys")))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
