@@ -3,8 +3,8 @@
 A document is the set of its word shingles.  Each register of its sketch keeps the smallest of one hash function's
 values over the set, on an exponentially spaced scale cut off at both ends.  Registers of similar sets agree often, so
 documents that agree on a whole band of registers are candidates.  The registers of both documents then give the
-likelihood of every similarity; pairs for which the wanted one is out of the question go, and the others are
-confirmed on their full sets.
+likelihood of every similarity; pairs for which the wanted one is out of the question go, and so do pairs whose sets
+surely differ too much by their parity bits.  The others are confirmed on their full sets.
 
 No step lists all pairs of a large group.  Equal sets are one class from the start.  In each bucket of candidates every
 class is compared with one central class first, which joins the bulk of a group by a number of comparisons in
@@ -34,6 +34,9 @@ REGISTERS = BANDS * ROWS
 BASE, RATE, TOP = 1.001, 20.0, (1 << 16) - 1
 # Pairs go when the wanted similarity is e^20 times less likely than the best estimate.
 DOUBT = 20.0
+# Bits that each tell whether an odd number of a set's shingles falls on them.  Two sets differ in at least as many
+# shingles as in bits, which rules out pairs for certain.
+PARITY_BITS = 1024
 
 _RANDOM = np.random.default_rng(1)
 _FACTORS = _RANDOM.integers(0, 1 << 63, REGISTERS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -69,6 +72,14 @@ def _registers(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def _parities(sets: list[np.ndarray]) -> np.ndarray:
+    """Parity bits of each set, packed into rows of bytes."""
+    out = np.zeros((len(sets), PARITY_BITS), np.uint8)
+    for row, s in zip(out, sets):
+        row[:] = np.bincount((s % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(out, axis=1)
+
+
 def _sketch(size: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,9 +92,9 @@ def _sketch(size: int):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(start, len(part)), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                     pa.array([r.tobytes() for r in registers], pa.binary()),
+                     pa.array([r.tobytes() + p.tobytes() for r, p in zip(registers, _parities(sets))], pa.binary()),
                      pa.array(list(bands.view(np.int64)), pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "digest", "registers", "bands"])
+                    ["doc_id", "n_shingles", "digest", "sketch", "bands"])
 
     return sketch
 
@@ -115,22 +126,25 @@ def _likely(similarity: float):
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grid = np.linspace(0, 1, 101)
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS) for c in ("ra", "rb"))
+            sketches = [np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(len(batch), -1) for c in ("ra", "rb")]
+            x, y = (np.ascontiguousarray(s[:, :2 * REGISTERS]).view(np.uint16) for s in sketches)
             n, m = (batch.column(c).to_numpy().astype(float)[:, None] for c in ("na", "nb"))
             more, less = (x > y).sum(1)[:, None], (x < y).sum(1)[:, None]
             possible = np.minimum(grid, np.minimum(n, m) / np.maximum(n, m))
             best = log_likelihood(more, less, n, m, possible).max(1)
             wanted = log_likelihood(more, less, n, m, np.minimum(n, m) / np.maximum(n, m) * 0 + similarity)[:, 0]
             at_least = np.where(possible >= similarity, log_likelihood(more, less, n, m, possible), -np.inf).max(1)
-            good = pa.array(best - np.maximum(wanted, at_least) <= DOUBT)
-            yield batch.select(["a", "b", "na", "nb"]).filter(good)
+            differing = np.bitwise_count(sketches[0][:, 2 * REGISTERS:] ^ sketches[1][:, 2 * REGISTERS:]).sum(1, dtype=np.int64)
+            good = best - np.maximum(wanted, at_least) <= DOUBT
+            good &= differing * (1 + similarity) <= (n + m)[:, 0] * (1 - similarity) + 1e-6
+            yield batch.select(["a", "b", "na", "nb"]).filter(pa.array(good))
 
     return likely
 
 
 def _links(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``, ``na``, ``nb``) whose full sets are similar enough."""
-    side = lambda x: classes.select(F.col("node").alias(x), F.col("registers").alias(f"r{x}"))
+    side = lambda x: classes.select(F.col("node").alias(x), F.col("sketch").alias(f"r{x}"))
     likely = (pairs.where(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")).join(side("a"), "a").join(side("b"), "b")
               .select("a", "b", "na", "nb", "ra", "rb")
               .mapInArrow(_likely(percent / 100), "a bigint, b bigint, na bigint, nb bigint"))
@@ -172,34 +186,42 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, shingle_words
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = cut_lineage(documents.mapInArrow(
-        _sketch(shingle_words), "doc_id bigint, n_shingles bigint, digest binary, registers binary, bands array<bigint>"))
+        _sketch(shingle_words), "doc_id bigint, n_shingles bigint, digest binary, sketch binary, bands array<bigint>"))
     usable = sketches.where("n_shingles > 0 and doc_id is not null")
     copies = usable.groupBy("digest").agg(F.min("doc_id").alias("node"))
     # One row per class of equal sets, with the sketch of its first document.
     classes = cut_lineage(usable.join(copies, (usable["doc_id"] == copies["node"]) & (usable["digest"] == copies["digest"]), "left_semi")
-                          .select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "registers", "bands")
-                          .dropDuplicates(["node", "registers"]))
+                          .select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "sketch", "bands")
+                          .dropDuplicates(["node", "sketch"]))
 
     members = classes.select("node", "n", F.explode("bands").alias("bucket"))
-    crowded = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("n").alias("least")).where("size > 1")
+    # Facts on buckets are written before each join, so that Spark can split the join of a bucket with very many members.
+    crowded = cut_lineage(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
     members = cut_lineage(members.join(crowded, "bucket"))
     # The centre of a group lies in its largest buckets.
     weights = members.groupBy("node").agg(F.sum("size").alias("weight"))
-    centres = (members.join(weights, "node").groupBy("bucket")
-               .agg(F.max(F.struct("weight", (-F.col("node")).alias("node"), "n")).alias("c"))
-               .select("bucket", (-F.col("c.node")).alias("b"), F.col("c.n").alias("nb")))
-    pairs = (members.join(centres, "bucket").where("node <> b")
-             .select(F.col("node").alias("a"), "b", F.col("n").alias("na"), "nb").distinct())
+    centres = cut_lineage(members.join(weights, "node").groupBy("bucket")
+                          .agg(F.max(F.struct("weight", (-F.col("node")).alias("node"), "n")).alias("c"))
+                                     .select("bucket", (-F.col("c.node")).alias("b"), F.col("c.n").alias("nb"), "c.weight"))
+    pairs = cut_lineage(members.join(centres, "bucket").where("node <> b")
+                        .groupBy(F.col("node").alias("a"), "b", F.col("n").alias("na"), "nb").agg(F.max("weight").alias("weight")))
     sets = cut_lineage(documents.withColumnRenamed("doc_id", "node").join(weights.select("node"), "node", "left_semi")
                        .select("node", "text").mapInArrow(_sets(shingle_words), "node bigint, shingles array<bigint>"))
-    links = cut_lineage(_links(pairs, classes, sets, percent))
+    # A class first meets the greatest centre of its buckets, and then those of other groups than its own.
+    nearest = pairs.groupBy("a", "na").agg(F.max(F.struct("weight", "b", "nb")).alias("p")).select("a", "p.b", "na", "p.nb")
+    links = cut_lineage(_links(nearest, classes, sets, percent))
+    groups = components(links)
+    group_of = lambda x: groups.select(F.col("node").alias(x), F.col("component").alias(f"c{x}"))
+    others = (pairs.join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")
+              .where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b", "na", "nb"))
+    links = cut_lineage(links.unionByName(_links(others, classes, sets, percent)))
 
     # Buckets that still mix groups hold pairs that were not compared yet, each with a class outside its largest group.
     groups = components(links)
     members = members.where("size > 2").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("same"))
-    mixed = (sizes.groupBy("bucket").agg(F.max(F.struct("same", "component")).alias("main"), F.count("*").alias("groups"))
-             .where("groups > 1").select("bucket", F.col("main.component").alias("main")))
+    mixed = cut_lineage(sizes.groupBy("bucket").agg(F.max(F.struct("same", "component")).alias("main"), F.count("*").alias("groups"))
+                        .where("groups > 1").select("bucket", F.col("main.component").alias("main")))
     uncompared = cut_lineage(members.join(mixed, "bucket").groupBy("node", "n", "component")
                              .agg(F.max((F.col("component") != F.col("main")).cast("int")).alias("fringe")))
     rest = _pairs_by_rare_shingles(cut_lineage(uncompared.join(sets, "node")), percent)
