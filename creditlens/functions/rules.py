@@ -43,6 +43,12 @@ def yn(cond: Column) -> Column:
     return F.when(cond, F.lit("Y")).otherwise(F.lit("N"))
 
 
+def plain_number(c: Column | str) -> Column:
+    """The number that a text of digits, with an optional sign, point and exponent, stands for; null for any other text."""
+    s = _c(c).cast("string")
+    return F.when(s.rlike(r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), s.try_cast("double"))
+
+
 def yn_flag(c: Column | str) -> Column:
     """Normalise a flag written as text in many forms to 'Y' / 'N' / null.
 
@@ -50,7 +56,7 @@ def yn_flag(c: Column | str) -> Column:
     to 0 or lower-cases to 'false'; null otherwise.  White space is not trimmed.
     """
     s = _c(c).cast("string")
-    num = s.try_cast("double")
+    num = plain_number(s)
     low = F.lower(s)
     return (F.when((num == 1) | (low == "true"), F.lit("Y"))
             .when((num == 0) | (low == "false"), F.lit("N")))

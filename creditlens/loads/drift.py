@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from creditlens.loads.audit import AuditEvent, AuditTrail, reconcile_event
 from creditlens.loads.tables import (add_missing_columns, align_to_schema, ensure_table, loaded_counts,
-                                     overwrite_partitions)
+                                     overwrite_by_key)
 
 RECONCILE_SCHEMA = "key_partition string, computed_rows bigint, loaded_rows bigint, event string"
 
@@ -44,8 +44,7 @@ def load_with_schema_drift(spark: SparkSession, source: DataFrame, table: str, k
     dropped = [f.name for f in target.fields if f.name not in source.columns]
     audit.append(AuditEvent("Columns_Deleted" if dropped else "comparing_schema_No_Column_Deleted", table, tag))
     aligned = align_to_schema(source, target)
-    written = overwrite_partitions(aligned, table)
+    written, expected = overwrite_by_key(aligned, table, keys)
     audit.append(AuditEvent("insert_new_partition", table, tag, lines=written))
-    expected = {r[0]: r[1] for r in aligned.groupBy(key_col).count().collect()}
     reconcile_load(spark, table, key_col, expected, audit)
     return spark.table(table).where(F.col(key_col).isin(keys))

@@ -56,11 +56,20 @@ def latest_key_below(df: DataFrame, key_col: str, key: str) -> str | None:
     return df.where(F.col(key_col) < key).agg(F.max(key_col)).first()[0]
 
 
-def overwrite_partitions(df: DataFrame, table: str) -> int:
-    """Replace the partitions of ``table`` present in ``df``; every other partition stays untouched.
+def _empty_partition(spark: SparkSession, table: str, key: str) -> None:
+    """Replace the rows stored under ``key`` by none (a static overwrite also removes what an empty result leaves)."""
+    *fields, key_field = spark.table(table).schema.fields
+    if has_partition(spark.table(table), key_field.name, key):
+        nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{key_field.name}` = '{key}') SELECT {nulls} WHERE false")
 
-    Columns are matched by name and put in the table's order (the insert is positional).  Returns the number of
-    rows written, observed during the write.
+
+def overwrite_by_key(df: DataFrame, table: str, keys: Sequence[str] = ()) -> tuple[int, dict[str, int]]:
+    """Replace the partitions of ``table`` present in ``df`` and those of ``keys``; every other one stays untouched.
+
+    A key without rows in ``df`` ends up without rows in the table.  Columns are matched by name and put in the
+    table's order (the insert is positional; the partition column comes last).  Returns the number of rows written
+    in all and under each of ``keys``, observed during the write.
     """
     spark = df.sparkSession
     cols = spark.table(table).columns
@@ -69,15 +78,26 @@ def overwrite_partitions(df: DataFrame, table: str) -> int:
     spark.conf.set(conf, "dynamic")
     obs = Observation("loaded")
     try:
-        df.select(*cols).observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(table, overwrite=True)
+        counts = [F.count_if(F.col(cols[-1]) == k).alias(f"key_{i}") for i, k in enumerate(keys)]
+        (df.select(*cols).observe(obs, F.count(F.lit(1)).alias("rows"), *counts)
+         .write.insertInto(table, overwrite=True))
+        spark.conf.set(conf, "static")
+        by_key = {k: int(obs.get[f"key_{i}"]) for i, k in enumerate(keys)}
+        for k in (k for k, n in by_key.items() if not n):
+            _empty_partition(spark, table, k)
     finally:
         spark.conf.set(conf, before)
-    return int(obs.get["rows"])
+    return int(obs.get["rows"]), by_key
+
+
+def overwrite_partitions(df: DataFrame, table: str, keys: Sequence[str] = ()) -> int:
+    """``overwrite_by_key`` that returns the number of all rows written."""
+    return overwrite_by_key(df, table, keys)[0]
 
 
 def overwrite_partition(df: DataFrame, table: str, key_col: str, key: str) -> int:
     """Replace exactly the partition ``key`` of ``table`` with ``df`` (its key column is set to ``key``)."""
-    return overwrite_partitions(df.withColumn(key_col, F.lit(key)), table)
+    return overwrite_partitions(df.withColumn(key_col, F.lit(key)), table, [key])
 
 
 def _delete(spark: SparkSession, path: str) -> None:
@@ -94,7 +114,7 @@ def write_counted(df: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
-def staged_overwrite(df: DataFrame, table: str, staging_root: str) -> int:
+def staged_overwrite(df: DataFrame, table: str, staging_root: str, keys: Sequence[str] = ()) -> int:
     """Materialise ``df`` in a fresh staging folder, load the target's partitions from it, drop the stage.
 
     Needed when ``df`` reads ``table`` itself.  Returns the number of staged rows.
@@ -103,7 +123,7 @@ def staged_overwrite(df: DataFrame, table: str, staging_root: str) -> int:
     stage = f"{staging_root.rstrip('/')}/stage-{uuid.uuid4().hex}"
     try:
         n = write_counted(df, stage)
-        overwrite_partitions(spark.read.schema(df.schema).parquet(stage), table)
+        overwrite_partitions(spark.read.schema(df.schema).parquet(stage), table, keys)
     finally:
         _delete(spark, stage)
     return n
@@ -124,9 +144,17 @@ def align_to_schema(src: DataFrame, target_schema: StructType) -> DataFrame:
                         F.lit(None).cast(f.dataType).alias(f.name) for f in target_schema.fields])
 
 
+# Texts come back from a file as they were: with white space, quotes and line breaks, and empty ones apart from nulls.
+_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_CSV = {"header": True, "sep": ";", "escape": '"', "nullValue": r"\N", "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False, "timestampNTZFormat": _MICROSECONDS, "timestampFormat": _MICROSECONDS + "XXX"}
+
+
 def export_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as one ';'-separated text file with one header line, replacing an earlier export.
 
+    Nulls are written as ``\\N``, so a text of just these two characters comes back as null.
+
     The rows are computed in parallel; only the final write goes through a single task, which is what a single
     output file requires.  Returns the path of the written file.
     """
@@ -140,8 +168,7 @@ def export_csv(df: DataFrame, path: str) -> str:
         foreign = [n for n in names if not (n.startswith("part-") or n.startswith("_") or n.startswith("."))]
         if foreign:
             raise FileExistsError(f"{path} holds files that are not a CSV export: {foreign[:5]}")
-    (df.repartition(1).write.mode("overwrite").option("header", True).option("sep", ";")
-     .option("compression", "none").csv(path))
+    df.repartition(1).write.mode("overwrite").options(**_CSV, compression="none").csv(path)
     parts = [s.getPath().toString() for s in fs.listStatus(p) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one CSV part file in {path}, found {len(parts)}")
@@ -150,7 +177,7 @@ def export_csv(df: DataFrame, path: str) -> str:
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an export written by ``export_csv`` back with its schema."""
-    return spark.read.schema(schema).option("header", True).option("sep", ";").csv(path)
+    return spark.read.schema(schema).options(**_CSV, multiLine=True).csv(path)
 
 
 def add_missing_columns(spark: SparkSession, table: str, src_schema: StructType) -> list[str]:

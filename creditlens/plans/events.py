@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.functions.rules import yn
+from creditlens.functions.rules import plain_number, yn
 from creditlens.sources.tables import snapshot, snapshots
 
 # Event codes opening a safeguard / receivership procedure (exact case).
@@ -65,7 +65,7 @@ def event_flags(risk_event: DataFrame, key: str = "202512310000", own_banks: Seq
     e = snapshot(risk_event, key).where(F.col("cod_raf").isNotNull())
     active = F.col("cod_statut") == "ACT"
     code = F.col("cod_type_event")
-    bank = F.col("source_bank").try_cast("double")
+    bank = plain_number("source_bank")
     own = bank.isin(*[float(b) for b in own_banks])
     other = bank.isNotNull() & ~own
     past_due = code.isin("IMX", "DAX")

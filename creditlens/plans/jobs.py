@@ -4,7 +4,7 @@ Every job follows the same protocol (``load``):
 
 1. an audit row ``start_job``;
 2. the result table is created, partitioned by its snapshot key, if it does not exist yet;
-3. the result replaces only the partitions it holds -- through a staging folder when the plan reads the job's own
+3. the result replaces the partitions of the run's keys, even by nothing, and no others -- through a staging folder when the plan reads the job's own
    target (carried-forward state) or when the job asks for a stage;
 4. the staged (or written) row count is compared with the rows found in the loaded partitions, and the outcome
    recorded as 'Consistency Control OK' / 'KO' (the job does not stop on KO);
@@ -43,9 +43,9 @@ def load(spark: SparkSession, result: DataFrame, *, warehouse: str, table: str,
     if ensure_table(spark, table, result.schema, [key_col], _path(warehouse, table)):
         audit.append(AuditEvent("target_table_creation_ok", table, ",".join(keys)))
     if staged:
-        expected = staged_overwrite(result, table, _path(warehouse, "_staging"))
+        expected = staged_overwrite(result, table, _path(warehouse, "_staging"), keys)
     else:
-        expected = overwrite_partitions(result, table)
+        expected = overwrite_partitions(result, table, keys)
     counts = loaded_counts(spark, table, key_col, keys)
     loaded = sum(counts.values())
     events = [AuditEvent("insert_partition", table, k, lines=n) for k, n in counts.items()]
@@ -109,11 +109,15 @@ COMPOSITE_TABLE = "indicator_composite"
 
 
 def composite_monthly_job(spark: SparkSession, indicator_alert: DataFrame, warehouse: str, month: str = "202512",
-                          previous_key: str = "202511280001", table: str = COMPOSITE_TABLE) -> DataFrame:
+                          previous_key: str | None = None, table: str = COMPOSITE_TABLE) -> DataFrame:
     """Month composite of indicators with breach days and carry-over, stored under the month-end key.
 
-    The previous composite is read from the target table itself, and the result keeps the target's column order.
+    The previous composite, by default that of the month before, is read from the target table itself, and the result
+    keeps the target's column order.
     """
+    if previous_key is None:
+        first_day = _dt.date(int(month[:4]), int(month[4:6]), 1)
+        previous_key = composite_key(f"{first_day - _dt.timedelta(days=1):%Y%m}")
     key = composite_key(month)
     target = spark.table(table) if spark.catalog.tableExists(table) else None
     result = indicators.indicator_carry(indicator_alert, month, previous_key, previous=target).withColumn(

@@ -213,10 +213,11 @@ def watch_view(watchlist: DataFrame, mdc_status: DataFrame, risk_event: DataFram
     """One watch row per counterparty of the snapshot.
 
     Counterparties with an open watch row: their current and previous watch rows; forbearance, consolidated
-    amounts and commitment date from their status record of the same bank code (largest id); own and other
-    arrears amounts and the significant-arrears fields from their latest status record by id; event flags of
-    their code; past-due flags (30 and 60 days, non-defaulted).  United with the counterparties that have a status
-    record but no open watch row, described by their latest status records (status date, update time, bank).
+    amounts, commitment and its date from their status record with the largest id; own and other arrears amounts and
+    the significant-arrears fields from their status record of the same bank code; event flags of their code;
+    past-due flags (30 and 60 days, non-defaulted).  United with the counterparties that have a status record but no
+    open watch row: forbearance, consolidated amounts, commitment and its date again come from the record with the
+    largest id, all else from their latest status records (status date, update time, bank).
     Distinct rows.
     """
     rows = watch_rows(watchlist, key)
@@ -252,16 +253,16 @@ def watch_view(watchlist: DataFrame, mdc_status: DataFrame, risk_event: DataFram
         F.col("cur.mdc_date_end_pp").alias("date_of_end_of_pp"), F.col("cur.event_id").alias("default_event_id"),
         F.col("cur.event_code").alias("default_code_event"),
         F.col("cur.mdc_default_entry_date").alias("defaut_event_start_date"),
-        yn_flag("sb.top_forb").alias("flag_forbearance"),
-        F.col("sb.consolidated_total_arrears_amount").alias("consolidated_total_arrears_amount"),
-        F.col("sb.consolidated_total_commitment").alias("consolidated_total_commitment"),
-        F.col("si.entity_total_arrears_amount").alias("imx_total_amount"),
-        (F.col("si.consolidated_total_arrears_amount") - F.col("si.entity_total_arrears_amount"))
+        yn_flag("si.top_forb").alias("flag_forbearance"),
+        F.col("si.consolidated_total_arrears_amount").alias("consolidated_total_arrears_amount"),
+        F.col("si.consolidated_total_commitment").alias("consolidated_total_commitment"),
+        F.col("sb.entity_total_arrears_amount").alias("imx_total_amount"),
+        (F.col("sb.consolidated_total_arrears_amount") - F.col("sb.entity_total_arrears_amount"))
         .alias("dax_total_amount"),
-        F.col("sb.commitment_date").alias("commitment_date"),
+        F.col("si.commitment_date").alias("commitment_date"),
         discrepancy("cur.wl_level", "cur.mdc_status").alias("mdc_wl_discrepancy_flag"),
-        yn(F.lower(F.col("si.top_significant_arrears")) == "true").alias("significant_arrears_flag"),
-        F.col("si.significant_arrears_step").alias("significant_arrears_type"),
+        yn(F.lower(F.col("sb.top_significant_arrears")) == "true").alias("significant_arrears_flag"),
+        F.col("sb.significant_arrears_step").alias("significant_arrears_type"),
         flag("ntx_sub_past_due_flag").alias("ntx_sub_past_due_flag"),
         flag("other_sub_past_due_flag").alias("other_sub_past_due_flag"),
         flag("ntx_sub_forbearance_flag").alias("ntx_sub_forbearance_flag"),
@@ -278,7 +279,7 @@ def watch_view(watchlist: DataFrame, mdc_status: DataFrame, risk_event: DataFram
     base = (only.join(latest, only["cod_tiers_r4"] == latest["l_id"], "left").drop("l_id")
             .join(by_id, F.col("cod_tiers_r4") == by_id["i_id"], "left").drop("i_id"))
     picked = base.select("cod_tiers_r4", *[F.when(F.col("lt").isNotNull(), F.col(f"lt.{c}"))
-                                           .otherwise(F.col(f"si.{c}")).alias(c) for c in _STATUS_FIELDS])
+                                           .otherwise(F.col(f"si.{c}")).alias(c) for c in _STATUS_FIELDS], "si")
     lo = (picked.join(codes, picked["cod_tiers_r4"] == codes["k_id"], "left")
           .join(flags, F.col("cod_raf") == flags["f_raf"], "left"))
     null_int, null_date = F.lit(None).cast("int"), F.lit(None).cast("date")
@@ -289,11 +290,12 @@ def watch_view(watchlist: DataFrame, mdc_status: DataFrame, risk_event: DataFram
         F.col("origin").alias("default_status_origin_cd"), "forcing_comment", yn_flag("top_pp").alias("flag_pp"),
         F.col("date_end_pp").alias("date_of_end_of_pp"), F.lit(None).cast("bigint").alias("default_event_id"),
         F.lit(None).cast("string").alias("default_code_event"),
-        F.col("default_entry_date").alias("defaut_event_start_date"), yn_flag("top_forb").alias("flag_forbearance"),
-        "consolidated_total_arrears_amount", "consolidated_total_commitment",
+        F.col("default_entry_date").alias("defaut_event_start_date"), yn_flag("si.top_forb").alias("flag_forbearance"),
+        F.col("si.consolidated_total_arrears_amount").alias("consolidated_total_arrears_amount"),
+        F.col("si.consolidated_total_commitment").alias("consolidated_total_commitment"),
         F.col("entity_total_arrears_amount").alias("imx_total_amount"),
         (F.col("consolidated_total_arrears_amount") - F.col("entity_total_arrears_amount")).alias("dax_total_amount"),
-        "commitment_date", F.lit("N").alias("mdc_wl_discrepancy_flag"),
+        F.col("si.commitment_date").alias("commitment_date"), F.lit("N").alias("mdc_wl_discrepancy_flag"),
         yn(F.lower(F.col("top_significant_arrears")) == "true").alias("significant_arrears_flag"),
         F.col("significant_arrears_step").alias("significant_arrears_type"),
         flag("ntx_sub_past_due_flag").alias("ntx_sub_past_due_flag"),

@@ -8,6 +8,7 @@ DataFrame; nothing is collected.  Use the plan functions in ``creditlens.plans``
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ from creditlens.operators.lineage import checkpoint_dir
 from creditlens.plans import (arrears, audit_reports, counterparties, default_model, events, filings, groups,
                               indicators, jobs, procedures, ratings, waivers, watch)
 from creditlens.plans.jobs import AUDIT_TABLE
-from creditlens.sources.tables import read_table
+from creditlens.sources.tables import read_table, table_path
 from creditlens.streaming.event_state import event_state
 
 
@@ -302,10 +303,12 @@ def audit_export_job(spark, root):
 
 
 def event_state_stream(spark, root):
-    """The event table streamed in from its folder; latest state per event id (resumes from its checkpoint)."""
+    """All files of the event table streamed in; latest state per event id.  Each call starts a state of its own."""
     schema = _t(spark, root, "risk_event").schema
-    work = f"{default_warehouse(spark, root)}/event_state"
-    return event_state(spark, root, schema, work, file_glob="risk_event.parquet")
+    work = f"{default_warehouse(spark, root)}/event_state-{uuid.uuid4()}"
+    # As a pattern, the path may name a single file as well as a folder of files.
+    path = table_path(root, "risk_event")
+    return event_state(spark, f"{path[:-1]}[{path[-1]}]", schema, work)
 
 
 # Procedures and the combined watch view.

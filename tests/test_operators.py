@@ -51,10 +51,10 @@ def test_calendar_helpers(spark):
 
 
 def test_rule_expressions(spark):
-    df = spark.createDataFrame([("1",), ("0.0",), ("true",), ("FALSE",), ("N",), (None,), (" 1",), ("yes",)],
+    df = spark.createDataFrame([("1",), ("0.0",), ("true",), ("FALSE",), ("N",), (None,), (" 1",), ("yes",), ("1d",), ("0f",), ("NaN",), ("1.0e0",)],
                                "v string")
     got = [r[0] for r in df.select(rules.yn_flag("v")).collect()]
-    assert got == ["Y", "N", "Y", "N", None, None, "Y", None]
+    assert got == ["Y", "N", "Y", "N", None, None, None, None, None, None, None, "Y"]
     b = spark.createDataFrame([(7,), (8,), (10,), (11,), (None,)], "r int").select(
         rules.band("r", [7, 10], [1, 2, 3])).collect()
     assert [r[0] for r in b] == [1, 2, 2, 3, None]
