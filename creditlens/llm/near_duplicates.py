@@ -8,8 +8,8 @@ surely differ too much by their parity bits.  The others are confirmed on their
 
 No step lists all pairs of a large group.  Equal sets are one class from the start.  In each bucket of candidates every
 class is compared with one central class first, which joins the bulk of a group by a number of comparisons in
-proportion to its size.  What is left are classes on a group's fringe; they meet only those that share one of their
-rarest shingles, which a similar set must do.
+proportion to its size.  What is left are classes on a group's fringe; they meet only those that differ from the centre
+in one of the same rare shingles, which a similar set must do.
 """
 
 from __future__ import annotations
@@ -154,24 +154,41 @@ def _links(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int)
             .select("a", "b"))
 
 
-def _pairs_by_rare_shingles(classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a fringe class and one of another component that may be similar enough.
+def _pairs_by_differences(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes of different components that may be similar enough, each with a class on its group's fringe.
 
-    To be similar, sets of n and m shingles must share at least percent * (n + m) / (100 + percent) of them.  So if each
-    set gives its rarest shingles, one more than it may miss, the two have one of these in common.  Shingles that no other
-    class holds come first and lead to no pair, and those of a group's bulk come last and are hardly ever reached.
+    ``met`` has a row for each class (``node``) and each centre (``reference``) of its buckets, with the class's
+    ``component`` and whether it is on the centre's ``fringe``, that is, not connected with it.
+
+    A class is known by the shingles in which it differs from the centre.  Two similar sets differ from each other in few
+    shingles, but one on the fringe differs from the centre in many; so both must differ from the centre in the same way in
+    a good part of them.  If each gives its rarest differences, one more than it may have for itself, the two have one of
+    these in common.  Most differences belong to one text alone and lead to no pair, however large the group is.
     """
-    shingles = classes.select("node", "n", "component", "fringe", F.explode("shingles").alias("shingle"))
-    holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    order = Window.partitionBy("node").orderBy("holders", "shingle")
-    own = F.col("n") - F.count("*").over(Window.partitionBy("node"))  # shingles that no other class holds
-    rare = cut_lineage(shingles.join(holders, "shingle").withColumn("rank", own + F.row_number().over(order))
-                       .where(F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1))
-    side = lambda x: [F.col(c).alias(f"{c}_{x}") for c in ("node", "n", "component", "rank")]
-    needed = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent))
-    return (rare.where("fringe = 1").select("shingle", *side("a")).join(rare.select("shingle", *side("b")), "shingle")
-            .where((F.col("component_a") != F.col("component_b")) & (F.col("rank_a") <= F.col("n_a") - needed + 1)
-                   & (F.col("rank_b") <= F.col("n_b") - needed + 1))
+    far = (100 - percent) / (100 + percent)  # similar sets differ in at most this share of their sizes' sum
+    at_least = lambda x: F.greatest(F.ceil(x / 2 - 1e-9), F.lit(1))
+    references = cut_lineage(sets.join(met.select(F.col("reference").alias("node")).distinct(), "node").dropDuplicates(["node"])
+                             .select(F.col("node").alias("reference"), F.col("shingles").alias("central")))
+    own = cut_lineage(met.join(sets, "node").withColumn("version", F.xxhash64("shingles")))
+    differences = cut_lineage(
+        own.join(references, "reference").withColumn("n", F.size("shingles").cast("long"))
+        .withColumn("differing", F.concat(F.array_except("shingles", "central"), F.array_except("central", "shingles")))
+        .select("reference", "node", "version", "n", "component", "fringe", F.size("central").alias("n_central"),
+                F.size("differing").alias("d"), F.explode("differing").alias("shingle")))
+    holders = cut_lineage(differences.groupBy("reference", "shingle").agg(F.count("*").alias("holders")).where("holders > 1"))
+    own_set = Window.partitionBy("reference", "node", "version")
+    ranked = cut_lineage(
+        differences.join(holders, ["reference", "shingle"])
+        .withColumn("rank", F.col("d") - F.count("*").over(own_set) + F.row_number().over(own_set.orderBy("holders", "shingle")))
+        .withColumn("any", F.col("d") - at_least(F.col("d") - far * (F.col("n") + F.col("n_central"))) + 1)
+        .withColumn("with_fringe", F.col("d") - at_least(F.col("d") + far * (F.col("n_central") - F.col("n"))) + 1)
+        .where((F.col("rank") <= F.col("with_fringe")) | ((F.col("fringe") == 1) & (F.col("rank") <= F.col("any")))))
+    side = lambda x: [F.col(c).alias(f"{c}_{x}") for c in ("node", "n", "component", "rank", "d")]
+    common = at_least(F.col("d_a") + F.col("d_b") - far * (F.col("n_a") + F.col("n_b")))
+    return (ranked.where("fringe = 1").select("reference", "shingle", *side("a"))
+            .join(ranked.where("rank <= with_fringe").select("reference", "shingle", *side("b")), ["reference", "shingle"])
+            .where((F.col("component_a") != F.col("component_b")) & (F.col("rank_a") <= F.col("d_a") - common + 1)
+                   & (F.col("rank_b") <= F.col("d_b") - common + 1))
             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), F.col("n_a").alias("na"), F.col("n_b").alias("nb")).distinct())
 
 
@@ -216,16 +233,15 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, shingle_words
               .where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b", "na", "nb"))
     links = cut_lineage(links.unionByName(_links(others, classes, sets, percent)))
 
-    # Buckets that still mix groups hold pairs that were not compared yet, each with a class outside its largest group.
+    # Buckets with a class that is not connected with the centre may hold pairs that were not compared yet.
     groups = components(links)
-    members = members.where("size > 2").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("same"))
-    mixed = cut_lineage(sizes.groupBy("bucket").agg(F.max(F.struct("same", "component")).alias("main"), F.count("*").alias("groups"))
-                        .where("groups > 1").select("bucket", F.col("main.component").alias("main")))
-    uncompared = cut_lineage(members.join(mixed, "bucket").groupBy("node", "n", "component")
-                             .agg(F.max((F.col("component") != F.col("main")).cast("int")).alias("fringe")))
-    rest = _pairs_by_rare_shingles(cut_lineage(uncompared.join(sets, "node")), percent)
-    groups = components(links.unionByName(_links(rest, classes, sets, percent)))
+    central = cut_lineage(centres.select("bucket", F.col("b").alias("reference")).join(groups.withColumnRenamed("node", "reference"), "reference", "left")
+                          .select("bucket", "reference", F.coalesce("component", "reference").alias("main")))
+    members = cut_lineage(members.where("size > 2").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+                          .join(central, "bucket").select("bucket", "node", "component", "reference", (F.col("component") != F.col("main")).cast("int").alias("fringe")))
+    mixed = cut_lineage(members.where("fringe = 1").select("bucket").distinct())
+    met = cut_lineage(members.join(mixed, "bucket").where("node <> reference").select("node", "component", "reference", "fringe").distinct())
+    groups = components(links.unionByName(_links(_pairs_by_differences(met, sets, percent), classes, sets, percent)))
 
     first = copies.withColumnRenamed("digest", "same_set")
     # Versions of one document may lie in several classes; a document takes the smallest component of them.

@@ -60,6 +60,36 @@ def test_groups_match_brute_force(spark, rows, percent):
     assert all(r.kept == (i == want[i]) for i, r in got.items())
 
 
+def fringe(size: int) -> list[tuple]:
+    """A text and ``size`` versions with words of their own, too far from it to be linked; every tenth has a near copy."""
+    random = np.random.default_rng(8)
+    centre = prose(70, 150)
+    out = [(0, centre)]
+    for i in range(1, size + 1):
+        text = changed(centre, *random.choice(np.arange(5, 145, 5), 5, replace=False).tolist()).replace("other", f"own{i}x")
+        out.append((i, text))
+        if i % 10 == 0:
+            out.append((10_000 + i, changed(text, 2)))
+    return out
+
+
+def test_links_on_the_fringe_of_a_large_group_are_found(spark):
+    rows = fringe(200)
+    got = {r.doc_id: r.component_id for r in nd.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == brute_force(rows, 80)
+    assert sum(i != c for i, c in got.items()) >= 20
+
+
+def test_pairs_on_the_fringe_do_not_grow_with_its_square(spark):
+    number = {}
+    rows = [(i, [number.setdefault(s, len(number)) for s in sorted(shingles(t))]) for i, t in fringe(300)]
+    sets = spark.createDataFrame(rows, "node long, shingles array<long>")
+    met = spark.createDataFrame([(i, i, 0, 1) for i, _ in rows if i], "node long, component long, reference long, fringe int")
+    pairs = {frozenset((r.a, r.b)) for r in nd._pairs_by_differences(met, sets, 80).collect()}
+    assert {frozenset((i, 10_000 + i)) for i in range(10, 301, 10)} <= pairs
+    assert len(pairs) < 2 * len(rows)
+
+
 def test_every_row_comes_back_with_nulls_and_repeated_ids(spark):
     text = prose(1, 50)
     rows = [(None, text), (None, text), (5, text), (5, text), (5, prose(2, 50)), (9, prose(2, 50)), (7, None), (7, "")]
