@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.llm import words as w
-from creditlens.llm.components import components
+from creditlens.llm.components import components, joined_components
 from creditlens.operators.lineage import cut_lineage
 
 # Two sets with similarity 0.8 share none of 28 bands of 4 registers in 4 of 10 million cases; at 0.85, 1 in a billion.
@@ -226,22 +226,20 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, shingle_words
                        .select("node", "text").mapInArrow(_sets(shingle_words), "node bigint, shingles array<bigint>"))
     # A class first meets the greatest centre of its buckets, and then those of other groups than its own.
     nearest = pairs.groupBy("a", "na").agg(F.max(F.struct("weight", "b", "nb")).alias("p")).select("a", "p.b", "na", "p.nb")
-    links = cut_lineage(_links(nearest, classes, sets, percent))
-    groups = components(links)
+    groups = components(_links(nearest, classes, sets, percent))
     group_of = lambda x: groups.select(F.col("node").alias(x), F.col("component").alias(f"c{x}"))
     others = (pairs.join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")
               .where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b", "na", "nb"))
-    links = cut_lineage(links.unionByName(_links(others, classes, sets, percent)))
+    groups = joined_components(groups, _links(others, classes, sets, percent))
 
     # Buckets with a class that is not connected with the centre may hold pairs that were not compared yet.
-    groups = components(links)
     central = cut_lineage(centres.select("bucket", F.col("b").alias("reference")).join(groups.withColumnRenamed("node", "reference"), "reference", "left")
                           .select("bucket", "reference", F.coalesce("component", "reference").alias("main")))
     members = cut_lineage(members.where("size > 2").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
                           .join(central, "bucket").select("bucket", "node", "component", "reference", (F.col("component") != F.col("main")).cast("int").alias("fringe")))
     mixed = cut_lineage(members.where("fringe = 1").select("bucket").distinct())
     met = cut_lineage(members.join(mixed, "bucket").where("node <> reference").select("node", "component", "reference", "fringe").distinct())
-    groups = components(links.unionByName(_links(_pairs_by_differences(met, sets, percent), classes, sets, percent)))
+    groups = joined_components(groups, _links(_pairs_by_differences(met, sets, percent), classes, sets, percent))
 
     first = copies.withColumnRenamed("digest", "same_set")
     # Versions of one document may lie in several classes; a document takes the smallest component of them.
