@@ -82,7 +82,7 @@ def split(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE, lower: bool = Tru
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
     edges = at[(at > 0) & (at < size)]  # words end where their text ends
-    if ends:
+    if ends and size:
         edges = np.concatenate([edges, np.flatnonzero(ends[0][data[:size - 1]] & ends[1][data[1:size]]) + 1])
     opens[edges] = inside[edges]
     closes[edges - 1] = inside[edges - 1]

@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from texts import prose
 from tokenizers import Tokenizer
 
 from creditlens.llm import fitted_packing as fp
 from creditlens.llm import similarity_packing as sp
+from creditlens.llm.tokens import TextEncoder, read_tokenizer
 
 END = 2
 
@@ -67,6 +69,20 @@ def test_fitted_sequences_keep_documents_whole(spark, rows, expected, tokenizer_
     assert fp.pack_fitted(spark.createDataFrame([], "doc_id long, text string"), tokenizer_file, END).count() == 0
 
 
+@pytest.mark.parametrize("texts", [[""], ["", None, ""], [" \n"], ["", " "], ["a", ""], ["", "a"]])
+def test_batches_with_empty_texts_are_encoded(texts, tokenizer_file):
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    ids, counts = TextEncoder(read_tokenizer(tokenizer_file)).encode(pa.array(texts, pa.string()))
+    want = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert counts.tolist() == [len(x) for x in want] and ids.tolist() == sum(want, [])
+
+
+def test_documents_without_text_are_packed(spark, tokenizer_file):
+    docs = spark.createDataFrame([(1, ""), (2, None), (3, "")], "doc_id long, text string")
+    assert sorted(r.doc_id for r in sp.pack_similar(docs, tokenizer_file, END).collect()) == [1, 2, 3]
+    assert sorted(i for r in fp.pack_fitted(docs, tokenizer_file, END).collect() for i in r.doc_ids) == [1, 2, 3]
+
+
 def test_best_fit_uses_the_fullest_sequence_with_room():
     lengths = np.random.default_rng(1).integers(1, 65, 300)
     rooms, count = [], 0
