@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from creditlens.functions.calendar import date_key
 from creditlens.functions.rules import yn
 from creditlens.operators.latest import asc, desc, top_ranked
+from creditlens.operators.snapshots import latest_key_at_or_below
 from creditlens.plans.watch import watch_rows
 from creditlens.sources.tables import snapshot
 
@@ -152,3 +153,35 @@ ARREARS_SNAPSHOT_DATES_SQL = """
 SELECT DISTINCT strftime(CAST(dtdebevt AS DATE), '%Y%m%d') || '0000' AS date_key FROM arrears_stock
 WHERE dtdebevt IS NOT NULL
 """
+
+
+def arrears_over_threshold(arrears_stock: DataFrame, ref_param: DataFrame, key: str = "202512310000") -> DataFrame:
+    """Counterparties in arrears, and whether days overdue and amount both exceed the thresholds in force.
+
+    Without two usable thresholds in the parameter table, ``over_threshold`` is null.
+    """
+    number = F.when(F.trim("cod_val_2").rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), F.trim("cod_val_2").cast("double"))
+    limit = lambda name: F.min(F.when(F.col("cod_val") == name, number))
+    newest = latest_key_at_or_below(ref_param, "key_partition", key)
+    days, amount = (snapshot(ref_param, newest).where("cod_param = 'SEUIL_IMPAYE'").agg(limit("DAYS"), limit("AMOUNT")).first()
+                    if newest else (None, None))
+    over = F.coalesce((F.col("days_overdue") > F.lit(days)) & (F.col("amount") > F.lit(amount)), F.lit(False))
+    known = days is not None and amount is not None
+    return (snapshot(arrears_stock, key)
+            .where(F.col("qualifimpaye").isNotNull() & ~F.col("qualifimpaye").isin(*EXCLUDED_QUALIFICATIONS)).distinct()
+            .groupBy(F.col("idtierloctxt").alias("cod_raf"))
+            .agg(F.max("nbjourimp").cast("double").alias("days_overdue"), F.sum("mtarriere").cast("double").alias("amount"))
+            .withColumn("over_threshold", F.when(over, "Y").otherwise("N") if known else F.lit(None).cast("string")))
+
+
+ARREARS_OVER_THRESHOLD_SQL = """
+WITH p AS (SELECT min(try_cast(cod_val_2 AS DOUBLE)) FILTER (cod_val = 'DAYS') AS days,
+                  min(try_cast(cod_val_2 AS DOUBLE)) FILTER (cod_val = 'AMOUNT') AS amount
+           FROM ref_param WHERE cod_param = 'SEUIL_IMPAYE'
+           AND key_partition = (SELECT max(key_partition) FROM ref_param WHERE key_partition <= '202512310000')),
+a AS (SELECT idtierloctxt AS c, max(nbjourimp)::DOUBLE AS d, sum(mtarriere)::DOUBLE AS m
+      FROM (SELECT DISTINCT * FROM arrears_stock WHERE partition_key = '202512310000'
+            AND qualifimpaye NOT IN ('TECH', 'LITIGE')) GROUP BY 1)
+SELECT c, d, m, CASE WHEN days IS NULL OR amount IS NULL THEN NULL WHEN d > days AND m > amount THEN 'Y' ELSE 'N' END
+FROM a, p
+"""

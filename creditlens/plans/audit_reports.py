@@ -3,7 +3,8 @@
 * ``audit_recent`` -- the rows of the last seven days (text compare on the day key), application first;
 * ``audit_next_ids`` -- next free log id per application;
 * ``audit_unfinished_runs`` -- runs with a start row and no finish row;
-* ``audit_load_summary`` -- loaded and rejected rows and seconds per application, table and snapshot.
+* ``audit_load_summary`` -- loaded and rejected rows and seconds per application, table and snapshot;
+* ``job_run_calendar`` -- snapshot keys used by the runs of each day.
 
 ``union_sources`` builds one tagged audit frame from the per-application tables when they are stored apart.
 """
@@ -17,7 +18,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.functions.calendar import since_key, to_date
+from creditlens.functions.calendar import (MONTH_END, date_key, month_end_back, prev_business_day, roll_back_weekend,
+                                           since_key, to_date, week_friday)
 
 # Days of audit history an export covers.
 RECENT_DAYS = 7
@@ -115,3 +117,28 @@ SELECT app, cod_file, key_partition, count(*) AS n_loads,
        sum(int_reject_line) AS rejects, sum(int_sec) AS seconds, max(dtt_chargement) AS last_load
 FROM audit_log WHERE vls_message = 'insert_partition' GROUP BY app, cod_file, key_partition
 """
+
+
+def job_run_calendar(audit_log: DataFrame) -> DataFrame:
+    """Snapshot keys that a run uses, for each day on which jobs ran.  Time keys that are no date give no row."""
+    day = F.when(F.col("time_key").rlike("^[0-9]{8}$"), F.try_to_timestamp("time_key", F.lit("yyyyMMdd")).cast("date"))
+    days = audit_log.select(day.alias("run_date")).where("run_date is not null").distinct()
+    composite = lambda n: date_key(roll_back_weekend(month_end_back("run_date", n)), MONTH_END)
+    return days.select("run_date", date_key("run_date").alias("run_key"),
+                       date_key(prev_business_day("run_date")).alias("previous_day_key"),
+                       date_key(week_friday("run_date")).alias("week_friday_key"),
+                       composite(1).alias("composite_key"), composite(2).alias("previous_composite_key"))
+
+
+JOB_RUN_CALENDAR_SQL = """
+WITH days AS (SELECT DISTINCT try_strptime(time_key, '%Y%m%d')::DATE AS d FROM audit_log
+              WHERE regexp_full_match(time_key, '[0-9]{8}')),
+ends AS (SELECT d, date_trunc('month', d)::DATE - 1 AS e1, (date_trunc('month', d) - INTERVAL 1 MONTH)::DATE - 1 AS e2
+         FROM days WHERE d IS NOT NULL)
+SELECT d, strftime(d, '%Y%m%d') || '0000',
+       strftime(d - CASE isodow(d) WHEN 1 THEN 3 WHEN 7 THEN 2 ELSE 1 END::INT, '%Y%m%d') || '0000',
+       strftime(d - CASE WHEN isodow(d) <= 4 THEN isodow(d) + 2 ELSE 0 END::INT, '%Y%m%d') || '0000',
+       strftime(e1 - greatest(isodow(e1) - 5, 0)::INT, '%Y%m%d') || '0001',
+       strftime(e2 - greatest(isodow(e2) - 5, 0)::INT, '%Y%m%d') || '0001'
+FROM ends
+"""

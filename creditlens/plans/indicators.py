@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Indicator codes whose composite row comes from their last breach day (exact case).
@@ -197,3 +197,34 @@ SELECT alert_id, alert_state, alert_start, alert_end, is_currently_in_alert, cod
        nb_is_overage_start
 FROM j
 """
+
+
+def indicator_breach_episodes(indicator_alert: DataFrame) -> DataFrame:
+    """Unbroken runs of daily snapshots on which a counterparty's indicator was in breach.
+
+    Dates without any snapshot don't end a run.  ``is_open`` tells whether it reaches the newest daily snapshot.
+    """
+    daily = daily_rows(indicator_alert, "")
+    # One row per day of history, so the window over all of them stays small.
+    days = daily.select("partition_key").distinct().select(
+        "partition_key", F.row_number().over(Window.orderBy("partition_key")).alias("day"),
+        F.lead("partition_key").over(Window.orderBy("partition_key")).isNull().alias("newest"))
+    pair = ["cod_raf", "code_indicator"]
+    breaches = daily.where("is_overage = 1").select(*pair, "partition_key").distinct().join(days, "partition_key")
+    run = F.col("day") - F.row_number().over(Window.partitionBy(*pair).orderBy("day"))
+    return (breaches.withColumn("run", run).groupBy(*pair, "run")
+            .agg(F.min("partition_key").alias("first_key"), F.max("partition_key").alias("last_key"),
+                 F.count("*").alias("n_days"), F.max("newest").alias("is_open")).drop("run"))
+
+
+INDICATOR_BREACH_EPISODES_SQL = """
+WITH days AS (SELECT partition_key AS k, lag(partition_key) OVER (ORDER BY partition_key) AS before
+              FROM (SELECT DISTINCT partition_key FROM indicator_alert WHERE partition_key LIKE '%0')),
+hits AS (SELECT DISTINCT cod_raf, code_indicator, k, before FROM indicator_alert JOIN days ON partition_key = k
+         WHERE is_overage = 1),
+marked AS (SELECT *, (lag(k) OVER w IS DISTINCT FROM before OR before IS NULL)::INT AS starts FROM hits
+           WINDOW w AS (PARTITION BY cod_raf, code_indicator ORDER BY k)),
+runs AS (SELECT *, sum(starts) OVER (PARTITION BY cod_raf, code_indicator ORDER BY k) AS run FROM marked)
+SELECT cod_raf, code_indicator, min(k), max(k), count(*), max(k) = (SELECT max(k) FROM days)
+FROM runs GROUP BY cod_raf, code_indicator, run
+"""

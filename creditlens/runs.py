@@ -87,6 +87,10 @@ def arrears_days_quantiles(spark, root):
     return arrears.arrears_days_quantiles(_t(spark, root, "arrears_stock"))
 
 
+def arrears_over_threshold(spark, root):
+    return arrears.arrears_over_threshold(_t(spark, root, "arrears_stock"), _t(spark, root, "ref_param"))
+
+
 # Waivers.
 
 def waiver_latest(spark, root):
@@ -183,6 +187,10 @@ def indicator_carry(spark, root):
     return indicators.indicator_carry(_t(spark, root, "indicator_alert"))
 
 
+def indicator_breach_episodes(spark, root):
+    return indicators.indicator_breach_episodes(_t(spark, root, "indicator_alert"))
+
+
 # Credit events.
 
 def event_first_active(spark, root):
@@ -253,6 +261,10 @@ def audit_load_summary(spark, root):
     return audit_reports.audit_load_summary(_t(spark, root, "audit_log"))
 
 
+def job_run_calendar(spark, root):
+    return audit_reports.job_run_calendar(_t(spark, root, "audit_log"))
+
+
 # Whole jobs.  Their result tables live under ``warehouse`` (default: a folder inside the session's checkpoint
 # folder, one per input folder, so runs over different inputs never mix).
 
