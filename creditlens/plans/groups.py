@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.functions.calendar import key_to_date, month_end_keys
@@ -232,3 +232,36 @@ SELECT m.cod_raf, m.id_group, r.cod_raf_default, m.wl_level, r.dt_default,
        DATE '2025-11-28' AS reporting_date
 FROM mem m LEFT JOIN g ON m.id_group = g.id_group LEFT JOIN reps r ON m.id_group = r.id_group
 """
+
+
+def group_exposure_monthly(cpty_ref: DataFrame, exposure: DataFrame, base_key: str = "202511280000") -> DataFrame:
+    """Exposure of each group on every month-end snapshot, beside the snapshot before and as a share of all groups'."""
+    members = (snapshot(cpty_ref, base_key).where("cd_raf_tete is not null")
+               .select(F.col("cd_raf").alias("cod_raf"), F.col("cd_raf_tete").alias("id_group")).distinct())
+    amounts = (exposure_global(exposure).where("mt_expo_global is not null")
+               .groupBy("cod_raf", "partition_key").agg(F.max("mt_expo_global").cast("double").alias("amount")))
+    totals = (amounts.join(members, "cod_raf").groupBy("id_group", "partition_key")
+              .agg(F.count("*").alias("n_exposed"), F.sum("amount").alias("total")))
+    # One row per month-end snapshot, so the window over all of them stays small.
+    keys = exposure.select("partition_key").distinct().select(
+        "partition_key", F.lag("partition_key").over(Window.orderBy("partition_key")).alias("key_before"))
+    book = totals.groupBy("partition_key").agg(F.sum("total").alias("book"))
+    own = Window.partitionBy("id_group").orderBy("partition_key")
+    return (totals.join(keys, "partition_key").join(book, "partition_key")
+            .select("id_group", "partition_key", "n_exposed", "total",
+                    F.when(F.lag("partition_key").over(own) == F.col("key_before"), F.lag("total").over(own)).alias("previous_total"),
+                    F.try_divide("total", "book").alias("share")))
+
+
+GROUP_EXPOSURE_MONTHLY_SQL = f"""
+WITH a AS (SELECT cod_raf, partition_key AS k, max(mt_expo_global)::DOUBLE AS m FROM ({EXPOSURE_GLOBAL_SQL})
+           WHERE mt_expo_global IS NOT NULL GROUP BY ALL),
+t AS (SELECT g, k, count(*) AS n, sum(m) AS total
+      FROM a JOIN (SELECT DISTINCT cd_raf, cd_raf_tete AS g FROM cpty_ref WHERE key_partition = '202511280000') ON cod_raf = cd_raf
+      WHERE g IS NOT NULL GROUP BY ALL)
+SELECT g, k, n, total,
+       (SELECT sum(b.total) FROM t b WHERE b.g = t.g
+        AND b.k = (SELECT max(e.partition_key) FROM exposure e WHERE e.partition_key < t.k)),
+       total / nullif(sum(total) OVER (PARTITION BY k), 0)
+FROM t
+"""

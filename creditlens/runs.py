@@ -153,6 +153,10 @@ def group_representative(spark, root):
                                        _t(spark, root, "exposure"))
 
 
+def group_exposure_monthly(spark, root):
+    return groups.group_exposure_monthly(_t(spark, root, "cpty_ref"), _t(spark, root, "exposure"))
+
+
 def group_ultimate_head(spark, root):
     return counterparties.group_ultimate_head(_t(spark, root, "cpty_ref"))
 
