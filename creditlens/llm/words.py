@@ -94,7 +94,8 @@ def _hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hash the words eight bytes at a time; each round handles only the words that have bytes left."""
     blocks = np.ndarray(max(len(data) - 7, 0), np.uint64, data, 0, (1,))  # the eight bytes from each position on
     length = end - begin
-    out = mix(blocks[begin] & _KEPT[np.minimum(length, 8)])
+    # The length takes part, as the bytes that fill up a short word may also end a word of their own.
+    out = mix((blocks[begin] & _KEPT[np.minimum(length, 8)]) + length.astype(np.uint64) * _STEP)
     left = np.flatnonzero((length > 8) & (length <= _LONG_WORD))
     done = 8
     while len(left):
