@@ -114,12 +114,11 @@ def py_roll_back_weekend(d: _dt.date) -> _dt.date:
 def month_end_keys(run_date: str | _dt.date) -> tuple[str, str]:
     """Keys a monthly job reads for the month before the run date.
 
-    Returns ``(base_key, exposure_key)``: the last weekday of the previous month as a daily key, and the last
-    calendar day of the previous month as a month-end key.
+    Returns ``(base_key, exposure_key)``: the last weekday of the previous month as a daily key and as a month-end
+    key, the two kinds of snapshot taken on that day.
     """
-    d = to_date(run_date)
-    last = py_last_day(py_add_months(d.replace(day=1), -1))
-    return py_date_key(py_roll_back_weekend(last)), py_date_key(last, MONTH_END)
+    day = py_roll_back_weekend(py_last_day(py_add_months(to_date(run_date).replace(day=1), -1)))
+    return py_date_key(day), py_date_key(day, MONTH_END)
 
 
 def composite_key(month: str) -> str:

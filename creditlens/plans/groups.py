@@ -134,7 +134,7 @@ def _members_and_stats(cpty_ref: DataFrame, watchlist: DataFrame, base_key: str)
 
 
 def group_rep_before(cpty_ref: DataFrame, watchlist: DataFrame, exposure: DataFrame,
-                     base_key: str = "202511280000", expo_key: str = "202511300001",
+                     base_key: str = "202511280000", expo_key: str = "202511280001",
                      cut: _dt.date = DEFAULT_CUT) -> DataFrame:
     """Representative of groups with several level-3 members whose earliest default is before ``cut``."""
     return _rep_before(_members_and_stats(cpty_ref, watchlist, base_key), exposure_global(exposure), expo_key, cut)
@@ -187,7 +187,7 @@ ex AS (SELECT DISTINCT attribute_value_2 AS cod_raf, partition_key, net_mnt AS m
          AND attribute_value_4 = '0D'),
 before AS (
   SELECT m.id_group, m.cod_raf AS cod_raf_default, m.dt_default FROM mem m JOIN g ON m.id_group = g.id_group
-  LEFT JOIN (SELECT cod_raf, max(mt_expo_global) AS expo FROM ex WHERE partition_key = '202511300001'
+  LEFT JOIN (SELECT cod_raf, max(mt_expo_global) AS expo FROM ex WHERE partition_key = '202511280001'
              GROUP BY cod_raf) e ON e.cod_raf = m.cod_raf
   WHERE g.n > 1 AND g.n3 > 1 AND g.m < DATE '2020-12-31' AND m.wl_level = 3
   QUALIFY row_number() OVER (PARTITION BY m.id_group

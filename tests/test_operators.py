@@ -45,7 +45,7 @@ def test_calendar_helpers(spark):
     assert _one(spark, cal.run_key("s"), "s string", ("251231",)) == "202512310000"
     assert _one(spark, cal.key_to_date("k"), "k string", ("202512310001",)) == D(2025, 12, 31)
     assert _one(spark, cal.since_key(F.lit(D(2025, 12, 31)), 7)) == "20251224"
-    assert cal.month_end_keys("2025-12-31") == ("202511280000", "202511300001")
+    assert cal.month_end_keys("2025-12-31") == ("202511280000", "202511280001")
     assert cal.composite_key("202512") == "202512310001"
     assert snap.prev_composite_key("2025-12-31") == "202510310001"
 
