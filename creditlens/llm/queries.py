@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm import decontamination, exact_search, fitted_packing, near_duplicates, quality, repeated_lines, similarity_packing, toxicity, warc
+from creditlens.llm import decontamination, exact_search, fitted_packing, near_duplicates, quality, repeated_lines, repeated_passages, similarity_packing, toxicity, warc
 from creditlens.operators.lineage import checkpoint_dir
 from creditlens.sources.tables import read_table
 
@@ -33,6 +33,13 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and runs removed because earlier documents hold the same 50 bytes, with a digest of the bytes that stay."""
+    kept = repeated_passages.without_repeated_passages(read_table(spark, root, "documents").select("doc_id", "text"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["begin"])
+    return kept.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-duplicates of each document, at a similarity of 85 %."""
     return near_duplicates.near_duplicate_groups(read_table(spark, root, "documents"), percent=85)
