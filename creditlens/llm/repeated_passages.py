@@ -29,8 +29,6 @@ from creditlens.llm.words import mix, offsets, slices
 from creditlens.operators.lineage import checkpoint_dir
 
 _BUCKET_BYTES, _STEP = 16, np.uint64(0xC2B2AE3D27D4EB4F)
-# Most stretches in a piece, so that its first and last one cover it.
-_PIECE = 32
 # Texts that a task refines at once: small arrays stay in the processor's cache.
 _SLICE_BYTES = 1 << 19
 # Bytes of pieces that are refined at once.
@@ -87,10 +85,10 @@ def _stretches(texts: pa.Array, length: int) -> Stretches:
     edge[1:n] = least[1:] != least[:-1]
     edge[at[at < n]] = True
     first = np.flatnonzero(edge)
-    # Longer runs, as in a repeated character, are cut.
-    extra = np.diff(first) > _PIECE
+    # Longer runs, as in a repeated character, are cut, so that the first and last stretch of a piece cover it.
+    extra = np.diff(first) > length
     if extra.any():
-        cuts = [np.arange(a, b, _PIECE) for a, b in zip(first[:-1][extra], first[1:][extra])]
+        cuts = [np.arange(a, b, length) for a, b in zip(first[:-1][extra], first[1:][extra])]
         first = np.unique(np.concatenate([first, *cuts]))
     first, last = first[:-1], first[1:] - 1
     text = np.searchsorted(at, first, "right") - 1
