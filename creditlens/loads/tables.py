@@ -1,8 +1,8 @@
 """The write path: result tables partitioned by snapshot key, partition overwrite, staged loads, CSV export.
 
 A result table is a catalog table over Parquet files at a given location, partitioned by its text snapshot key.
-A job replaces only the partitions it computed (dynamic partition overwrite), so reruns are idempotent and other
-snapshots stay as they were.  A job that reads its own target (carried-forward state) first materialises its
+A job replaces only the partitions it computed (dynamic partition overwrite, set as an option of the table, so that
+writes at the same time don't disturb each other), so reruns are idempotent and other snapshots stay as they were.  A job that reads its own target (carried-forward state) first materialises its
 result in a staging folder, cutting the plan's dependency on the target before the target is overwritten.
 Row counts come from an ``Observation`` on the staging write, never from re-running the query.
 """
@@ -10,9 +10,11 @@ Row counts come from an ``Observation`` on the staging write, never from re-runn
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,14 +23,26 @@ def _ddl(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, and the path as an object of it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def ensure_table(spark: SparkSession, name: str, schema: StructType, partition_cols: Sequence[str],
                  location: str) -> bool:
-    """Create the partitioned Parquet table ``name`` at ``location`` if it does not exist; True if created."""
+    """Create the partitioned Parquet table ``name`` at ``location`` if it does not exist; True if created.
+
+    Partitions that an earlier session left at the location belong to the table.
+    """
     if spark.catalog.tableExists(name):
         return False
     parts = ", ".join(f"`{c}`" for c in partition_cols)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet "
-              f"PARTITIONED BY ({parts}) LOCATION '{location}'")
+              f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({parts}) LOCATION '{location}'")
+    fs, folder = hadoop_path(spark, location)
+    if fs.exists(folder):
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     return True
 
 
@@ -41,27 +55,32 @@ def is_empty(df: DataFrame) -> bool:
     return df.isEmpty()
 
 
-def partition_keys(df: DataFrame, key_col: str) -> DataFrame:
-    """Distinct snapshot keys of a table."""
-    return df.select(key_col).distinct()
+def stored_keys(spark: SparkSession, table: str) -> list[str]:
+    """Snapshot keys of a partitioned table, ascending, from the catalog's partition list: no data file is opened."""
+    values = (r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect())
+    return sorted(unquote(v) for v in values if v != "__HIVE_DEFAULT_PARTITION__")
 
 
-def has_partition(df: DataFrame, key_col: str, key: str) -> bool:
-    """Whether snapshot ``key`` holds at least one row."""
-    return not df.where(F.col(key_col) == key).isEmpty()
+def latest_stored_key(spark: SparkSession, table: str, below: str) -> str | None:
+    """Largest key of a partitioned table strictly below ``below``, or None (also without the table)."""
+    if not spark.catalog.tableExists(table):
+        return None
+    return max((k for k in stored_keys(spark, table) if k < below), default=None)
 
 
 def latest_key_below(df: DataFrame, key_col: str, key: str) -> str | None:
-    """Largest snapshot key strictly below ``key`` (text order), or None."""
+    """Largest snapshot key of a flat table strictly below ``key`` (text order), or None."""
     return df.where(F.col(key_col) < key).agg(F.max(key_col)).first()[0]
 
 
 def _empty_partition(spark: SparkSession, table: str, key: str) -> None:
     """Replace the rows stored under ``key`` by none (a static overwrite also removes what an empty result leaves)."""
     *fields, key_field = spark.table(table).schema.fields
-    if has_partition(spark.table(table), key_field.name, key):
+    if key in stored_keys(spark, table):
         nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{key_field.name}` = '{key}') SELECT {nulls} WHERE false")
+        partition = f"PARTITION (`{key_field.name}` = '{key}')"
+        spark.sql(f"INSERT OVERWRITE TABLE {table} {partition} SELECT {nulls} WHERE false")
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {partition}")
 
 
 def overwrite_by_key(df: DataFrame, table: str, keys: Sequence[str] = ()) -> tuple[int, dict[str, int]]:
@@ -73,20 +92,12 @@ def overwrite_by_key(df: DataFrame, table: str, keys: Sequence[str] = ()) -> tup
     """
     spark = df.sparkSession
     cols = spark.table(table).columns
-    conf = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(conf, "static")
-    spark.conf.set(conf, "dynamic")
     obs = Observation("loaded")
-    try:
-        counts = [F.count_if(F.col(cols[-1]) == k).alias(f"key_{i}") for i, k in enumerate(keys)]
-        (df.select(*cols).observe(obs, F.count(F.lit(1)).alias("rows"), *counts)
-         .write.insertInto(table, overwrite=True))
-        spark.conf.set(conf, "static")
-        by_key = {k: int(obs.get[f"key_{i}"]) for i, k in enumerate(keys)}
-        for k in (k for k, n in by_key.items() if not n):
-            _empty_partition(spark, table, k)
-    finally:
-        spark.conf.set(conf, before)
+    counts = [F.count_if(F.col(cols[-1]) == k).alias(f"key_{i}") for i, k in enumerate(keys)]
+    df.select(*cols).observe(obs, F.count(F.lit(1)).alias("rows"), *counts).write.insertInto(table, overwrite=True)
+    by_key = {k: int(obs.get[f"key_{i}"]) for i, k in enumerate(keys)}
+    for k in (k for k, n in by_key.items() if not n):
+        _empty_partition(spark, table, k)
     return int(obs.get["rows"]), by_key
 
 
@@ -102,9 +113,18 @@ def overwrite_partition(df: DataFrame, table: str, key_col: str, key: str) -> in
 
 def _delete(spark: SparkSession, path: str) -> None:
     """Remove a folder this module created (staging)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+    fs, folder = hadoop_path(spark, path)
+    fs.delete(folder, True)
+
+
+@contextmanager
+def new_stage(spark: SparkSession, staging_root: str) -> Iterator[str]:
+    """Name of a new folder below ``staging_root``, removed afterwards."""
+    stage = f"{staging_root.rstrip('/')}/stage-{uuid.uuid4().hex}"
+    try:
+        yield stage
+    finally:
+        _delete(spark, stage)
 
 
 def write_counted(df: DataFrame, path: str) -> int:
@@ -119,16 +139,26 @@ def staged_overwrite(df: DataFrame, table: str, staging_root: str, keys: Sequenc
 
     Needed when ``df`` reads ``table`` itself.  Returns the number of staged rows.
     """
-    spark = df.sparkSession
-    stage = f"{staging_root.rstrip('/')}/stage-{uuid.uuid4().hex}"
-    try:
+    with new_stage(df.sparkSession, staging_root) as stage:
         n = write_counted(df, stage)
-        overwrite_partitions(spark.read.schema(df.schema).parquet(stage), table, keys)
-    finally:
-        _delete(spark, stage)
+        overwrite_partitions(df.sparkSession.read.schema(df.schema).parquet(stage), table, keys)
     return n
 
 
+def routed_overwrite(df: DataFrame, accepted: Column, targets: tuple[str, str], columns: tuple[list, list],
+                     staging_root: str, key: str) -> tuple[int, int]:
+    """Compute ``df`` once and store its rows under ``key`` in two tables: those with ``accepted`` in the first, all
+    others in the second, each with its own list of ``columns``.  Returns how many rows went to each."""
+    routed = df.withColumn("is_accepted", F.coalesce(accepted, F.lit(False)))
+    with new_stage(df.sparkSession, staging_root) as stage:
+        routed.write.partitionBy("is_accepted").parquet(stage)
+        # The schema is given, as a result without rows leaves no file to read it from.
+        staged = df.sparkSession.read.schema(routed.schema).parquet(stage)
+        written = [overwrite_partitions(staged.where(F.col("is_accepted") == first).select(*own), table, [key])
+                   for first, table, own in zip((True, False), targets, columns)]
+    return written[0], written[1]
+
+
 def loaded_counts(spark: SparkSession, table: str, key_col: str, keys: Iterable[str]) -> dict[str, int]:
     """Rows now stored under each key (partition-pruned reads)."""
     keys = list(keys)
@@ -159,9 +189,7 @@ def export_csv(df: DataFrame, path: str) -> str:
     output file requires.  Returns the path of the written file.
     """
     spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = hadoop_path(spark, path)
     if fs.exists(p):
         # Only an earlier export is replaced: refuse a folder holding anything an export does not write.
         names = [s.getPath().getName() for s in fs.listStatus(p)]

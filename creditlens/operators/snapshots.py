@@ -47,12 +47,6 @@ def last_n_keys(df: DataFrame, key_col: str, asof: str, n: int) -> DataFrame:
             .orderBy(F.col(key_col).desc()).limit(n))
 
 
-def latest_date_key(df: DataFrame, key_col: str, asof: str | _dt.date) -> str | None:
-    """For ``yyyy-MM-dd`` keys: the latest key on or before the as-of day (the same day included)."""
-    d = cal.to_date(asof)
-    return df.where(F.to_date(F.col(key_col)) <= F.lit(d)).agg(F.max(key_col)).first()[0]
-
-
 def distinct_date_keys(df: DataFrame, date_col: str, suffix: str = cal.DAILY) -> DataFrame:
     """Keys derived from a date or timestamp column instead of the stored partitions."""
     return (df.where(F.col(date_col).isNotNull())
@@ -77,36 +71,3 @@ def prev_composite_key(run_date: str | _dt.date, months_back: int = 2) -> str:
     d = cal.to_date(run_date)
     first = cal.py_add_months(d.replace(day=1), -months_back)
     return cal.composite_key(first.strftime("%Y%m"))
-
-
-def resolve_keys(keys: DataFrame, key_col: str, kind: str, run_date: str | _dt.date,
-                 primary: str | None = None) -> str | None:
-    """Typed resolver of the key a run reads.
-
-    * ``'P'`` (primary): the run day's key, else the day before; raises when neither exists.
-    * ``'S'`` (secondary): exactly the primary's day (``primary``), else the day before it; None when absent.
-    * ``'A'`` (as-of): the primary's day, else the latest earlier key.
-    """
-    d = cal.to_date(run_date)
-    day = F.substring(F.col(key_col), 1, 8)
-    if kind == "P":
-        today, before = d.strftime("%Y%m%d"), (d - _dt.timedelta(days=1)).strftime("%Y%m%d")
-        got = keys.where(day.isin(today, before)).agg(
-            F.max(F.when(day == today, F.col(key_col))).alias("t"),
-            F.max(F.when(day == before, F.col(key_col))).alias("b")).first()
-        key = got["t"] or got["b"]
-        if key is None:
-            raise LookupError(f"no snapshot for {today} or {before}")
-        return key
-    if primary is None:
-        raise ValueError("kinds 'S' and 'A' need the primary key")
-    pday = primary[:8]
-    if kind == "S":
-        prev = (cal.to_date(pday) - _dt.timedelta(days=1)).strftime("%Y%m%d")
-        got = keys.where(day.isin(pday, prev)).agg(
-            F.max(F.when(day == pday, F.col(key_col))).alias("t"),
-            F.max(F.when(day == prev, F.col(key_col))).alias("b")).first()
-        return got["t"] or got["b"]
-    if kind == "A":
-        return keys.where(day <= pday).agg(F.max(key_col)).first()[0]
-    raise ValueError(f"unknown resolver kind {kind!r}")

@@ -17,18 +17,19 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.functions.calendar import MONTH_END, composite_key, month_end_keys, to_date
 from creditlens.loads.audit import AuditEvent, AuditTrail, reconcile_event
-from creditlens.loads.tables import (ensure_table, export_csv, latest_key_below, loaded_counts, overwrite_partitions,
-                                     read_csv_export, staged_overwrite)
+from creditlens.loads.history import history, merge_snapshot
+from creditlens.loads.tables import (ensure_table, export_csv, latest_key_below, latest_stored_key, loaded_counts,
+                                     overwrite_partitions, read_csv_export, routed_overwrite, staged_overwrite, stored_keys)
+from creditlens.operators.snapshots import latest_key_at_or_below
 from creditlens.plans import arrears, audit_reports, filings, groups, indicators, procedures, ratings, waivers, watch
-
-AUDIT_TABLE = "audit_trail"
-
+from creditlens.sources.tables import key_col, snapshot
 
 def _path(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{name}"
@@ -38,7 +39,7 @@ def load(spark: SparkSession, result: DataFrame, *, warehouse: str, table: str,
          keys: Sequence[str], staged: bool) -> DataFrame:
     """Store ``result`` (rows of the snapshot ``keys`` only) with the audited load protocol; return the stored
     rows of those keys."""
-    audit = AuditTrail(spark, AUDIT_TABLE, _path(warehouse, AUDIT_TABLE), job)
+    audit = AuditTrail(spark, warehouse, job)
     audit.append(AuditEvent("start_job", table, ",".join(keys)))
     if ensure_table(spark, table, result.schema, [key_col], _path(warehouse, table)):
         audit.append(AuditEvent("target_table_creation_ok", table, ",".join(keys)))
@@ -61,12 +62,10 @@ def bref_triggers_job(spark: SparkSession, fin_statement: DataFrame, warehouse:
     earlier result (first run: none)."""
     flags = filings.trigger_flags(fin_statement, run_key)
     result = flags
-    if spark.catalog.tableExists(table):
-        target = spark.table(table)
-        prev_key = latest_key_below(target, "key_partition", run_key)
-        if prev_key is not None:
-            previous = target.where(F.col("key_partition") == prev_key)
-            result = filings.trigger_activation(flags, previous, run_key)
+    prev_key = latest_stored_key(spark, table, run_key)
+    if prev_key is not None:
+        previous = spark.table(table).where(F.col("key_partition") == prev_key)
+        result = filings.trigger_activation(flags, previous, run_key)
     return load(spark, result, warehouse=warehouse, table=table, key_col="key_partition", job="bref_triggers",
                 keys=[run_key], staged=True)
 
@@ -146,6 +145,78 @@ def audit_export_job(spark: SparkSession, audit_log: DataFrame, export_path: str
     return read_csv_export(spark, export_path, recent.schema)
 
 
+HISTORY_COLUMNS = ["cod_tiers_r4", "cd_raf_tete", "cd_prtf_rsk", "cd_ufo_comm", "coufid"]
+
+
+def reference_history_job(spark: SparkSession, cpty_ref: DataFrame, warehouse: str, table: str = "reference_history") -> DataFrame:
+    """All counterparty snapshots that the history lacks, merged into it one after another; returns the whole history,
+    one row per counterparty and unchanged period."""
+    keys = sorted(r[0] for r in cpty_ref.select("key_partition").distinct().collect())
+    audit = AuditTrail(spark, warehouse, "reference_history")
+    audit.append(AuditEvent("start_job", table, ",".join(keys)))
+    counts = {k: merge_snapshot(snapshot(cpty_ref, k), k, "cd_raf", HISTORY_COLUMNS, table, warehouse) for k in keys}
+    audit.append(*[AuditEvent("insert_partition", table, k, lines=n) for k, n in counts.items() if n is not None],
+                 AuditEvent("finish_job", table, ",".join(keys)))
+    return history(spark, table).select("cd_raf", "from_key", "to_key", *HISTORY_COLUMNS)
+
+
+def global_event_job(spark: SparkSession, risk_event: DataFrame, cpty_ref: DataFrame, warehouse: str, run_key: str = "202512310000",
+                     table: str = "global_event", rejects: str | None = None) -> DataFrame:
+    """The day's credit events with their counterparty's code.
+
+    An event without a code takes that of its counterparty in the latest reference snapshot.  Events that still have none
+    go to the table ``rejects`` (by default named after ``table``) with all their columns.
+    """
+    rejects = rejects or f"{table}_rejects"
+    audit = AuditTrail(spark, warehouse, "global_event")
+    audit.append(AuditEvent("start_job", table, run_key))
+    events = snapshot(risk_event, run_key).dropDuplicates(["id"])
+    reference_key = latest_key_at_or_below(cpty_ref, "key_partition", run_key)
+    codes = (cpty_ref.where(F.col("key_partition") == F.lit(reference_key)).groupBy(F.col("cod_tiers_r4").alias("reference_id"))
+             .agg(F.min("cd_raf").alias("code")))
+    # Only events without a code of their own take part in the join, so a very active counterparty is no burden to it.
+    missing = events.where("cod_raf is null").join(codes, F.col("cod_tiers_r4") == F.col("reference_id"), "left").drop("reference_id")
+    coded = events.where("cod_raf is not null").withColumn("code", F.col("cod_raf")).unionByName(missing)
+    litigation = F.when(F.col("top_litigation") == "1", True).when(F.col("top_litigation") == "0", False)
+    stored = ["id", "cod_tiers_r4", F.col("code").alias("cod_raf"), F.col("cod_type_event").alias("event_type_cod"),
+              F.col("date_event").alias("event_date"), F.col("cod_statut").alias("status_cod"), litigation.alias("litigation_flag"),
+              F.col("top_technical").alias("technical_flag"), "source_bank"]
+    as_read = [c for c in risk_event.columns if c != "key_partition"]
+    for name, columns in ((table, stored), (rejects, as_read)):
+        ensure_table(spark, name, coded.select(*columns, "key_partition").schema, ["key_partition"], _path(warehouse, name))
+    n, rejected = routed_overwrite(coded, F.col("code").isNotNull(), (table, rejects),
+                                   ([*stored, "key_partition"], [*as_read, "key_partition"]), _path(warehouse, "_staging"), run_key)
+    loaded = loaded_counts(spark, table, "key_partition", [run_key])[run_key]
+    audit.append(AuditEvent("insert_partition", table, run_key, lines=n, rejects=rejected),
+                 AuditEvent("insert_partition", rejects, run_key, lines=rejected),
+                 AuditEvent(reconcile_event(n, loaded), table, run_key, lines=loaded), AuditEvent("finish_job", table, run_key))
+    return spark.table(table).where(F.col("key_partition") == run_key)
+
+
+def warehouse_load_job(spark: SparkSession, tables: dict[str, DataFrame], warehouse: str, above: int = -1, suffix: str = "",
+                       at_once: int = 4) -> DataFrame:
+    """First load: every table stored in the warehouse, partitioned by its snapshot key, ``at_once`` tables side by side.
+
+    Returns one row per table and snapshot key: the stored rows and the id of the audit row that records them.  Ids are
+    larger than ``above`` and never given twice.  Catalog names get a ``suffix``.  A key that the source no longer has
+    goes from the warehouse too.
+    """
+    def load_one(name: str) -> list[tuple]:
+        df, table, audit = tables[name], name + suffix, AuditTrail(spark, warehouse, "warehouse_load", above)
+        key = key_col(df)
+        if ensure_table(spark, table, df.select(*[c for c in df.columns if c != key], key).schema, [key], _path(warehouse, name)):
+            audit.append(AuditEvent("target_table_creation_ok", table, ""))
+        written = overwrite_partitions(df, table, stored_keys(spark, table))
+        counts = {r[0]: r[1] for r in spark.table(table).groupBy(key).count().orderBy(key).collect()}
+        ids = audit.append(*[AuditEvent("insert_partition", table, k, lines=n) for k, n in counts.items()],
+                           AuditEvent(reconcile_event(written, sum(counts.values())), table, ",".join(counts)))
+        return [(name, k, n, i) for (k, n), i in zip(counts.items(), ids)]
+
+    with ThreadPoolExecutor(at_once) as pool:
+        rows = [r for found in pool.map(load_one, tables) for r in found]
+    return spark.createDataFrame(rows, "table_name string, snapshot_key string, n_rows bigint, cod_log bigint")
+
+
 # Independent statements in plain SQL of what the jobs store with their default parameters (oracles for tests).
 BREF_TRIGGERS_JOB_SQL = filings.TRIGGER_ACTIVATION_SQL
 
@@ -159,6 +230,25 @@ BANKRUPTCY_MONTHLY_JOB_SQL = groups.GROUP_REPRESENTATIVE_SQL.replace(
 
 AUDIT_EXPORT_JOB_SQL = audit_reports.AUDIT_RECENT_SQL
 
+REFERENCE_HISTORY_JOB_SQL = """
+WITH k AS (SELECT key_partition AS k, row_number() OVER (ORDER BY key_partition) AS n FROM (SELECT DISTINCT key_partition FROM cpty_ref)),
+r AS (SELECT DISTINCT cd_raf, cod_tiers_r4, cd_raf_tete, cd_prtf_rsk, cd_ufo_comm, coufid, n FROM cpty_ref JOIN k ON k = key_partition),
+g AS (SELECT *, n - row_number() OVER (PARTITION BY cd_raf, cod_tiers_r4, cd_raf_tete, cd_prtf_rsk, cd_ufo_comm, coufid ORDER BY n) AS run FROM r),
+p AS (SELECT cd_raf, min(n) AS a, max(n) AS b, cod_tiers_r4, cd_raf_tete, cd_prtf_rsk, cd_ufo_comm, coufid FROM g
+      GROUP BY cd_raf, cod_tiers_r4, cd_raf_tete, cd_prtf_rsk, cd_ufo_comm, coufid, run)
+SELECT cd_raf, f.k AS from_key, t.k AS to_key, cod_tiers_r4, cd_raf_tete, cd_prtf_rsk, cd_ufo_comm, coufid
+FROM p JOIN k f ON f.n = a LEFT JOIN k t ON t.n = b + 1
+"""
+
+GLOBAL_EVENT_JOB_SQL = """
+WITH c AS (SELECT cod_tiers_r4, min(cd_raf) AS code FROM cpty_ref
+           WHERE key_partition = (SELECT max(key_partition) FROM cpty_ref WHERE key_partition <= '202512310000') GROUP BY 1)
+SELECT DISTINCT id, e.cod_tiers_r4, coalesce(cod_raf, code), cod_type_event, date_event, cod_statut,
+       CASE top_litigation WHEN '1' THEN true WHEN '0' THEN false END, top_technical, source_bank, key_partition
+FROM risk_event e LEFT JOIN c ON c.cod_tiers_r4 = e.cod_tiers_r4
+WHERE key_partition = '202512310000' AND coalesce(cod_raf, code) IS NOT NULL
+"""
+
 
 GLOBAL_WATCH_EXTRA = ["phasys_type", "mgmt_entity", "phasys_type_date", "dsc_entity_structure_type",
                       "dsc_entity_structure_code", "dsc_entity_structure_label"]
@@ -175,14 +265,11 @@ def global_watch_job(spark: SparkSession, watchlist: DataFrame, mdc_status: Data
     ms = procedures.management_structure(risk_event, cpty_ref, ref_param, exposure, run_key, label_key).drop(
         "cod_raf").withColumnRenamed("cod_tiers_r4", "m_id")
     cur = view.join(ms, view["cod_tiers_r4"] == ms["m_id"], "left").drop("m_id")
-    prev = None
-    if spark.catalog.tableExists(table):
-        target = spark.table(table)
-        prev_key = latest_key_below(target, "key_partition", run_key)
-        if prev_key is not None:
-            prev = (target.where(F.col("key_partition") == prev_key)
-                    .select("cod_tiers_r4", "phasys_type", "phasys_type_date").dropDuplicates(["cod_tiers_r4"]))
-    if prev is None:
+    prev_key = latest_stored_key(spark, table, run_key)
+    if prev_key is not None:
+        prev = (spark.table(table).where(F.col("key_partition") == prev_key)
+                .select("cod_tiers_r4", "phasys_type", "phasys_type_date").dropDuplicates(["cod_tiers_r4"]))
+    else:
         prev = spark.createDataFrame([], "cod_tiers_r4 bigint, phasys_type string, phasys_type_date date")
     # The earlier partition holds one row per counterparty, so dating each current row is a single left join.
     result = (procedures.procedure_since(cur, prev, run_key)

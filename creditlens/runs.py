@@ -11,15 +11,14 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditlens.loads.audit import AuditTrail
 from creditlens.loads.drift import reconcile_load
 from creditlens.loads.tables import ensure_table, overwrite_partitions
-from creditlens.operators.lineage import checkpoint_dir
 from creditlens.plans import (arrears, audit_reports, counterparties, default_model, events, filings, groups,
-                              indicators, jobs, procedures, ratings, waivers, watch)
-from creditlens.plans.jobs import AUDIT_TABLE
-from creditlens.sources.tables import read_table, table_path
+                              indicators, jobs, procedures, ratings, readiness, waivers, watch)
+from creditlens.sources.tables import TABLE_KEYS, read_table, table_path
 from creditlens.streaming.event_state import event_state
 
 
@@ -269,12 +268,14 @@ def job_run_calendar(spark, root):
     return audit_reports.job_run_calendar(_t(spark, root, "audit_log"))
 
 
-# Whole jobs.  Their result tables live under ``warehouse`` (default: a folder inside the session's checkpoint
-# folder, one per input folder, so runs over different inputs never mix).
+# Whole jobs.  Their result tables live under a ``warehouse`` folder.
 
 def default_warehouse(spark: SparkSession, root: str) -> str:
+    """A folder for result tables in the one that the setting ``spark.creditlens.warehouse`` names, by default in Spark's
+    own warehouse.  Each application and input folder has its own, so ready-made runs never mix."""
+    folder = spark.conf.get("spark.creditlens.warehouse", None) or spark.conf.get("spark.sql.warehouse.dir")
     tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_dir(spark).rstrip('/')}/creditlens-tables-{tag}"
+    return f"{folder.rstrip('/')}/creditlens-{spark.sparkContext.applicationId}-{tag}"
 
 
 def _table(root: str, name: str) -> str:
@@ -313,6 +314,26 @@ def rating_downgrade_job(spark, root):
                                      table=_table(root, "rating_downgrade"))
 
 
+def reference_history_job(spark, root):
+    return jobs.reference_history_job(spark, _t(spark, root, "cpty_ref"), default_warehouse(spark, root), _table(root, "reference_history"))
+
+
+def global_event_job(spark, root):
+    return jobs.global_event_job(spark, _t(spark, root, "risk_event"), _t(spark, root, "cpty_ref"), default_warehouse(spark, root),
+                                 table=_table(root, "global_event"))
+
+
+def warehouse_load_job(spark, root):
+    """All source tables; audit ids follow those of the source's own audit log."""
+    tables = {t: _t(spark, root, t) for t in TABLE_KEYS}
+    above = tables["audit_log"].agg(F.coalesce(F.max("cod_log"), F.lit(-1))).first()[0]
+    return jobs.warehouse_load_job(spark, tables, f"{default_warehouse(spark, root)}/sources", above, _table(root, ""))
+
+
+def run_readiness(spark, root):
+    return readiness.run_readiness({t: _t(spark, root, t) for t in readiness.WATCH_INPUTS})
+
+
 def audit_export_job(spark, root):
     path = f"{default_warehouse(spark, root)}/exports/audit_recent"
     return jobs.audit_export_job(spark, _t(spark, root, "audit_log"), path)
@@ -373,7 +394,7 @@ def load_reconcile(spark, root):
     flags = filings.trigger_flags(_t(spark, root, "fin_statement"), "202512300000")
     ensure_table(spark, table, flags.schema, ["key_partition"], f"{wh}/{table}")
     n = overwrite_partitions(flags, table)
-    audit = AuditTrail(spark, AUDIT_TABLE, f"{wh}/{AUDIT_TABLE}", "load_reconcile")
+    audit = AuditTrail(spark, wh, "load_reconcile")
     return reconcile_load(spark, table, "key_partition", {"202512300000": n}, audit)
 
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
-from creditlens.loads.audit import AuditEvent, AuditTrail
+from creditlens.loads.audit import ID_BLOCK, AuditEvent, AuditTrail, audit_table
 from creditlens.loads.tables import ensure_table, overwrite_partitions, staged_overwrite
 from creditlens.plans import jobs
 from creditlens.sources.tables import read_table
@@ -58,7 +59,7 @@ def test_dc_waiver_and_bankruptcy_jobs(spark, sf_small, warehouse):
     out = jobs.bankruptcy_monthly_job(spark, *(read_table(spark, sf_small, t)
                                                for t in ("cpty_ref", "watchlist", "exposure")), warehouse, table=t2)
     assert_same_rows(out, sf_small, jobs.BANKRUPTCY_MONTHLY_JOB_SQL)
-    audit = spark.table(jobs.AUDIT_TABLE)
+    audit = spark.table(audit_table(warehouse))
     msgs = {r[0] for r in audit.where(F.col("cod_file") == t2).select("vls_message").collect()}
     assert {"start_job", "insert_partition", "Consistency Control OK", "finish_job"} <= msgs
     ids = [r[0] for r in audit.select("cod_log").collect()]
@@ -95,15 +96,18 @@ def test_staged_overwrite_of_a_table_read_by_its_own_plan(spark, scratch_dir):
     assert not os.path.exists(f"{wh}/_staging") or not os.listdir(f"{wh}/_staging")
 
 
-def test_audit_trail_numbers_after_the_largest_id(spark, scratch_dir):
-    wh = os.path.join(scratch_dir, f"audit-{uuid.uuid4().hex[:8]}")
-    table = _name("audit")
-    trail = AuditTrail(spark, table, f"{wh}/{table}", "job")
-    trail.append(AuditEvent("start_job", "t", "k"))
-    trail.append(AuditEvent("insert_partition", "t", "k", lines=5), AuditEvent("finish_job", "t", "k"))
-    rows = sorted(spark.table(table).select("cod_log", "flg_log", "cod_treatment", "vls_message", "int_lines")
-                  .collect())
-    assert [(r[0], r[1], r[2], r[3], r[4]) for r in rows] == [
-        (0, "S", "T", "start_job", None), (1, "I", "T", "insert_partition", "5"), (2, "S", "T", "finish_job", None)]
+def test_audit_trails_of_a_warehouse_never_share_ids(spark, warehouse):
+    def run(i: int) -> list[int]:
+        trail = AuditTrail(spark, warehouse, f"job{i}", above=250)
+        return trail.append(AuditEvent("start_job", "t", "k")) + trail.append(AuditEvent("insert_partition", "t", "k", lines=i), AuditEvent("finish_job", "t", "k"))
+
+    with ThreadPoolExecutor(4) as pool:
+        ids = list(pool.map(run, range(6)))
+    assert len(set(sum(ids, []))) == 18 and min(map(min, ids)) > 250
+    assert all(i[0] % ID_BLOCK == 0 and i == list(range(i[0], i[0] + 3)) for i in ids)
+    rows = sorted(tuple(r) for r in spark.table(audit_table(warehouse)).select("cod_log", "flg_log", "vls_message", "int_lines", "cod_job").collect())
+    assert rows == sorted(r for n, (a, b, c) in enumerate(ids) for r in (
+        (a, "S", "start_job", None, f"job{n}"), (b, "I", "insert_partition", str(n), f"job{n}"), (c, "S", "finish_job", None, f"job{n}")))
+    assert audit_table(warehouse) != audit_table(f"{warehouse}/other")
     with pytest.raises(ValueError):
-        trail.append(AuditEvent("no_such_event", "t", "k"))
+        AuditTrail(spark, warehouse, "job").append(AuditEvent("no_such_event", "t", "k"))

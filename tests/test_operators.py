@@ -93,13 +93,6 @@ def test_snapshot_resolvers(spark):
     assert [r[1] for r in snap.latest_snapshot(df, "kp", "202512301200").collect()] == [1]
     assert [r[1] for r in snap.last_of_month(df, "kp", "202512").collect()] == [2]
     assert snap.month_snapshots(df, "kp", "202511").count() == 0
-    assert snap.resolve_keys(df, "kp", "P", "2026-01-01") == "202512310000"
-    assert snap.resolve_keys(df, "kp", "S", "2025-12-31", primary="202512310000") == "202512310000"
-    assert snap.resolve_keys(df, "kp", "A", "2025-12-31", primary="202512250000") == "202511280001"
-    with pytest.raises(LookupError):
-        snap.resolve_keys(df, "kp", "P", "2026-02-01")
-    dates = spark.createDataFrame([("2025-12-01",), ("2025-12-05",)], "d string")
-    assert snap.latest_date_key(dates, "d", "2025-12-05") == "2025-12-05"
 
 
 def test_generic_aggregates(spark):

@@ -10,6 +10,7 @@ import uuid
 import pytest
 
 from creditlens import runs
+from creditlens.loads.audit import audit_table
 from creditlens.loads.tables import export_csv, read_csv_export
 from creditlens.plans import jobs, watch
 from creditlens.sources.tables import read_table
@@ -23,7 +24,7 @@ def test_a_rerun_without_rows_leaves_none(spark, scratch_dir, staged):
     assert load(rows, ["a", "b"]).count() == 3
     assert load(rows.where("id > 5"), ["a"]).count() == 0
     assert [tuple(r) for r in spark.table(name).collect()] == [(3, "b")]
-    events = [r.vls_message for r in spark.table(jobs.AUDIT_TABLE).where(f"cod_file = '{name}'").collect()]
+    events = [r.vls_message for r in spark.table(audit_table(f"{scratch_dir}/{name}")).where(f"cod_file = '{name}'").collect()]
     assert events.count("Consistency Control OK") == 2 and "Consistency Control KO" not in events
 
 
