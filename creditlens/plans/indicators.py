@@ -228,3 +228,21 @@ runs AS (SELECT *, sum(starts) OVER (PARTITION BY cod_raf, code_indicator ORDER
 SELECT cod_raf, code_indicator, min(k), max(k), count(*), max(k) = (SELECT max(k) FROM days)
 FROM runs GROUP BY cod_raf, code_indicator, run
 """
+
+
+def breaches_of_day(indicator_alert: DataFrame) -> DataFrame:
+    """Per counterparty of one snapshot, the set of its indicators in breach."""
+    return indicator_alert.groupBy("cod_raf").agg(F.collect_set(F.when(F.col("is_overage") == 1, F.col("code_indicator"))).alias("today"))
+
+
+def add_breaches(before: DataFrame | None, day: DataFrame) -> DataFrame:
+    """Month totals with one more day: the set of indicators ``breached`` so far, ``n_breach_days_month``, and
+    ``n_in_breach`` of the day, null for counterparties without indicators that day."""
+    if before is None:
+        rows = day.withColumns({"breached": F.array().cast("array<string>"), "n_breach_days_month": F.lit(0).cast("long")})
+    else:
+        rows = before.select("cod_raf", "breached", "n_breach_days_month").join(day, "cod_raf", "full_outer")
+    none = F.array().cast("array<string>")
+    return rows.select("cod_raf", F.when(F.col("today").isNotNull(), F.size("today").cast("long")).alias("n_in_breach"),
+                       F.array_union(F.coalesce("breached", none), F.coalesce("today", none)).alias("breached"),
+                       (F.coalesce("n_breach_days_month", F.lit(0)) + F.when(F.size(F.coalesce("today", none)) > 0, 1).otherwise(0)).alias("n_breach_days_month"))

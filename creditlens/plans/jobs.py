@@ -22,12 +22,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.functions.calendar import MONTH_END, composite_key, month_end_keys, to_date
+from creditlens.functions.calendar import DAILY, MONTH_END, composite_key, month_end_keys, run_key, to_date
 from creditlens.loads.audit import AuditEvent, AuditTrail, reconcile_event
 from creditlens.loads.history import history, merge_snapshot
 from creditlens.loads.tables import (ensure_table, export_csv, latest_key_below, latest_stored_key, loaded_counts,
                                      overwrite_partitions, read_csv_export, routed_overwrite, staged_overwrite, stored_keys)
-from creditlens.operators.snapshots import latest_key_at_or_below
+from creditlens.operators.comparison import changes, differing_buckets
+from creditlens.operators.snapshots import last_n_keys, latest_key_at_or_below
 from creditlens.plans import arrears, audit_reports, filings, groups, indicators, procedures, ratings, waivers, watch
 from creditlens.sources.tables import key_col, snapshot
 
@@ -193,9 +194,63 @@ def global_event_job(spark: SparkSession, risk_event: DataFrame, cpty_ref: DataF
     return spark.table(table).where(F.col("key_partition") == run_key)
 
 
+# What identifies a record in the tables of the change feed.
+RECORD_IDS = {"cpty_ref": ["cd_raf"], "watchlist": ["id"], "mdc_status": ["id"], "risk_event": ["id"], "fin_statement": ["num_fiche"],
+              "indicator_alert": ["alert_id"], "waiver_case": ["di_ndema", "c_id"]}
+
+
+def snapshot_delta_job(spark: SparkSession, tables: dict[str, DataFrame], warehouse: str, scheduled: str = "251231",
+                       table: str = "snapshot_delta") -> DataFrame:
+    """Records of each table that are new, gone or changed in the latest daily snapshot up to the day ``scheduled``
+    (``yyMMdd``), compared with the one before it; ``tables`` are some of those in ``RECORD_IDS``."""
+    run = spark.range(1).select(run_key(F.lit(scheduled))).first()[0]
+    result = spark.createDataFrame([], "run_key string, table_name string, record_id string, change string, key_before string, "
+                                       "key_after string, changed_columns array<string>")
+    for name, df in tables.items():
+        ids, key = RECORD_IDS[name], key_col(df)
+        daily = df.where(F.col(key).endswith(DAILY))
+        after, before = [*[r[0] for r in last_n_keys(daily, key, run, 2).collect()], None, None][:2]
+        if after is None:
+            continue
+        rows = lambda k: (df.where(F.col(key) == k) if k else df.limit(0)).drop(key)
+        record = F.array_join(F.array(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ids]), "/")
+        result = result.unionByName(changes(rows(before), rows(after), ids).select(
+            F.lit(run).alias("run_key"), F.lit(name).alias("table_name"), record.alias("record_id"), "change",
+            F.lit(before).cast("string").alias("key_before"), F.lit(after).alias("key_after"), "changed_columns"))
+    columns = result.columns
+    return load(spark, result, warehouse=warehouse, table=table, key_col="run_key", job="snapshot_delta", keys=[run], staged=False).select(*columns)
+
+
+def breach_month_to_date_job(spark: SparkSession, indicator_alert: DataFrame, warehouse: str, table: str = "breach_month_to_date") -> DataFrame:
+    """Breaches of each counterparty in the month so far, for every day on which it has indicators.
+
+    Days are added one by one.  Each stored day holds the totals of all counterparties of its month, so the next day reads
+    its own snapshot and those totals only; days already stored are skipped.
+    """
+    days = sorted(r[0] for r in indicator_alert.select("partition_key").distinct().where(F.col("partition_key").endswith(DAILY)).collect())
+    audit = AuditTrail(spark, warehouse, "breach_month_to_date")
+    stored = stored_keys(spark, table) if spark.catalog.tableExists(table) else []
+    new = [d for d in days if d not in stored]
+    if new and stored and new[0] < stored[-1]:
+        raise ValueError(f"{new[0]} comes before {stored[-1]}, which is already counted")
+    audit.append(AuditEvent("start_job", table, ",".join(new)))
+    events = []
+    for day in new:
+        today = indicators.breaches_of_day(snapshot(indicator_alert, day))
+        before = spark.table(table).where(F.col("partition_key") == stored[-1]) if stored and stored[-1][:6] == day[:6] else None
+        totals = indicators.add_breaches(before, today).withColumn("partition_key", F.lit(day))
+        ensure_table(spark, table, totals.schema, ["partition_key"], _path(warehouse, table))
+        events.append(AuditEvent("insert_partition", table, day, lines=overwrite_partitions(totals, table, [day])))
+        stored.append(day)
+    audit.append(*events, AuditEvent("finish_job", table, ",".join(new)))
+    return (spark.table(table).where("n_in_breach is not null")
+            .select("cod_raf", "partition_key", "n_in_breach", F.size("breached").cast("long").alias("n_breached_month"), "n_breach_days_month"))
+
+
 def warehouse_load_job(spark: SparkSession, tables: dict[str, DataFrame], warehouse: str, above: int = -1, suffix: str = "",
                        at_once: int = 4) -> DataFrame:
     """First load: every table stored in the warehouse, partitioned by its snapshot key, ``at_once`` tables side by side.
+    Checksums over all values tell whether the stored rows are those of the source.
 
     Returns one row per table and snapshot key: the stored rows and the id of the audit row that records them.  Ids are
     larger than ``above`` and never given twice.  Catalog names get a ``suffix``.  A key that the source no longer has
@@ -208,8 +263,9 @@ def warehouse_load_job(spark: SparkSession, tables: dict[str, DataFrame], wareho
             audit.append(AuditEvent("target_table_creation_ok", table, ""))
         written = overwrite_partitions(df, table, stored_keys(spark, table))
         counts = {r[0]: r[1] for r in spark.table(table).groupBy(key).count().orderBy(key).collect()}
+        same = differing_buckets(df, spark.table(table), [key]).isEmpty() and written == sum(counts.values())
         ids = audit.append(*[AuditEvent("insert_partition", table, k, lines=n) for k, n in counts.items()],
-                           AuditEvent(reconcile_event(written, sum(counts.values())), table, ",".join(counts)))
+                           AuditEvent(f"Consistency Control {'OK' if same else 'KO'}", table, ",".join(counts)))
         return [(name, k, n, i) for (k, n), i in zip(counts.items(), ids)]
 
     with ThreadPoolExecutor(at_once) as pool:
@@ -240,6 +296,24 @@ SELECT cd_raf, f.k AS from_key, t.k AS to_key, cod_tiers_r4, cd_raf_tete, cd_prt
 FROM p JOIN k f ON f.n = a LEFT JOIN k t ON t.n = b + 1
 """
 
+_DELTA_TABLES = {"cpty_ref": "key_partition", "watchlist": "key_partition", "mdc_status": "key_partition", "risk_event": "key_partition",
+                 "fin_statement": "key_partition", "indicator_alert": "partition_key", "waiver_case": "key_partition"}
+
+SNAPSHOT_DELTA_NEW_AND_GONE_SQL = " UNION ALL ".join(f"""
+SELECT '{t}', coalesce(a.r, b.r), CASE WHEN b.r IS NULL THEN 'new' ELSE 'gone' END
+FROM (SELECT DISTINCT {"di_ndema || '/' || coalesce(c_id::VARCHAR, '')" if t == "waiver_case" else RECORD_IDS[t][0] + "::VARCHAR"} AS r FROM {t}
+      WHERE {k} = (SELECT max({k}) FROM {t} WHERE {k} LIKE '%0000')) a
+FULL JOIN (SELECT DISTINCT {"di_ndema || '/' || coalesce(c_id::VARCHAR, '')" if t == "waiver_case" else RECORD_IDS[t][0] + "::VARCHAR"} AS r FROM {t}
+      WHERE {k} = (SELECT DISTINCT {k} FROM {t} WHERE {k} LIKE '%0000' ORDER BY 1 DESC LIMIT 1 OFFSET 1)) b ON a.r = b.r
+WHERE a.r IS NULL OR b.r IS NULL""" for t, k in _DELTA_TABLES.items())
+
+BREACH_MONTH_TO_DATE_JOB_SQL = """
+WITH d AS (SELECT DISTINCT cod_raf, partition_key AS k FROM indicator_alert WHERE partition_key LIKE '%0000'),
+b AS (SELECT DISTINCT cod_raf, partition_key AS k, code_indicator AS c FROM indicator_alert WHERE partition_key LIKE '%0000' AND is_overage = 1)
+SELECT d.cod_raf, d.k, count(DISTINCT b.c) FILTER (b.k = d.k), count(DISTINCT b.c), count(DISTINCT b.k)
+FROM d LEFT JOIN b ON b.cod_raf = d.cod_raf AND b.k <= d.k AND b.k[:6] = d.k[:6] GROUP BY 1, 2
+"""
+
 GLOBAL_EVENT_JOB_SQL = """
 WITH c AS (SELECT cod_tiers_r4, min(cd_raf) AS code FROM cpty_ref
            WHERE key_partition = (SELECT max(key_partition) FROM cpty_ref WHERE key_partition <= '202512310000') GROUP BY 1)

@@ -20,6 +20,7 @@ from creditlens.plans import (arrears, audit_reports, counterparties, default_mo
                               indicators, jobs, procedures, ratings, readiness, waivers, watch)
 from creditlens.sources.tables import TABLE_KEYS, read_table, table_path
 from creditlens.streaming.event_state import event_state
+from creditlens.streaming.trigger_state import trigger_state, update_trigger_state
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -330,6 +331,22 @@ def warehouse_load_job(spark, root):
     return jobs.warehouse_load_job(spark, tables, f"{default_warehouse(spark, root)}/sources", above, _table(root, ""))
 
 
+def snapshot_delta_job(spark, root):
+    tables = {t: _t(spark, root, t) for t in jobs.RECORD_IDS}
+    return jobs.snapshot_delta_job(spark, tables, default_warehouse(spark, root), table=_table(root, "snapshot_delta"))
+
+
+def breach_month_to_date_job(spark, root):
+    return jobs.breach_month_to_date_job(spark, _t(spark, root, "indicator_alert"), default_warehouse(spark, root), _table(root, "breach_month_to_date"))
+
+
+def trigger_state_stream(spark, root):
+    """All files of the filing table streamed in.  Each call starts a state of its own."""
+    path, work = table_path(root, "fin_statement"), f"{default_warehouse(spark, root)}/trigger_state-{uuid.uuid4()}"
+    update_trigger_state(spark, f"{path[:-1]}[{path[-1]}]", _t(spark, root, "fin_statement").schema, work)
+    return trigger_state(spark, work)
+
+
 def run_readiness(spark, root):
     return readiness.run_readiness({t: _t(spark, root, t) for t in readiness.WATCH_INPUTS})
 
