@@ -41,8 +41,9 @@ def text_parts(text: Column) -> Column:
 
 def _written(part: Column) -> Column:
     kind = F.coalesce(part["kind"], F.lit("text"))
+    # Without its slashes, no kind can write the mark that ends a turn.
     return F.when(kind == "text", escape(F.coalesce(part["text"], F.lit("")))).otherwise(
-        F.concat(F.lit("<"), escape(kind), F.lit(">")))
+        F.concat(F.lit("<"), F.replace(escape(kind), F.lit("/"), F.lit("&#47;")), F.lit(">")))
 
 
 def format_conversations(turns: DataFrame, tokens_per_unit: Mapping[str, float] = TOKENS_PER_UNIT,

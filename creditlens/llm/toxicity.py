@@ -160,21 +160,25 @@ def _places_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sequences(toxic_words: np.ndarray):
-    """Sequences of hashed words that hold a token labelled toxic, and some of the others."""
+    """Sequences of hashed words that hold a token labelled toxic, and some of the others, drawn by document and position."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, part in w.slices(pc.fill_null(batch.column("text"), "")):
                 words = w.split(part, w.ALPHANUMERIC)
                 own, label = _features(words), batch.column("label").slice(start, len(part)).to_numpy()
                 found = np.isin(own, toxic_words)
-                rows: dict[str, list] = {"words": [], "tags": []}
-                for y, a, b in zip(label, words.first[:-1], words.first[1:]):
-                    for i in range(a, b, SEQUENCE):
+                rows: dict[str, list] = {"words": [], "tags": [], "draw": []}
+                documents = w.mix(batch.column("doc_id").slice(start, len(part)).to_numpy().view(np.uint64))
+                for document, y, a, b in zip(documents, label, words.first[:-1], words.first[1:]):
+                    begins = np.arange(a, b, SEQUENCE)
+                    draws = w.mix(document + (begins - a).astype(np.uint64)).view(np.int64)
+                    for i, draw in zip(begins, draws):
                         j = min(i + SEQUENCE, b)
-                        if found[i:j].any() or int(words.hashes[i] & np.uint64(0xFFFF)) < PLAIN_SHARE * 0x10000:
+                        if found[i:j].any() or draw & 0xFFFF < PLAIN_SHARE * 0x10000:
                             rows["words"].append(own[i:j])
                             rows["tags"].append((found[i:j] & (y == 1)).astype(np.int32))
-                yield pa.RecordBatch.from_pydict({k: pa.array(v, pa.list_(pa.int32())) for k, v in rows.items()})
+                            rows["draw"].append(draw)
+                yield pa.RecordBatch.from_pydict({k: pa.array(v, pa.int64() if k == "draw" else pa.list_(pa.int32())) for k, v in rows.items()})
 
     return cut
 
@@ -211,12 +215,14 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 12_000
               .groupBy("word").agg(F.count("*").alias("n"), F.sum("first.label").alias("toxic")))
     telling = (counts.where((F.col("n") >= 3) & (F.col("toxic") > 0.5 * F.col("n")))
                .where(F.col("toxic") - share * F.col("n") > 4.8 * F.sqrt(share * (1 - share) * F.col("n"))).select("word").toArrow())
-    cut = sample.select("label", "text").mapInArrow(_sequences(telling.column("word").to_numpy()), "words array<int>, tags array<int>").limit(max_sequences).toArrow()
+    # In the order of a hash, so that neither the choice nor the model depends on which tasks end first.
+    cut = (sample.select("doc_id", "label", "text").mapInArrow(_sequences(telling.column("word").to_numpy()), "words array<int>, tags array<int>, draw bigint")
+           .orderBy("draw", "words").limit(max_sequences).toArrow())
     sequences, tags = np.zeros((SEQUENCE, len(cut)), np.int32), np.zeros((SEQUENCE, len(cut)), np.int32)
     for i, (words, own) in enumerate(zip(cut.column("words").to_pylist(), cut.column("tags").to_pylist())):
         sequences[:len(words), i], tags[:len(own), i] = words, own
     model = fit_field(sequences, tags)
-    known = others.mapInArrow(_evidence_of(model), "label int, toxic double, size double").toArrow()
+    known = others.mapInArrow(_evidence_of(model), "label int, toxic double, size double").toArrow().sort_by([("toxic", "ascending"), ("size", "ascending"), ("label", "ascending")])
     x = np.stack([known.column("toxic").to_numpy(), known.column("size").to_numpy()])
     model.calibration = tuple(_logistic(x, known.column("label").to_numpy()).tolist())
     return model

@@ -20,6 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditlens.operators.lineage import cut_lineage
+
 # A skippable frame with this number holds the dictionary.
 DICTIONARY_FRAME = 0x184D2A5D
 DICTIONARY_BYTES, SAMPLE_BYTES = 32 << 10, 2 << 20
@@ -116,8 +118,9 @@ def write_archives(pages: DataFrame, folder: str, date: str, min_revisit_bytes:
     record_id = lambda page: F.concat(F.lit("urn:page:"), F.coalesce(page.cast("string"), F.lit("")), F.lit(":"), F.col("payload_digest"))
     records = (pages.select("page_id", F.col("url").alias("uri"), F.coalesce("html", F.lit("")).alias("payload"))
                .withColumn("payload_digest", F.sha1("payload")))
-    stored = (records.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("payload_digest")
-              .agg(F.max("page_id").alias("stored_id"), F.count("*").alias("n")).where("n > 1 and stored_id is not null"))
+    # Written before the join, so that Spark can split the join of a payload that very many pages share.
+    stored = cut_lineage(records.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("payload_digest")
+                         .agg(F.max("page_id").alias("stored_id"), F.count("*").alias("n")).where("n > 1 and stored_id is not null"))
     # Texts don't take part in the join on digests, of which one may have very many pages.
     revisits = (records.select("page_id", "payload_digest").join(stored, "payload_digest").where(~F.col("page_id").eqNullSafe(F.col("stored_id")))
                 .select(F.col("page_id").alias("revisit_id"), F.col("payload_digest").alias("revisit_digest"), "stored_id").distinct())

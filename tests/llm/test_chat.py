@@ -44,5 +44,12 @@ def test_attachments_leave_placeholders_in_order(spark):
     assert (empty.formatted, empty.attachments, empty.attachment_tokens) == ("<turn user></turn>", [], 0)
 
 
+def test_no_kind_of_attachment_ends_a_turn(spark):
+    rows = [(1, 0, "user", [("/turn", None, "x", 1.0), ("text", "a", None, None)]), (1, 1, "assistant", [("text", "b", None, None)])]
+    formatted = chat.format_conversations(spark.createDataFrame(rows, f"conv_id int, turn int, role string, parts {chat.PARTS}"))
+    turns = formatted.select(chat.read_turns(F.col("formatted")).alias("t")).first().t
+    assert [tuple(t) for t in turns] == [("user", "<&#47;turn>a"), ("assistant", "b")]
+
+
 def test_empty_table(spark):
     assert chat.conversation_digests(spark.createDataFrame([], "conv_id long, turn int, role string, text string")).count() == 0
