@@ -159,6 +159,14 @@ def routed_overwrite(df: DataFrame, accepted: Column, targets: tuple[str, str],
     return written[0], written[1]
 
 
+def write_bucketed(df: DataFrame, name: str, location: str, column: str, buckets: int) -> DataFrame:
+    """Store ``df`` as the table ``name``, dealt into ``buckets`` by ``column`` and sorted by it, in place of what the table
+    held.  Tables with the same number of buckets are joined on that column without moving their rows."""
+    (df.repartition(buckets, column).write.mode("overwrite").option("path", location)
+     .bucketBy(buckets, column).sortBy(column).saveAsTable(name))
+    return df.sparkSession.table(name)
+
+
 def loaded_counts(spark: SparkSession, table: str, key_col: str, keys: Iterable[str]) -> dict[str, int]:
     """Rows now stored under each key (partition-pruned reads)."""
     keys = list(keys)

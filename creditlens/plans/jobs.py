@@ -26,10 +26,11 @@ from creditlens.functions.calendar import DAILY, MONTH_END, composite_key, month
 from creditlens.loads.audit import AuditEvent, AuditTrail, reconcile_event
 from creditlens.loads.history import history, merge_snapshot
 from creditlens.loads.tables import (ensure_table, export_csv, latest_key_below, latest_stored_key, loaded_counts,
-                                     overwrite_partitions, read_csv_export, routed_overwrite, staged_overwrite, stored_keys)
+                                     overwrite_partitions, read_csv_export, routed_overwrite, staged_overwrite, stored_keys,
+                                     write_bucketed)
 from creditlens.operators.comparison import changes, differing_buckets
 from creditlens.operators.snapshots import last_n_keys, latest_key_at_or_below
-from creditlens.plans import arrears, audit_reports, filings, groups, indicators, procedures, ratings, waivers, watch
+from creditlens.plans import arrears, audit_reports, credit_file, filings, groups, indicators, procedures, ratings, waivers, watch
 from creditlens.sources.tables import key_col, snapshot
 
 def _path(warehouse: str, name: str) -> str:
@@ -194,6 +195,20 @@ def global_event_job(spark: SparkSession, risk_event: DataFrame, cpty_ref: DataF
     return spark.table(table).where(F.col("key_partition") == run_key)
 
 
+def credit_file_job(spark: SparkSession, tables: dict[str, DataFrame], warehouse: str, run_key: str = "202512310000",
+                    table: str = "credit_file", buckets: int = 16) -> DataFrame:
+    """What all reports say about each counterparty of the day, in one row.
+
+    The counterparties and the result of each report are stored in buckets of their code first, so that joining them all
+    moves no row.  ``buckets`` should grow with the number of counterparties, to some million in each.
+    """
+    store = lambda df, name: write_bucketed(df, f"{table}_{name}", _path(warehouse, f"{table}_parts/{name}"), "cod_raf", buckets)
+    codes = store(credit_file.counterparties(tables["cpty_ref"], run_key), "codes")
+    found = {c: store(credit_file.by_code(part, codes, c), c) for c, part in credit_file.parts(tables, run_key).items()}
+    result = credit_file.combined(codes, found).withColumn("key_partition", F.lit(run_key))
+    return load(spark, result, warehouse=warehouse, table=table, key_col="key_partition", job="credit_file", keys=[run_key], staged=False)
+
+
 # What identifies a record in the tables of the change feed.
 RECORD_IDS = {"cpty_ref": ["cd_raf"], "watchlist": ["id"], "mdc_status": ["id"], "risk_event": ["id"], "fin_statement": ["num_fiche"],
               "indicator_alert": ["alert_id"], "waiver_case": ["di_ndema", "c_id"]}

@@ -331,6 +331,11 @@ def warehouse_load_job(spark, root):
     return jobs.warehouse_load_job(spark, tables, f"{default_warehouse(spark, root)}/sources", above, _table(root, ""))
 
 
+def credit_file_job(spark, root):
+    tables = {t: _t(spark, root, t) for t in TABLE_KEYS if t != "audit_log"}
+    return jobs.credit_file_job(spark, tables, default_warehouse(spark, root), table=_table(root, "credit_file"))
+
+
 def snapshot_delta_job(spark, root):
     tables = {t: _t(spark, root, t) for t in jobs.RECORD_IDS}
     return jobs.snapshot_delta_job(spark, tables, default_warehouse(spark, root), table=_table(root, "snapshot_delta"))

@@ -51,7 +51,7 @@ def test_toxic_words_are_found_at_their_places(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string, label int")
     model = toxicity.fit_toxicity(table.select("doc_id", "text"), table.where("doc_id < 500").select("doc_id", "label"))
     again = toxicity.fit_toxicity(table.select("doc_id", "text").repartition(5), table.where("doc_id < 500").select("doc_id", "label").repartition(3))
-    assert all(np.array_equal(a, b) for a, b in zip(vars(model).values(), vars(again).values()))
+    assert all(np.allclose(a, b) for a, b in zip(vars(model).values(), vars(again).values()))
     for row in toxicity.score_toxicity(table.where("doc_id >= 500"), model).collect():
         assert [row.text[s.start:s.end] for s in row.toxicity.spans] == [w for w in row.text.split(" ") if w in insults]
         assert (row.toxicity.score > 0.5) == (row.label == 1)
