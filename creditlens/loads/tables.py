@@ -46,15 +46,6 @@ def ensure_table(spark: SparkSession, name: str, schema: StructType, partition_c
     return True
 
 
-def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
-
-
-def is_empty(df: DataFrame) -> bool:
-    """True when the frame has no row (reads at most one row)."""
-    return df.isEmpty()
-
-
 def stored_keys(spark: SparkSession, table: str) -> list[str]:
     """Snapshot keys of a partitioned table, ascending, from the catalog's partition list: no data file is opened."""
     values = (r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect())
@@ -68,11 +59,6 @@ def latest_stored_key(spark: SparkSession, table: str, below: str) -> str | None
     return max((k for k in stored_keys(spark, table) if k < below), default=None)
 
 
-def latest_key_below(df: DataFrame, key_col: str, key: str) -> str | None:
-    """Largest snapshot key of a flat table strictly below ``key`` (text order), or None."""
-    return df.where(F.col(key_col) < key).agg(F.max(key_col)).first()[0]
-
-
 def _empty_partition(spark: SparkSession, table: str, key: str) -> None:
     """Replace the rows stored under ``key`` by none (a static overwrite also removes what an empty result leaves)."""
     *fields, key_field = spark.table(table).schema.fields
@@ -106,11 +92,6 @@ def overwrite_partitions(df: DataFrame, table: str, keys: Sequence[str] = ()) ->
     return overwrite_by_key(df, table, keys)[0]
 
 
-def overwrite_partition(df: DataFrame, table: str, key_col: str, key: str) -> int:
-    """Replace exactly the partition ``key`` of ``table`` with ``df`` (its key column is set to ``key``)."""
-    return overwrite_partitions(df.withColumn(key_col, F.lit(key)), table, [key])
-
-
 def _delete(spark: SparkSession, path: str) -> None:
     """Remove a folder this module created (staging)."""
     fs, folder = hadoop_path(spark, path)

@@ -1,29 +1,15 @@
-"""Choosing the right snapshot of a table.
+"""Choosing the right snapshot of a flat table.
 
-Each resolver is a small aggregation over the key column.  Two forms are offered where it matters:
-
-* ``*_key`` functions return the key as a Python string -- a one-row aggregate whose value is then used as a
-  literal, so the scans that follow prune on it (partition pruning / Parquet row-group statistics);
-* frame functions (``latest_snapshot``, ``last_of_month``) keep everything in one plan: the key is a one-row
-  aggregate joined back with a broadcast (one row, so always a safe broadcast).
-
-Keys are text ``yyyyMMdd`` + a 4-character suffix and compare as text.
+The keys come back as Python strings (or few rows), so that the scans that follow prune on literals.  Keys are text
+``yyyyMMdd`` + a 4-character suffix and compare as text.  Partitioned tables list their keys without a scan:
+see ``creditlens.loads.tables.stored_keys``.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.functions import calendar as cal
-
-
-def latest_key(df: DataFrame, key_col: str) -> str | None:
-    """Largest key of the table."""
-    return df.agg(F.max(key_col)).first()[0]
-
 
 def latest_key_below(df: DataFrame, key_col: str, asof: str) -> str | None:
     """Largest key strictly below ``asof``."""
@@ -35,39 +21,7 @@ def latest_key_at_or_below(df: DataFrame, key_col: str, asof: str) -> str | None
     return df.where(F.col(key_col) <= asof).agg(F.max(key_col)).first()[0]
 
 
-def latest_snapshot(df: DataFrame, key_col: str, asof: str) -> DataFrame:
-    """Rows of the latest snapshot at or below ``asof``, in one plan (broadcast one-row key)."""
-    k = df.where(F.col(key_col) <= asof).agg(F.max(key_col).alias("__k"))
-    return df.join(F.broadcast(k), F.col(key_col) == F.col("__k")).drop("__k")
-
-
 def last_n_keys(df: DataFrame, key_col: str, asof: str, n: int) -> DataFrame:
     """The ``n`` largest distinct keys at or below ``asof`` (a reload window)."""
     return (df.where(F.col(key_col) <= asof).select(key_col).distinct()
             .orderBy(F.col(key_col).desc()).limit(n))
-
-
-def distinct_date_keys(df: DataFrame, date_col: str, suffix: str = cal.DAILY) -> DataFrame:
-    """Keys derived from a date or timestamp column instead of the stored partitions."""
-    return (df.where(F.col(date_col).isNotNull())
-            .select(cal.date_key(F.to_date(F.col(date_col)), suffix).alias("date_key")).distinct())
-
-
-def month_snapshots(df: DataFrame, key_col: str, month: str) -> DataFrame:
-    """Rows of the daily snapshots of ``month`` (``yyyyMM``): keys starting with the month and ending in '0'."""
-    k = F.col(key_col)
-    return df.where(k.startswith(month) & k.endswith("0"))
-
-
-def last_of_month(df: DataFrame, key_col: str, month: str) -> DataFrame:
-    """Rows of the month's last daily snapshot, in one plan (broadcast one-row key)."""
-    m = month_snapshots(df, key_col, month)
-    k = m.agg(F.max(key_col).alias("__k"))
-    return m.join(F.broadcast(k), F.col(key_col) == F.col("__k")).drop("__k")
-
-
-def prev_composite_key(run_date: str | _dt.date, months_back: int = 2) -> str:
-    """Month-end composite key of the month ``months_back`` before the run date's month (its last weekday)."""
-    d = cal.to_date(run_date)
-    first = cal.py_add_months(d.replace(day=1), -months_back)
-    return cal.composite_key(first.strftime("%Y%m"))

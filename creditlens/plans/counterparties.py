@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.functions.rules import in_any, slot_pick, yn
-from creditlens.operators.joins import lookup_join
 from creditlens.operators.lineage import cut_lineage
 from creditlens.sources.tables import snapshot
 
@@ -37,7 +36,7 @@ def slot_unit_pick(cpty_ref: DataFrame, ref_param: DataFrame, key: str = "202512
         "cd_raf", slot_pick("ctrres", "cosgst", PRINCIPAL_ROLE).alias("piv_unit"),
         yn(in_any("coufid", "model_ctrres")).alias("unit_in_model"))
     labels = unit_labels(ref_param, label_key)
-    return (lookup_join(c, labels, c["piv_unit"] == labels["l_unit"])
+    return (c.join(labels, c["piv_unit"] == labels["l_unit"], "left")
             .select("cd_raf", "piv_unit", "unit_label", "unit_in_model"))
 
 

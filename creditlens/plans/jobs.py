@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 from creditlens.functions.calendar import DAILY, MONTH_END, composite_key, month_end_keys, run_key, to_date
 from creditlens.loads.audit import AuditEvent, AuditTrail, reconcile_event
 from creditlens.loads.history import history, merge_snapshot
-from creditlens.loads.tables import (ensure_table, export_csv, latest_key_below, latest_stored_key, loaded_counts,
+from creditlens.loads.tables import (ensure_table, export_csv, latest_stored_key, loaded_counts,
                                      overwrite_partitions, read_csv_export, routed_overwrite, staged_overwrite, stored_keys,
                                      write_bucketed)
 from creditlens.operators.comparison import changes, differing_buckets
-from creditlens.operators.snapshots import last_n_keys, latest_key_at_or_below
+from creditlens.operators.snapshots import last_n_keys, latest_key_at_or_below, latest_key_below
 from creditlens.plans import arrears, audit_reports, credit_file, filings, groups, indicators, procedures, ratings, waivers, watch
 from creditlens.sources.tables import key_col, snapshot
 

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from creditlens.functions.calendar import key_to_date
 from creditlens.functions.rules import in_any, slot_pick
-from creditlens.operators.joins import lookup_join
 from creditlens.plans.counterparties import PRINCIPAL_ROLE, unit_labels
 from creditlens.plans.events import SAFEGUARD_CODES
 from creditlens.plans.groups import exposure_global
@@ -119,7 +118,7 @@ def _slot_units(cpty_ref: DataFrame, ref_param: DataFrame, key: str, label_key:
         F.when(in_any(slot_pick("ctrres", "cosgst", PRINCIPAL_ROLE), "model_ctrres"), F.col("coufid"))
         .alias("slot_unit")).dropDuplicates(["s_raf"])
     labels = unit_labels(ref_param, label_key)
-    return lookup_join(c, labels, c["slot_unit"] == labels["l_unit"]).drop("l_unit").withColumnRenamed(
+    return c.join(labels, c["slot_unit"] == labels["l_unit"], "left").drop("l_unit").withColumnRenamed(
         "unit_label", "slot_label")
 
 

@@ -9,12 +9,11 @@ the parameter table: J and J-1 notes use the scale stored under J-1's key, M-12
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.functions.calendar import year_ago_key
 from creditlens.functions.rules import allowed_pairs, band, delta_text
-from creditlens.operators.joins import lookup_join
 from creditlens.operators.latest import desc, top_ranked
 from creditlens.sources.tables import snapshot, snapshots
 
@@ -77,7 +76,7 @@ def rating_rank_stage(rating_note: DataFrame, ref_param: DataFrame, key: str = "
     """Latest ratings with the scale rank of their note and the stage band of that rank."""
     base = rating_latest(rating_note, key)
     scale = rating_scale(ref_param, scale_key)
-    j = lookup_join(base, scale, (base["cod_agence"] == scale["s_agence"]) & (base["cod_note"] == scale["s_note"]))
+    j = base.join(scale, (base["cod_agence"] == scale["s_agence"]) & (base["cod_note"] == scale["s_note"]), "left")
     return j.select(*LATEST_COLUMNS, "rank", band("rank", STAGE_EDGES, [1, 2, 3]).alias("stage"))
 
 
@@ -116,7 +115,7 @@ def rating_change(rating_note: DataFrame, ref_param: DataFrame, cpty_ref: DataFr
             return df.withColumn(out, F.lit(None).cast("int"))
         sc = scale.select(F.col("s_agence").alias(f"{out}_a"), F.col("s_note").alias(f"{out}_n"),
                           F.col("rank").alias(out))
-        j = lookup_join(df, sc, (df["cod_emetteur"] == sc[f"{out}_a"]) & (F.col(note) == sc[f"{out}_n"]))
+        j = df.join(sc, (df["cod_emetteur"] == sc[f"{out}_a"]) & (F.col(note) == sc[f"{out}_n"]), "left")
         return j.drop(f"{out}_a", f"{out}_n")
 
     r = ranked(lined, s_prev, "j.note", "cod_rang_j")
@@ -174,3 +173,15 @@ SELECT b.*, s.rank,
        CASE WHEN s.rank IS NULL THEN NULL WHEN s.rank <= 7 THEN 1 WHEN s.rank <= 10 THEN 2 ELSE 3 END AS stage
 FROM b LEFT JOIN s ON s.cod_val = b.cod_agence AND s.cod_val_2 = b.cod_note
 """
+
+
+def rating_stage_migration(rating_note: DataFrame, ref_param: DataFrame, cpty_ref: DataFrame, run_key: str = "202512310000") -> DataFrame:
+    """Counterparties by the rating stage they had a year ago and have now, per agency and rating type, and their share of
+    those that had the same stage.  A missing rating or rank is the stage 'none'; one with tied ratings counts in each."""
+    stage = lambda c: F.coalesce(c, F.lit("none"))
+    moves = (rating_change(rating_note, ref_param, cpty_ref, run_key)
+             .groupBy("cod_agence", "cod_type_note", stage(F.col("cod_stage_m12")).alias("stage_before"),
+                      stage(band("cod_rang_j", STAGE_EDGES, ["1", "2", "3"])).alias("stage_now"))
+             .agg(F.countDistinct("cod_tiers_r4").alias("n")))
+    before = Window.partitionBy("cod_agence", "cod_type_note", "stage_before")
+    return moves.withColumn("share", F.col("n") / F.sum("n").over(before))

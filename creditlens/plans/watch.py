@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.functions.calendar import to_date, within_days
@@ -317,3 +317,31 @@ def _status_latest_rows(s: DataFrame) -> DataFrame:
     return top_ranked(s, ["cod_tiers_r4"], order).where(
         F.col("status_update_date").isNotNull() & F.col("last_update_date").isNotNull()
         & F.col("bank_code").isNotNull())
+
+
+def watch_default_curve(watchlist: DataFrame, key: str = "202512310000") -> DataFrame:
+    """Share of stays on watch levels 0 to 2 not yet in default, by days since the stay began (Kaplan-Meier estimate).
+
+    A stay defaults when the counterparty next enters level 3; one that hasn't is followed up to the snapshot's day.
+    """
+    end = F.lit(to_date(key))
+    rows = snapshot(watchlist, key).dropDuplicates(["id"]).where(F.col("date_start_wl") <= end)
+    later = Window.partitionBy("cod_tiers_r4").orderBy(F.unix_date("date_start_wl")).rangeBetween(1, Window.unboundedFollowing)
+    stays = rows.withColumn("default_day", F.min(F.when(F.col("wl_level") == 3, F.col("date_start_wl"))).over(later)).where("wl_level in (0, 1, 2)")
+    ends = (stays.groupBy("wl_level", F.datediff(F.coalesce("default_day", end), "date_start_wl").alias("days"))
+            .agg(F.count("*").alias("n"), F.count("default_day").alias("n_defaults")))
+    # One row per level and number of days is left, so windows over a level stay small.
+    level = Window.partitionBy("wl_level")
+    at_risk = ends.withColumn("n_at_risk", F.sum("n").over(level.orderBy(F.desc("days")))).where("n_defaults > 0")
+    share = F.product(1 - F.col("n_defaults") / F.col("n_at_risk")).over(level.orderBy("days").rowsBetween(Window.unboundedPreceding, 0))
+    return at_risk.select("wl_level", "days", "n_at_risk", "n_defaults", share.alias("share_not_defaulted"))
+
+
+WATCH_DEFAULT_CURVE_SQL = """
+WITH w AS (SELECT DISTINCT id, cod_tiers_r4 AS c, wl_level AS l, date_start_wl AS s FROM watchlist
+           WHERE key_partition = '202512310000' AND date_start_wl <= DATE '2025-12-31'),
+t AS (SELECT l, s, (SELECT min(d.s) FROM w d WHERE d.c = w.c AND d.l = 3 AND d.s > w.s) AS e FROM w WHERE l IN (0, 1, 2)),
+u AS (SELECT l, coalesce(e, DATE '2025-12-31') - s AS n, e IS NOT NULL AS hit FROM t),
+d AS (SELECT l, n, count(*) AS hits, (SELECT count(*) FROM u x WHERE x.l = u.l AND x.n >= u.n) AS risk FROM u WHERE hit GROUP BY l, n)
+SELECT l, n, risk, hits, product(1 - hits / risk) OVER (PARTITION BY l ORDER BY n) FROM d
+"""

@@ -120,6 +120,10 @@ def rating_change(spark, root):
                                  _t(spark, root, "cpty_ref"))
 
 
+def rating_stage_migration(spark, root):
+    return ratings.rating_stage_migration(_t(spark, root, "rating_note"), _t(spark, root, "ref_param"), _t(spark, root, "cpty_ref"))
+
+
 # Groups in default.
 
 def exposure_global(spark, root):
@@ -247,6 +251,10 @@ def past_due_60(spark, root):
     return watch.past_due(_t(spark, root, "watchlist"), _t(spark, root, "risk_event"), days=60)
 
 
+def watch_default_curve(spark, root):
+    return watch.watch_default_curve(_t(spark, root, "watchlist"))
+
+
 # Audit log.
 
 def audit_recent(spark, root):

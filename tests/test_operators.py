@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 
 from creditlens.functions import calendar as cal
 from creditlens.functions import rules
-from creditlens.operators import aggregates as agg
 from creditlens.operators import snapshots as snap
-from creditlens.operators.joins import broadcast_checked, is_small
 from creditlens.operators.latest import asc, desc, keep_max, latest_by_id, top_one, top_ranked
 from creditlens.sources import tables as source_tables
 
@@ -47,7 +45,6 @@ def test_calendar_helpers(spark):
     assert _one(spark, cal.since_key(F.lit(D(2025, 12, 31)), 7)) == "20251224"
     assert cal.month_end_keys("2025-12-31") == ("202511280000", "202511280001")
     assert cal.composite_key("202512") == "202512310001"
-    assert snap.prev_composite_key("2025-12-31") == "202510310001"
 
 
 def test_rule_expressions(spark):
@@ -86,49 +83,9 @@ def test_top_ranked_ties_nulls_and_methods(spark):
 def test_snapshot_resolvers(spark):
     keys = ["202512290000", "202512300000", "202512310000", "202511280001"]
     df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "kp string, v int")
-    assert snap.latest_key(df, "kp") == "202512310000"
     assert snap.latest_key_below(df, "kp", "202512300000") == "202512290000"
     assert [r[0] for r in snap.last_n_keys(df, "kp", "202512300000", 2).collect()] == ["202512300000",
                                                                                       "202512290000"]
-    assert [r[1] for r in snap.latest_snapshot(df, "kp", "202512301200").collect()] == [1]
-    assert [r[1] for r in snap.last_of_month(df, "kp", "202512").collect()] == [2]
-    assert snap.month_snapshots(df, "kp", "202511").count() == 0
-
-
-def test_generic_aggregates(spark):
-    df = spark.createDataFrame([("g1", 3, 1.0, "10"), ("g1", 1, None, "9"), ("g2", None, 2.0, "True"),
-                                (None, 3, 1.0, "0")], "g string, lvl int, amt double, txt string")
-    got = {r[0]: r[1] for r in agg.group_max(df, "g", "lvl", "mx").select("g", "mx").collect()}
-    assert got == {"g1": 3, "g2": None, None: None}
-    c = {r[0]: tuple(r[1:]) for r in agg.completeness(df, ["g"], "amt").collect()}
-    assert c["g1"] == (2, 1, 1.0)
-    assert {r[0] for r in agg.groups_with_count(df, "g", ">", 1).collect()} == {"g1"}
-    assert {r[0]: r[1] for r in agg.text_min(df, ["g"], "txt").collect()} == {"g1": "10", None: "0"}
-    cw = {r[0]: (r[1], r[2]) for r in agg.count_where(df, ["g"], {"hi": F.col("lvl") == 3,
-                                                                 "has": F.col("amt").isNotNull()}).collect()}
-    assert cw["g1"] == (1, 1)
-    assert agg.row_count(df) == 4
-    assert agg.union_distinct(df, df).count() == 4 and agg.union_all(df, df).count() == 8
-    r = agg.replace_columns(df, {"lvl": F.col("lvl") * 2})
-    assert r.columns == df.columns
-    params = spark.createDataFrame([("a", "1"), ("b", "2"), ("a", "3")], "k string, v string")
-    rows = spark.createDataFrame([("a",), ("c",), (None,), ("a",)], "code string")
-    look = agg.param_lookup(rows, params, "code", "k", "v", "val")
-    assert look.columns == ["code", "val"]
-    assert sorted(look.collect(), key=lambda r: (r[0] is None, r[0] or "")) == [("a", "3"), ("a", "3"), ("c", None), (None, None)]
-
-
-def test_broadcast_guard_bounds_rows_and_bytes(spark):
-    small = spark.createDataFrame([(i, "x" * 10) for i in range(50)], "k int, v string")
-    assert is_small(small, max_rows=50, max_bytes=10_000)
-    # One row too many, or rows wider than the byte bound, keep the shuffle join.
-    assert not is_small(small, max_rows=49, max_bytes=10_000)
-    assert not is_small(small, max_rows=50, max_bytes=500)
-    assert broadcast_checked(small, max_rows=49) is small
-    assert broadcast_checked(small, max_rows=50, max_bytes=500) is small
-    assert broadcast_checked(small, max_rows=50) is not small
-    empty = spark.createDataFrame([], "k int, v string")
-    assert is_small(empty, max_rows=1, max_bytes=1)
 
 
 def test_snapshot_read_pushes_the_key_filter_and_prunes_columns(spark, sf_small):

@@ -4,6 +4,7 @@ of the same rule, against exact counts within the promised tolerance, or by thei
 from __future__ import annotations
 
 import math
+from collections import Counter, defaultdict
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -191,3 +192,14 @@ def test_load_reconcile_records_ok(spark, sf_small):
     assert len(rows) == 1
     assert rows[0]["event"] == "Consistency Control OK"
     assert rows[0]["computed_rows"] == rows[0]["loaded_rows"] == runs.trigger_flags(spark, sf_small).count()
+
+
+def test_rating_stage_migration_counts_counterparties(spark, sf_small):
+    stage = lambda rank: "none" if rank is None else "1" if rank <= 7 else "2" if rank <= 10 else "3"
+    moves, totals = defaultdict(set), Counter()
+    for r in runs.rating_change(spark, sf_small).collect():
+        moves[r.cod_agence, r.cod_type_note, r.cod_stage_m12 or "none", stage(r.cod_rang_j)].add(r.cod_tiers_r4)
+    for k, members in moves.items():
+        totals[k[:3]] += len(members)
+    found = {tuple(r)[:4]: (r.n, round(r.share, 9)) for r in runs.rating_stage_migration(spark, sf_small).collect()}
+    assert found == {k: (len(m), round(len(m) / totals[k[:3]], 9)) for k, m in moves.items()}
