@@ -87,7 +87,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the inner product; ties go to the smaller
     ``vec_id``, and fewer than ``k`` rows come back if there are fewer others.  Exact repeats of a row count once.  If
     different vectors share an id, they aren't candidates for each other's queries, which are then one query with the
-    best scores of all.  Missing components of shorter vectors count as 0.  Every block of queries meets every block of
+    best scores of all.  Missing components of shorter vectors count as 0.  Scores must fit 64 bits.  Every block of queries meets every block of
     candidates, so the work is that of the full comparison that exact search is.
     """
     vectors = vectors.dropDuplicates(["vec_id", "vector"])

@@ -116,9 +116,9 @@ def pack_fitted(documents: DataFrame, tokenizer: str, end_id: int, size: int = 4
     ``tokenizer`` is the path of a tokenizer's JSON file; ``end_id`` follows each document.  A document of at most
     ``size`` tokens stays in one piece; a longer one becomes full sequences and a rest.  Returns one row per sequence:
     ``sequence_id``, ``n_tokens``, ``ids`` (little-endian, unsigned, 16-bit if all ids fit, else 32-bit),
-    ``cumulative_lengths`` (0 and the end of each segment; positions restart at each but the last), ``doc_ids`` and
-    ``starts`` (each segment's document and its tokens before the segment).  ``matrices`` makes padded matrices of such
-    rows.  Null and empty texts have just ``end_id``; rows that repeat a ``doc_id`` are packed each on its own.
+    ``cumulative_lengths`` (0 and the end of each segment), ``doc_ids`` and ``starts`` (each segment's document and its tokens
+    before the segment) and ``position_resets`` (where positions start again at 0).  ``matrices`` makes padded matrices of
+    such rows.  Null and empty texts have just ``end_id``; rows that repeat a ``doc_id`` are packed each on its own.
     """
     definition = read_tokenizer(tokenizer)
     largest = max(TextEncoder.of(definition).largest_id, end_id)
@@ -126,7 +126,8 @@ def pack_fitted(documents: DataFrame, tokenizer: str, end_id: int, size: int = 4
     return (documents.select("doc_id", "text")
             .mapInArrow(_packer(definition, end_id, size, np.uint16 if largest < 1 << 16 else np.uint32),
                         f"n_tokens int, ids binary, cumulative_lengths array<int>, doc_ids array<{id_type}>, starts array<bigint>")
-            .select(F.monotonically_increasing_id().alias("sequence_id"), "*"))
+            .select(F.monotonically_increasing_id().alias("sequence_id"), "*",
+                    F.slice("cumulative_lengths", 1, F.size("cumulative_lengths") - 1).alias("position_resets")))
 
 
 def matrices(rows: pa.Table, size: int, pad_id: int) -> tuple[np.ndarray, np.ndarray]:

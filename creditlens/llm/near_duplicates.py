@@ -193,7 +193,7 @@ def _pairs_by_differences(met: DataFrame, sets: DataFrame, percent: int) -> Data
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
-    """Groups of documents (``doc_id``, ``text``) linked by a Jaccard similarity of at least ``percent`` %.
+    """Groups of documents (``doc_id``, a whole number, and ``text``) linked by a Jaccard similarity of at least ``percent`` %.
 
     Sets hold the distinct runs of ``shingle_words`` words between white space, with A-Z lower-cased; a shorter text is
     one run.  Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` it

@@ -61,6 +61,7 @@ def test_fitted_sequences_keep_documents_whole(spark, rows, expected, tokenizer_
     pieces = []
     for row, places, r in zip(matrix, positions, table.to_pylist()):
         assert r["cumulative_lengths"][-1] == r["n_tokens"] <= 512
+        assert r["position_resets"] == np.flatnonzero(places[:r["n_tokens"]] == 0).tolist()
         for doc, start, a, b in zip(r["doc_ids"], r["starts"], r["cumulative_lengths"], r["cumulative_lengths"][1:]):
             pieces.append((doc, start, row[a:b].tolist()))
             assert places[a:b].tolist() == list(range(b - a))
