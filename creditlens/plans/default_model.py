@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.functions.calendar import key_to_date
+from creditlens.operators.lineage import cut_lineage
 from creditlens.sources.tables import snapshot
 
 # Share of counterparties (by hash of their id) used for training; the rest is held out.
@@ -85,8 +86,9 @@ def train_split(id_col: str = "cod_tiers_r4") -> F.Column:
 def default_status_model(mdc_status: DataFrame, arrears_stock: DataFrame, risk_event: DataFrame,
                          watchlist: DataFrame, key: str = "202512310000") -> DataFrame:
     """Score every counterparty: columns cod_tiers_r4, label, p_default, in_training."""
-    data = default_features(mdc_status, arrears_stock, risk_event, watchlist, key).withColumn(
-        "in_training", train_split())
+    # Scaling, every step of the fit and scoring read the features, so they are computed once.
+    data = cut_lineage(default_features(mdc_status, arrears_stock, risk_event, watchlist, key).withColumn(
+        "in_training", train_split()))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),

@@ -11,6 +11,8 @@
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -206,6 +208,8 @@ _STATUS_FIELDS = ["id", "bank_code", "status", "status_update_date", "last_updat
                   "top_pp", "date_end_pp", "default_entry_date", "top_forb", "entity_total_arrears_amount",
                   "consolidated_total_arrears_amount", "consolidated_total_commitment", "commitment_date",
                   "top_significant_arrears", "significant_arrears_step"]
+# The latest status record of a counterparty has the greatest of these, compared in this order.
+_STATUS_ORDER = ["status_update_date", "last_update_date", "bank_code"]
 
 
 def watch_view(watchlist: DataFrame, mdc_status: DataFrame, risk_event: DataFrame, cpty_ref: DataFrame,
@@ -220,90 +224,60 @@ def watch_view(watchlist: DataFrame, mdc_status: DataFrame, risk_event: DataFram
     largest id, all else from their latest status records (status date, update time, bank).
     Distinct rows.
     """
-    rows = watch_rows(watchlist, key)
     s = snapshot(mdc_status, key)
-    rec = F.struct(*[F.col(c) for c in _STATUS_FIELDS])
-    by_bank = (s.groupBy("cod_tiers_r4", "bank_code").agg(F.max(rec).alias("sb"))
-               .select(F.col("cod_tiers_r4").alias("b_id"), F.col("bank_code").alias("b_bank"), "sb"))
-    # The record with the largest id of each counterparty is the largest of its per-bank records.
-    by_id = by_bank.groupBy(F.col("b_id").alias("i_id")).agg(F.max("sb").alias("si"))
+    record = F.struct(*_STATUS_FIELDS)
+    # One record per counterparty and bank, so that a counterparty with very many records stays small in the joins below.
+    by_bank = s.groupBy("cod_tiers_r4", "bank_code").agg(
+        F.max(record).alias("record"), F.max(F.struct(*_STATUS_ORDER)).alias("latest"))
+    known = (watch_rows(watchlist, key).join(by_bank, "cod_tiers_r4", "full").groupBy("cod_tiers_r4")
+             .agg(F.max("cur").alias("cur"), F.max("prev").alias("prev"), F.max("record").alias("last"),
+                  F.max(F.when(F.col("bank_code") == F.col("cur.mdc_bank_code"), F.col("record"))).alias("of_bank"),
+                  F.max(F.when(F.col("cur").isNull(), F.col("latest"))).alias("latest")))
+    # The latest status records of those without an open watch row.  One without any (nulls in the compared fields) keeps
+    # its record with the largest id.
+    latest = s.select(F.col("cod_tiers_r4").alias("l_id"), record.alias("found"))
     codes = (snapshot(cpty_ref, key).select(F.col("cod_tiers_r4").alias("k_id"), F.col("cd_raf").alias("cod_raf"))
              .dropDuplicates(["k_id"]))
     flags = event_flags(risk_event, key).withColumnRenamed("cod_raf", "f_raf")
-    pd = past_due_flags(watchlist, risk_event, key, run_date).select(
-        F.col("cod_tiers_r4").alias("pd_id"), F.col("within_30").alias("p30"), F.col("within_60").alias("p60"))
-
-    w = (rows.join(codes, rows["cod_tiers_r4"] == codes["k_id"], "left")
-         .join(by_bank, (F.col("cod_tiers_r4") == by_bank["b_id"]) & (F.col("cur.mdc_bank_code") == by_bank["b_bank"]),
-               "left")
-         .join(by_id, F.col("cod_tiers_r4") == by_id["i_id"], "left")
-         .join(flags, F.col("cod_raf") == flags["f_raf"], "left")
-         .join(pd, F.col("cod_tiers_r4") == pd["pd_id"], "left"))
-
-    def flag(c):
-        return F.coalesce(F.col(c), F.lit("N"))
-
-    watched = w.select(
-        "cod_tiers_r4", "cod_raf",
-        F.col("cur.wl_level").alias("current_wl_level"), F.col("cur.date_start_wl").alias("current_wl_level_date"),
-        F.col("prev.wl_level").alias("previous_wl_level"), F.col("prev.date_start_wl").alias("previous_wl_level_date"),
-        F.col("cur.mdc_status").alias("default_status"), F.col("cur.mdc_status_update_date").alias("default_status_date"),
-        F.col("cur.mdc_status_origin").alias("default_status_origin_cd"),
-        F.col("cur.mdc_forcing_comment").alias("forcing_comment"), yn_flag("cur.mdc_top_pp").alias("flag_pp"),
-        F.col("cur.mdc_date_end_pp").alias("date_of_end_of_pp"), F.col("cur.event_id").alias("default_event_id"),
-        F.col("cur.event_code").alias("default_code_event"),
-        F.col("cur.mdc_default_entry_date").alias("defaut_event_start_date"),
-        yn_flag("si.top_forb").alias("flag_forbearance"),
-        F.col("si.consolidated_total_arrears_amount").alias("consolidated_total_arrears_amount"),
-        F.col("si.consolidated_total_commitment").alias("consolidated_total_commitment"),
-        F.col("sb.entity_total_arrears_amount").alias("imx_total_amount"),
-        (F.col("sb.consolidated_total_arrears_amount") - F.col("sb.entity_total_arrears_amount"))
-        .alias("dax_total_amount"),
-        F.col("si.commitment_date").alias("commitment_date"),
-        discrepancy("cur.wl_level", "cur.mdc_status").alias("mdc_wl_discrepancy_flag"),
-        yn(F.lower(F.col("sb.top_significant_arrears")) == "true").alias("significant_arrears_flag"),
-        F.col("sb.significant_arrears_step").alias("significant_arrears_type"),
-        flag("ntx_sub_past_due_flag").alias("ntx_sub_past_due_flag"),
-        flag("other_sub_past_due_flag").alias("other_sub_past_due_flag"),
-        flag("ntx_sub_forbearance_flag").alias("ntx_sub_forbearance_flag"),
-        flag("other_forbearance_flag").alias("other_forbearance_flag"),
-        yn(F.col("p30")).alias("non_default_30D_past_due_flag"),
-        yn(F.col("p60")).alias("non_default_60D_past_due_flag"))
-
-    # Counterparties with a status record and no open watch row (watch_rows holds exactly those with one).
-    only = by_id.select(F.col("i_id").alias("cod_tiers_r4")).join(
-        rows.select("cod_tiers_r4"), "cod_tiers_r4", "left_anti")
-    # Their latest status rows; a counterparty without one (nulls in the compared fields) keeps its record with
-    # the largest id.
-    latest = (_status_latest_rows(s).select(F.col("cod_tiers_r4").alias("l_id"), rec.alias("lt")))
-    base = (only.join(latest, only["cod_tiers_r4"] == latest["l_id"], "left").drop("l_id")
-            .join(by_id, F.col("cod_tiers_r4") == by_id["i_id"], "left").drop("i_id"))
-    picked = base.select("cod_tiers_r4", *[F.when(F.col("lt").isNotNull(), F.col(f"lt.{c}"))
-                                           .otherwise(F.col(f"si.{c}")).alias(c) for c in _STATUS_FIELDS], "si")
-    lo = (picked.join(codes, picked["cod_tiers_r4"] == codes["k_id"], "left")
-          .join(flags, F.col("cod_raf") == flags["f_raf"], "left"))
-    null_int, null_date = F.lit(None).cast("int"), F.lit(None).cast("date")
-    status_rows = lo.select(
-        "cod_tiers_r4", "cod_raf", null_int.alias("current_wl_level"), null_date.alias("current_wl_level_date"),
-        null_int.alias("previous_wl_level"), null_date.alias("previous_wl_level_date"),
-        F.col("status").alias("default_status"), F.col("status_update_date").alias("default_status_date"),
-        F.col("origin").alias("default_status_origin_cd"), "forcing_comment", yn_flag("top_pp").alias("flag_pp"),
-        F.col("date_end_pp").alias("date_of_end_of_pp"), F.lit(None).cast("bigint").alias("default_event_id"),
-        F.lit(None).cast("string").alias("default_code_event"),
-        F.col("default_entry_date").alias("defaut_event_start_date"), yn_flag("si.top_forb").alias("flag_forbearance"),
-        F.col("si.consolidated_total_arrears_amount").alias("consolidated_total_arrears_amount"),
-        F.col("si.consolidated_total_commitment").alias("consolidated_total_commitment"),
-        F.col("entity_total_arrears_amount").alias("imx_total_amount"),
-        (F.col("consolidated_total_arrears_amount") - F.col("entity_total_arrears_amount")).alias("dax_total_amount"),
-        F.col("si.commitment_date").alias("commitment_date"), F.lit("N").alias("mdc_wl_discrepancy_flag"),
-        yn(F.lower(F.col("top_significant_arrears")) == "true").alias("significant_arrears_flag"),
-        F.col("significant_arrears_step").alias("significant_arrears_type"),
-        flag("ntx_sub_past_due_flag").alias("ntx_sub_past_due_flag"),
-        flag("other_sub_past_due_flag").alias("other_sub_past_due_flag"),
-        flag("ntx_sub_forbearance_flag").alias("ntx_sub_forbearance_flag"),
-        flag("other_forbearance_flag").alias("other_forbearance_flag"),
-        F.lit("N").alias("non_default_30D_past_due_flag"), F.lit("N").alias("non_default_60D_past_due_flag"))
-    return watched.unionByName(status_rows).distinct()
+    pd = past_due_flags(watchlist, risk_event, key, run_date).withColumnRenamed("cod_tiers_r4", "pd_id")
+    watched = F.col("cur").isNotNull()
+    rows = (known.join(latest, (F.col("cod_tiers_r4") == F.col("l_id"))
+                       & reduce(and_, [F.col(f"latest.{c}") == F.col(f"found.{c}") for c in _STATUS_ORDER]), "left")
+            .join(codes, F.col("cod_tiers_r4") == F.col("k_id"), "left")
+            .join(flags, F.col("cod_raf") == F.col("f_raf"), "left")
+            .join(pd, F.col("cod_tiers_r4") == F.col("pd_id"), "left")
+            .withColumn("status", F.when(watched, F.col("of_bank")).otherwise(F.coalesce("found", "last"))))
+
+    def either(watch_field, status_field):
+        return F.when(watched, F.col(f"cur.{watch_field}")).otherwise(F.col(f"status.{status_field}"))
+
+    columns = {
+        "cod_tiers_r4": F.col("cod_tiers_r4"), "cod_raf": F.col("cod_raf"),
+        "current_wl_level": F.col("cur.wl_level"), "current_wl_level_date": F.col("cur.date_start_wl"),
+        "previous_wl_level": F.col("prev.wl_level"), "previous_wl_level_date": F.col("prev.date_start_wl"),
+        "default_status": either("mdc_status", "status"),
+        "default_status_date": either("mdc_status_update_date", "status_update_date"),
+        "default_status_origin_cd": either("mdc_status_origin", "origin"),
+        "forcing_comment": either("mdc_forcing_comment", "forcing_comment"),
+        "flag_pp": yn_flag(either("mdc_top_pp", "top_pp")),
+        "date_of_end_of_pp": either("mdc_date_end_pp", "date_end_pp"),
+        "default_event_id": F.col("cur.event_id"), "default_code_event": F.col("cur.event_code"),
+        "defaut_event_start_date": either("mdc_default_entry_date", "default_entry_date"),
+        "flag_forbearance": yn_flag("last.top_forb"),
+        "consolidated_total_arrears_amount": F.col("last.consolidated_total_arrears_amount"),
+        "consolidated_total_commitment": F.col("last.consolidated_total_commitment"),
+        "imx_total_amount": F.col("status.entity_total_arrears_amount"),
+        "dax_total_amount": F.col("status.consolidated_total_arrears_amount") - F.col("status.entity_total_arrears_amount"),
+        "commitment_date": F.col("last.commitment_date"),
+        "mdc_wl_discrepancy_flag": discrepancy("cur.wl_level", "cur.mdc_status"),
+        "significant_arrears_flag": yn(F.lower("status.top_significant_arrears") == "true"),
+        "significant_arrears_type": F.col("status.significant_arrears_step"),
+        **{c: F.coalesce(c, F.lit("N")) for c in ("ntx_sub_past_due_flag", "other_sub_past_due_flag",
+                                                 "ntx_sub_forbearance_flag", "other_forbearance_flag")},
+        "non_default_30D_past_due_flag": yn(watched & F.col("within_30")),
+        "non_default_60D_past_due_flag": yn(watched & F.col("within_60")),
+    }
+    return rows.select(*[columns[c].alias(c) for c in VIEW_COLUMNS]).distinct()
 
 
 def _status_latest_rows(s: DataFrame) -> DataFrame:
@@ -313,10 +287,7 @@ def _status_latest_rows(s: DataFrame) -> DataFrame:
     null (a null at a level means no row passes that level).  The maximum comes from an aggregation and a semi
     join on the best values, so a counterparty with many records is never gathered into one task.
     """
-    order = [desc("status_update_date"), desc("last_update_date"), desc("bank_code")]
-    return top_ranked(s, ["cod_tiers_r4"], order).where(
-        F.col("status_update_date").isNotNull() & F.col("last_update_date").isNotNull()
-        & F.col("bank_code").isNotNull())
+    return top_ranked(s, ["cod_tiers_r4"], [desc(c) for c in _STATUS_ORDER]).dropna(subset=_STATUS_ORDER)
 
 
 def watch_default_curve(watchlist: DataFrame, key: str = "202512310000") -> DataFrame:
