@@ -20,6 +20,8 @@ from creditlens.llm import words as w
 from creditlens.llm.tokens import TextEncoder, read_tokenizer, with_end
 
 DIMENSIONS, BITS = 3, 12
+# Bytes of text in each range of the curve when the session's usual number of shuffle partitions would make larger ones.
+RANGE_BYTES = 128 << 20
 
 
 def hilbert_key(points: np.ndarray, bits: int) -> np.ndarray:
@@ -118,6 +120,10 @@ def pack_similar(documents: DataFrame, tokenizer: str, end_id: int, size: int =
     curve = F.arrow_udf(_curve, "bigint")
     along = documents.select("doc_id", "text").withColumn("curve", curve("text"))
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    return (along.repartitionByRange("curve", "doc_id").sortWithinPartitions("curve", "doc_id", F.xxhash64("text")).select("doc_id", "text")
+    ranges = (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES
+    usual = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Without a number, Spark merges small ranges at run time.
+    number = [ranges] if ranges > usual else []
+    return (along.repartitionByRange(*number, "curve", "doc_id").sortWithinPartitions("curve", "doc_id", F.xxhash64("text")).select("doc_id", "text")
             .mapInArrow(_fill(read_tokenizer(tokenizer), end_id, size),
                         f"doc_id {id_type}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"))

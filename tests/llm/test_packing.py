@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from texts import prose
 from tokenizers import Tokenizer
 
@@ -105,3 +106,22 @@ def test_hilbert_curve_visits_each_cell_next_to_the_last():
     keys = sp.hilbert_key(points, 3)
     assert sorted(keys.tolist()) == list(range(512))
     assert (np.abs(np.diff(points[np.argsort(keys)], axis=0)).sum(1) == 1).all()
+
+
+def test_sequences_bring_documents_on_one_subject_together(spark, tokenizer_file):
+    # Made-up subjects with few words of their own; the ids give no hint of a document's subject.
+    rows = [(i, " ".join(f"w{i % 6}{c}" for c in np.random.default_rng(i).choice(list("abcdefgh"), 60))) for i in range(240)]
+    found = sp.pack_similar(spark.createDataFrame(rows, "doc_id long, text string"), tokenizer_file, END, 1024).collect()
+    subjects = defaultdict(set)
+    for r in found:
+        subjects[r.sequence_id].add((r.doc_id, r.doc_id % 6))
+    pairs = [a[1] == b[1] for docs in subjects.values() for a in docs for b in docs if a[0] < b[0]]
+    assert len(pairs) > 100 and np.mean(pairs) > 3 / 6  # three times as often as by chance
+
+
+def test_larger_inputs_get_more_ranges(spark, rows, expected, tokenizer_file, monkeypatch):
+    monkeypatch.setattr(sp, "RANGE_BYTES", 10_000)
+    packed = sp.pack_similar(spark.createDataFrame(rows, "doc_id long, text string"), tokenizer_file, END, 512)
+    found = packed.withColumn("task", F.spark_partition_id()).collect()
+    assert len({r.task for r in found}) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert joined([(r.doc_id, r.start, np.frombuffer(r["ids"], "<u4").tolist()) for r in found]) == expected
