@@ -3,7 +3,7 @@
 * ``slot_unit_pick`` -- the unit held in a counterparty's first principal ('PIV') role slot, its label from the
   unit-label parameter list, and whether its managing unit appears in its relation model.
 * ``group_ultimate_head`` -- the top of each group-head chain, found by pointer doubling: every round joins the
-  current pointers with themselves, so a chain of length ``d`` needs ``log2(d)`` rounds (joins), not ``d``.
+  pointers that aren't at a top yet with all pointers, so a chain of length ``d`` needs ``log2(d)`` rounds, not ``d``.
   Chains that run into a loop are resolved by doubling as well.  Lineage is cut after every round with a
   reliable checkpoint.
 """
@@ -60,21 +60,19 @@ def group_ultimate_head(cpty_ref: DataFrame, key: str = "202512310000") -> DataF
             .join(top_flag, F.col("pos") == F.col("p")).select("cd_raf", "pos", "depth",
                                                               F.col("p_top").alias("done")))
     jump = cut_lineage(jump)
-    n_nodes = step.count()
-    reach = 1
-    while reach < n_nodes and jump.where(~F.col("done")).limit(1).count() > 0:
-        nxt = jump.select(F.col("cd_raf").alias("j_raf"), F.col("pos").alias("j_pos"),
-                          F.col("depth").alias("j_depth"), F.col("done").alias("j_done"))
-        jump = cut_lineage(jump.join(nxt, jump["pos"] == nxt["j_raf"])
-                    .select("cd_raf",
-                            F.when(F.col("done"), F.col("pos")).otherwise(F.col("j_pos")).alias("pos"),
-                            F.when(F.col("done"), F.col("depth")).otherwise(F.col("depth") + F.col("j_depth"))
-                            .alias("depth"),
-                            (F.col("done") | F.col("j_done")).alias("done")))
-        reach *= 2
-    finished = jump.where(F.col("done")).select("cd_raf", F.col("pos").alias("ultimate_head"),
-                                                F.col("depth").cast("int").alias("depth"))
-    looping = jump.where(~F.col("done")).select("cd_raf")
+    # Only codes without a top yet are joined and written again.  Each round doubles the length of the chains it ends; a
+    # longer chain holds a chain of every smaller length, so a round that ends none leaves only walks into loops.
+    finished, walking = jump.where("done"), jump.where("not done")
+    left, before = walking.count(), None
+    while left and left != before:
+        known = finished.unionByName(walking).select(*[F.col(c).alias(f"j_{c}") for c in jump.columns])
+        moved = cut_lineage(walking.join(known, F.col("pos") == F.col("j_cd_raf"))
+                            .select("cd_raf", F.col("j_pos").alias("pos"), (F.col("depth") + F.col("j_depth")).alias("depth"),
+                                    F.col("j_done").alias("done")))
+        finished, walking = finished.unionByName(moved.where("done")), moved.where("not done")
+        left, before = walking.count(), left
+    finished = finished.select("cd_raf", F.col("pos").alias("ultimate_head"), F.col("depth").cast("int").alias("depth"))
+    looping = walking.select("cd_raf")
     return finished.unionByName(_loop_depths(looping, step))
 
 

@@ -10,7 +10,8 @@ import uuid
 import pytest
 
 from creditlens import runs
-from creditlens.loads.audit import audit_table
+from creditlens.loads.audit import AuditTrail, audit_table
+from creditlens.loads.drift import reconcile_load
 from creditlens.loads.tables import export_csv, read_csv_export
 from creditlens.plans import jobs, watch
 from creditlens.sources.tables import read_table
@@ -28,6 +29,18 @@ def test_a_rerun_without_rows_leaves_none(spark, scratch_dir, staged):
     assert events.count("Consistency Control OK") == 2 and "Consistency Control KO" not in events
 
 
+def test_missing_rows_are_recorded(spark, scratch_dir):
+    name = f"short_{uuid.uuid4().hex[:8]}"
+    rows = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "id int, key_partition string")
+    jobs.load(spark, rows, warehouse=f"{scratch_dir}/{name}", table=name, key_col="key_partition", job="j", keys=["a", "b"], staged=False)
+    audit = AuditTrail(spark, f"{scratch_dir}/{name}", "count_check")
+    found = reconcile_load(spark, name, "key_partition", {"a": 3, "b": 1, "c": 1}, audit)
+    assert [tuple(r) for r in found.collect()] == [
+        ("a", 3, 2, "Consistency Control KO"), ("b", 1, 1, "Consistency Control OK"), ("c", 1, 0, "Consistency Control KO")]
+    events = spark.table(audit_table(f"{scratch_dir}/{name}")).where("cod_job = 'count_check'")
+    assert sorted(r.vls_message for r in events.collect()) == ["Consistency Control KO"] * 2 + ["Consistency Control OK"]
+
+
 def test_csv_export_is_lossless(spark, scratch_dir):
     at = dt.datetime(2025, 12, 31, 1, 2, 3, 456789)
     rows = [(1, " pad ", at), (2, "", None), (3, None, at), (4, 'a "quoted"; text\\', at), (5, "two\nlines\r\nand a half", at), (6, '\\"', at), (7, "\t", at)]

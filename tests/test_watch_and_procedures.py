@@ -71,3 +71,33 @@ def test_management_structure_values(spark, sf_small):
                    | ((F.col("phasys_type") == "LIQ") & ~F.col("dsc_entity_structure_type").isin("CTX", "AMI")))
     assert bad.count() == 0
     assert ms.count() == runs.procedure_type(spark, sf_small).count()
+
+
+def test_management_structure_and_entity_by_hand(spark):
+    d = dt.date
+    # Made-up event histories and unit codes, one counterparty per rule.
+    ev = _events(spark, [
+        (1, "R1", "LJ", "ACT", d(2025, 1, 1)), (2, "R2", "LJ", "ACT", d(2025, 1, 1)), (3, "R3", "LJ", "ACT", d(2025, 1, 1)),
+        (4, "R4", "SA", "ACT", d(2025, 1, 1)), (5, "R5", "DN", "ACT", d(2025, 1, 1)),
+        (6, "R6", "DT", "ACT", d(2025, 1, 1)), (6, "R6", "DM01", "ACT", d(2025, 6, 1)),
+        (7, "R7", "IMX", "ACT", d(2025, 1, 1))])
+    units = {1: "0019", 2: "0035", 3: "0001"}
+    # The principal slot holds U1; only R6's relation model lacks that unit.
+    cpty = spark.createDataFrame(
+        [(i, f"R{i}", units.get(i, "0002"), ["X", "PIV"], ["U9", "U1"], ["U9"] if i == 6 else ["U1"], "M1", "k") for i in range(1, 8)],
+        "cod_tiers_r4 bigint, cd_raf string, cd_ufo_comm string, ctrres array<string>, cosgst array<string>, model_ctrres array<string>, "
+        "coufid string, key_partition string")
+    labels = spark.createDataFrame([("UFO_LABEL", "M1", "Managing unit", "p"), ("OTHER", "M1", "Another", "p")],
+                                   "cod_param string, cod_val string, cod_val_2 string, key_partition string")
+    expo = spark.createDataFrame(
+        [("CptyReport", "000", f"R{i}", "GLOBAL", "0D", 10.0, "e") for i in range(1, 8)],
+        "flexible_key_name string, attribute_value_1 string, attribute_value_2 string, attribute_value_3 string, "
+        "attribute_value_4 string, net_mnt double, partition_key string")
+    tables = (ev, cpty, labels, expo, "k", "p", "e")
+    assert {r[1]: tuple(r)[2:] for r in procedures.management_structure(*tables).collect()} == {
+        "R1": ("LIQ", "CTX", "M1", "Managing unit"), "R2": ("LIQ", "CTX", "LRG", "Legal Restructuring Group"),
+        "R3": ("LIQ", "AMI", "CIB", "BUSINESS"), "R4": ("AMI", "AMI", "M1", "Managing unit"),
+        "R5": ("AMI", "AMI", "CIB", "BUSINESS"), "R6": ("AMI", "AMI", None, None), "R7": (None, None, None, None)}
+    assert {r[1]: r[3] for r in procedures.management_entity_v1(*tables).collect()} == {
+        "R1": "DRAS", "R2": "LRG", "R3": "CIB_Business", "R4": "DRAS_ Restructuring", "R5": "CIB_Business",
+        "R6": "DRAS_ Restructuring", "R7": "CIB_Business"}
